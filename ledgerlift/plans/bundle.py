@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from ledgerlift.plans.migration import MigrationRun
 from ledgerlift.sinks.files import BundlePaths, default_run_id, write_table
 from ledgerlift.spec import ERROR_CODES, TARGET_DATASET_NAME
@@ -16,7 +14,7 @@ def write_run_bundle(
     fmt: str = "parquet",
     strict: bool = False,
     partition_by: str | None = None,
-    target: DataFrame | None = None,
+    target_extra: tuple[str, ...] = (),
 ) -> BundlePaths:
     """Write the export and the five logs of ``run`` under one run id.
 
@@ -24,14 +22,13 @@ def write_run_bundle(
     is a filter over it. Outputs are ``crm_ready_records_<run_id>`` and
     ``<error_code>_<run_id>`` folders under ``output_dir``, each overwritten
     whole. ``strict`` selects the documented gate instead of the reference
-    gate; ``target`` overrides the exported frame (for example to carry
-    extra columns).
+    gate; ``target_extra`` names enriched columns carried into the export.
     """
     run_id = run_id or default_run_id()
     base = output_dir.rstrip("/")
-    run.materialize(f"{base}/_staging_{run_id}")
-    if target is None:
-        target = run.export_strict() if strict else run.export_reference()
+    if not run.is_materialized:
+        run.materialize(f"{base}/_staging_{run_id}")
+    target = run.export_strict(target_extra) if strict else run.export_reference(target_extra)
     target_path = write_table(target, f"{base}/{TARGET_DATASET_NAME}_{run_id}", fmt, partition_by=partition_by)
     log_paths = {}
     for code in ERROR_CODES:

@@ -330,6 +330,10 @@ class MigrationRun:
     def _annotated(self) -> DataFrame:
         return annotate(self.enriched, self.spec)
 
+    @property
+    def is_materialized(self) -> bool:
+        return self._annotated_override is not None
+
     def materialize(self, path: str | None = None) -> "MigrationRun":
         """Write the annotated frame once as a staging table and read it back.
 
