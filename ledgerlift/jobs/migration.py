@@ -272,6 +272,28 @@ def rejection_logs(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEF
 
 # ------------------------------------------------------------ full runs
 
+def _run_and_write_records(
+    spark: SparkSession,
+    inputs,
+    spec: MigrationSpec,
+    name: str,
+    output_dir: str | None,
+    run_id: str | None = None,
+    strict: bool = False,
+    quarantine: DataFrame | None = None,
+) -> DataFrame:
+    """Run a migration over ``inputs``, write its six outputs, return the export read back.
+
+    ``quarantine`` (records rejected while reading) is written beside them.
+    """
+    out = output_dir or new_work_dir(spark, name)
+    run = MigrationRun(inputs, spec)
+    paths = write_run_bundle(run, out, run_id, strict=strict)
+    if quarantine is not None:
+        quarantine.write.mode("overwrite").parquet(f"{out}/quarantine_{paths.run_id}")
+    return spark.read.parquet(paths.target)
+
+
 def _run_and_write(
     spark: SparkSession,
     base_dir: str,
@@ -281,9 +303,7 @@ def _run_and_write(
     run_id: str | None,
     strict: bool = False,
 ) -> DataFrame:
-    run = migration_run(spark, base_dir, spec)
-    paths = write_run_bundle(run, output_dir or new_work_dir(spark, name), run_id, strict=strict)
-    return spark.read.parquet(paths.target)
+    return _run_and_write_records(spark, migration_inputs(spark, base_dir), spec, name, output_dir, run_id, strict)
 
 
 def migrate_records(
