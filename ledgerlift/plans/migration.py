@@ -181,24 +181,26 @@ def enrich(
 
 # ---------------------------------------------------------------- checks
 
-def duplicate_keys(target: DataFrame, key: str = "Target_External_ID") -> DataFrame:
+def duplicate_keys(target: DataFrame, key: str = "Target_External_ID", scope: tuple[str, ...] = ()) -> DataFrame:
     """Keys on more than one row, with the row count and sorted distinct source IDs.
 
-    A plain aggregate: partial counts are combined map-side, so a hot key costs
-    one row per task before the shuffle. NULL keys are dropped.
+    ``scope`` columns (for example a delivery batch) partition the search:
+    a key repeats only within the same scope values. A plain aggregate:
+    partial counts are combined map-side, so a hot key costs one row per task
+    before the shuffle. NULL keys are dropped.
     """
     return (
         target.where(F.col(key).isNotNull())
-        .groupBy(key)
+        .groupBy(*scope, key)
         .agg(F.count(F.lit(1)).alias(DUP_COUNT), F.sort_array(F.collect_set("External_ID")).alias(DUP_IDS))
         .where(F.col(DUP_COUNT) > 1)
     )
 
 
-def annotate(enriched: DataFrame, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
+def annotate(enriched: DataFrame, spec: MigrationSpec = DEFAULT_SPEC, scope: tuple[str, ...] = ()) -> DataFrame:
     """Add duplicate info, missing fields, one flag per check and the error-code array."""
-    dups = duplicate_keys(enriched)
-    df = enriched.join(dups, "Target_External_ID", "left").select(*enriched.columns, DUP_COUNT, DUP_IDS)
+    dups = duplicate_keys(enriched, scope=scope)
+    df = enriched.join(dups, [*scope, "Target_External_ID"], "left").select(*enriched.columns, DUP_COUNT, DUP_IDS)
     df = df.withColumn(MISSING, missing_fields(spec.required_fields))
     flags = {
         _FLAG[ERR_REGION]: F.col("City_Code").isNull(),
@@ -294,8 +296,15 @@ class MigrationRun:
     the lineage once (reliable checkpoint) before several outputs read them.
     """
 
-    def __init__(self, inputs: MigrationInputs, spec: MigrationSpec = DEFAULT_SPEC, records_standardized: bool = False):
+    def __init__(
+        self,
+        inputs: MigrationInputs,
+        spec: MigrationSpec = DEFAULT_SPEC,
+        records_standardized: bool = False,
+        duplicate_scope: tuple[str, ...] = (),
+    ):
         self.spec = spec
+        self.duplicate_scope = duplicate_scope
         self.inputs = inputs
         self._records_standardized = records_standardized
         self._annotated_override: DataFrame | None = None
@@ -328,7 +337,7 @@ class MigrationRun:
 
     @cached_property
     def _annotated(self) -> DataFrame:
-        return annotate(self.enriched, self.spec)
+        return annotate(self.enriched, self.spec, self.duplicate_scope)
 
     @property
     def is_materialized(self) -> bool:
