@@ -63,7 +63,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         path = f"{work}/round_{i}"
         nxt.write.mode("overwrite").parquet(path)
         nxt = spark.read.parquet(path)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        marked_new = nxt.withColumn("_new", F.lit(True))
+        marked_old = current.withColumn("_old", F.lit(True))
+        differs = marked_new.join(marked_old, ["src", "dst"], "full_outer").where(
+            F.col("_new").isNull() | F.col("_old").isNull()
+        )
+        changed = differs.limit(1).count()
         current = nxt
         if changed == 0:
             break

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from ledgerlift.plans.migration import MigrationRun
 from ledgerlift.sinks.files import BundlePaths, default_run_id, write_table
 from ledgerlift.spec import ERROR_CODES, TARGET_DATASET_NAME
@@ -29,8 +31,16 @@ def write_run_bundle(
     if not run.is_materialized:
         run.materialize(f"{base}/_staging_{run_id}")
     target = run.export_strict(target_extra) if strict else run.export_reference(target_extra)
-    target_path = write_table(target, f"{base}/{TARGET_DATASET_NAME}_{run_id}", fmt, partition_by=partition_by)
-    log_paths = {}
-    for code in ERROR_CODES:
-        log_paths[code] = write_table(run.log(code), f"{base}/{code}_{run_id}", fmt)
-    return BundlePaths(run_id=run_id, target=target_path, logs=log_paths)
+    jobs = {TARGET_DATASET_NAME: (target, partition_by)}
+    jobs.update({code: (run.log(code), None) for code in ERROR_CODES})
+    # Six independent jobs over one staged table: submit them together so
+    # small outputs do not leave the cluster idle between jobs.
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {
+            name: pool.submit(write_table, df, f"{base}/{name}_{run_id}", fmt, "overwrite", part)
+            for name, (df, part) in jobs.items()
+        }
+        paths = {name: f.result() for name, f in futures.items()}
+    return BundlePaths(
+        run_id=run_id, target=paths[TARGET_DATASET_NAME], logs={code: paths[code] for code in ERROR_CODES}
+    )

@@ -139,6 +139,17 @@ def prepare_registry(raw: DataFrame, spec: MigrationSpec = DEFAULT_SPEC) -> Data
     return require_columns(df, ("registry_id",), "registry")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    A large extract already arrives in thousands of splits and is left as
+    it is; a small file with one row group would otherwise run every record
+    rule in a single task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 # ---------------------------------------------------------------- enrichment
 
 def enrich(
@@ -311,9 +322,8 @@ class MigrationRun:
 
     @cached_property
     def records(self) -> DataFrame:
-        if self._records_standardized:
-            return self.inputs.records
-        return standardize_records(self.inputs.records, self.spec)
+        records = self.inputs.records if self._records_standardized else standardize_records(self.inputs.records, self.spec)
+        return spread(records)
 
     @cached_property
     def enriched(self) -> DataFrame:
