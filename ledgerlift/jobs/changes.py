@@ -39,10 +39,9 @@ def upsert_snapshots(
     overwritten and rerunning on the same inputs gives the same snapshot.
     """
     base = output_dir.rstrip("/")
-    first = MigrationRun(migration_inputs(spark, base_dir), spec).materialize(f"{base}/_records")
+    first = MigrationRun(migration_inputs(spark, base_dir), spec)
     snapshot_zero(first.export_reference()).write.mode("overwrite").parquet(f"{base}/snapshots/0")
-    updates = change_batches_run(spark, base_dir, spec).materialize(f"{base}/_changes")
-    export = updates.export_reference(("Changed_At", "Batch_ID"))
+    export = change_batches_run(spark, base_dir, spec).export_reference(("Changed_At", "Batch_ID"))
     before = spark.read.parquet(f"{base}/snapshots/0")
     fold_batches(before, export).write.mode("overwrite").parquet(f"{base}/snapshots/latest")
     return before, spark.read.parquet(f"{base}/snapshots/latest")

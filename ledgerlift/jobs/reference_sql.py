@@ -81,20 +81,28 @@ SELECT Account_ID, BillingStreet, Street_1, Street_2, Street_3, Street_Overflow,
 """
 
 
-def _enriched_cte(region_match: str = "raw", status_case: str = _STATUS_CASE) -> str:
+LEGACY_SOURCE = "SELECT *, 'legacy_records' AS source_table FROM legacy_records"
+BOTH_SOURCES = (
+    "SELECT ID_migration, Status, System_ID, National_ID, Region_Code, Source_File, Extracted_At, "
+    "'legacy_records' AS source_table FROM legacy_records UNION ALL "
+    "SELECT ID_migration, Status, Account_ID, National_ID, Region_Code, NULL, NULL, 'erp_extract' FROM erp_extract"
+)
+
+
+def _enriched_cte(region_match: str = "raw", status_case: str = _STATUS_CASE, source: str = LEGACY_SOURCE) -> str:
     rec_key = "r.Region_Code" if region_match == "raw" else _norm("r.Region_Code")
     geo_key = "g.REGION_CODE" if region_match == "raw" else _norm("g.REGION_CODE")
     status = status_case.format(x=_norm("r.Source_Status"))
     return f"""{WRAPPED_ACCOUNTS_CTE},
 rec AS (
   SELECT System_ID AS Legacy_System_ID, ID_migration AS External_ID, Status AS Source_Status,
-         National_ID AS Customer_ID, Region_Code, Source_File, Extracted_At,
+         National_ID AS Customer_ID, Region_Code, Source_File, Extracted_At, source_table,
          regexp_replace(National_ID, '[^0-9]', '', 'g') AS Clean_Customer_ID
-  FROM legacy_records
+  FROM ({source})
 ),
 enriched AS (
   SELECT r.Legacy_System_ID, r.External_ID, r.Source_Status, r.Customer_ID,
-         {_norm('r.Region_Code')} AS Region_Code, r.Source_File, r.Extracted_At, r.Clean_Customer_ID,
+         {_norm('r.Region_Code')} AS Region_Code, r.Source_File, r.Extracted_At, r.source_table, r.Clean_Customer_ID,
          a.BillingPostalCode, a.BillingCity, a.BillingStreet,
          g.REGION_NAME AS Region_Name, {_norm('g.CITY_CODE')} AS City_Code, g.CITY_NAME AS City_Name,
          reg.registry_id, reg.registry_numeric_hash,
@@ -427,6 +435,101 @@ UNION ALL
 SELECT ID_migration, Status, Account_ID, National_ID, Region_Code, NULL, NULL, Legacy_Comment, 'erp_extract' FROM erp_extract
 """
 
+MIGRATE_MULTI_SOURCE_SQL = _with(f"SELECT {TARGET_COLUMNS_SQL}, source_table FROM checked WHERE pass_reference", source=BOTH_SOURCES)
+SINK_CSV_SQL = _with(
+    "SELECT " + ", ".join(f"coalesce({c}, '') AS {c}" for c in TARGET_COLUMNS_SQL.split(", ")) + " FROM checked WHERE pass_reference"
+)
+SINK_JSON_LOGS_SQL = _with(
+    """
+SELECT 'ERR_MISSING_REGION_MAPPING' AS log_name, count(*) FILTER (WHERE err_region) AS row_count FROM checked
+UNION ALL SELECT 'ERR_MISSING_CUSTOMER_REFERENCE', count(*) FILTER (WHERE err_customer) FROM checked
+UNION ALL SELECT 'ERR_INVALID_STATUS', count(*) FILTER (WHERE err_status) FROM checked
+UNION ALL SELECT 'ERR_DUPLICATE_EXTERNAL_ID', count(*) FILTER (WHERE err_duplicate) FROM checked
+UNION ALL SELECT 'ERR_MANDATORY_FIELDS', count(*) FILTER (WHERE err_mandatory) FROM checked
+"""
+)
+EXPORT_RUN_BUNDLE_SQL = _with(
+    """
+SELECT 'crm_ready_records_20260115_0930' AS output_name, count(*) FILTER (WHERE pass_reference) AS row_count FROM checked
+UNION ALL SELECT 'ERR_MISSING_REGION_MAPPING_20260115_0930', count(*) FILTER (WHERE err_region) FROM checked
+UNION ALL SELECT 'ERR_MISSING_CUSTOMER_REFERENCE_20260115_0930', count(*) FILTER (WHERE err_customer) FROM checked
+UNION ALL SELECT 'ERR_INVALID_STATUS_20260115_0930', count(*) FILTER (WHERE err_status) FROM checked
+UNION ALL SELECT 'ERR_DUPLICATE_EXTERNAL_ID_20260115_0930', count(*) FILTER (WHERE err_duplicate) FROM checked
+UNION ALL SELECT 'ERR_MANDATORY_FIELDS_20260115_0930', count(*) FILTER (WHERE err_mandatory) FROM checked
+"""
+)
+LOAD_PARTITIONED_TARGET_SQL = _with(
+    "SELECT nullif(Region_Code, '') AS partition_value, count(*) AS row_count FROM checked WHERE pass_reference GROUP BY 1"
+)
+_BATCH_SOURCE = (
+    "SELECT ID_migration, Status, System_ID, National_ID, Region_Code, NULL AS Source_File, Changed_At AS Extracted_At, "
+    "Batch_ID AS source_table FROM legacy_updates"
+)
+UPSERT_TARGET_SQL = (
+    "WITH RECURSIVE "
+    + _enriched_cte()
+    + """,
+snapshot0 AS (SELECT """
+    + TARGET_COLUMNS_SQL
+    + """, 0 AS Last_Batch_ID FROM checked WHERE pass_reference),
+batch_export AS (SELECT * FROM ("""
+    + _with(
+        "SELECT " + TARGET_COLUMNS_SQL + ", CAST(source_table AS BIGINT) AS Batch_ID, Extracted_At AS Changed_At FROM checked WHERE pass_reference",
+        source=_BATCH_SOURCE,
+    )
+    + """)),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY Target_External_ID ORDER BY Batch_ID DESC, Changed_At DESC,
+             External_ID DESC NULLS LAST, Legacy_System_ID DESC NULLS LAST, Customer_ID DESC NULLS LAST,
+             Clean_Customer_ID DESC NULLS LAST, Target_Status DESC NULLS LAST, Region_Code DESC NULLS LAST,
+             City_Code DESC NULLS LAST, Street_1 DESC NULLS LAST, Street_2 DESC NULLS LAST, Street_3 DESC NULLS LAST) AS rn
+    FROM batch_export) WHERE rn = 1
+),
+upserted AS (
+  SELECT * FROM snapshot0 WHERE Target_External_ID NOT IN (SELECT Target_External_ID FROM latest)
+  UNION ALL
+  SELECT """
+    + TARGET_COLUMNS_SQL
+    + """, Batch_ID AS Last_Batch_ID FROM latest
+)"""
+)
+UPSERT_TARGET_SELECT_SQL = UPSERT_TARGET_SQL + "\nSELECT * FROM upserted"
+DIFF_TARGET_SNAPSHOTS_SQL = (
+    UPSERT_TARGET_SQL
+    + """,
+before_rows AS (SELECT """
+    + TARGET_COLUMNS_SQL
+    + """, count(*) AS n FROM snapshot0 GROUP BY ALL),
+after_rows AS (SELECT """
+    + TARGET_COLUMNS_SQL
+    + """, count(*) AS n FROM upserted GROUP BY ALL),
+paired AS (
+  SELECT coalesce(b.Target_External_ID, a.Target_External_ID) AS key, coalesce(b.n, 0) AS nb, coalesce(a.n, 0) AS na
+  FROM before_rows b FULL OUTER JOIN after_rows a ON """
+    + " AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in TARGET_COLUMNS_SQL.split(", "))
+    + """
+)
+SELECT key AS Target_External_ID,
+       CASE WHEN sum(nb) = 0 THEN 'inserted' WHEN sum(na) = 0 THEN 'deleted'
+            WHEN count(*) FILTER (WHERE nb <> na) = 0 THEN 'unchanged' ELSE 'updated' END AS change_kind,
+       sum(nb) AS rows_before, sum(na) AS rows_after
+FROM paired GROUP BY key
+"""
+)
+STATUS_TRANSITIONS_SQL = (
+    UPSERT_TARGET_SQL
+    + """,
+b AS (SELECT Target_External_ID, any_value(Target_Status) AS s FROM snapshot0 GROUP BY 1 HAVING count(*) = 1),
+a AS (SELECT Target_External_ID, any_value(Target_Status) AS s FROM upserted GROUP BY 1 HAVING count(*) = 1)
+SELECT b.s AS status_before, a.s AS status_after, count(*) AS keys FROM b JOIN a USING (Target_External_ID) GROUP BY ALL
+"""
+)
+APPROX_HEAVY_KEYS_SQL = """
+SELECT System_ID, count(*) AS est_rows FROM legacy_records GROUP BY System_ID
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM legacy_records)
+"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "clean_identifier": CLEAN_IDENTIFIER_SQL,
@@ -478,4 +581,14 @@ REFERENCE_SQL: dict[str, str] = {
     "key_instability": KEY_INSTABILITY_SQL,
     "cross_source_duplicates": CROSS_SOURCE_DUPLICATES_SQL,
     "align_schemas": ALIGN_SCHEMAS_SQL,
+    "migrate_multi_source": MIGRATE_MULTI_SOURCE_SQL,
+    "sink_csv": SINK_CSV_SQL,
+    "sink_table": EXPORT_GATE_SQL,
+    "sink_json_logs": SINK_JSON_LOGS_SQL,
+    "export_run_bundle": EXPORT_RUN_BUNDLE_SQL,
+    "load_partitioned_target": LOAD_PARTITIONED_TARGET_SQL,
+    "upsert_target": UPSERT_TARGET_SELECT_SQL,
+    "diff_target_snapshots": DIFF_TARGET_SNAPSHOTS_SQL,
+    "status_transitions": STATUS_TRANSITIONS_SQL,
+    "approx_heavy_keys": APPROX_HEAVY_KEYS_SQL,
 }

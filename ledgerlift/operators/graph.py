@@ -31,7 +31,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = _undirected(edges)
     smallest = both.groupBy("src").agg(F.min("dst").alias("_m"))
     joined = both.join(smallest, "src").withColumn("_m", F.least("_m", "src"))
-    return joined.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("_m").alias("dst")).distinct()
+    return joined.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -46,6 +46,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(anchors).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge points from a leaf to a root and every leaf has one edge.
+
+    Edges always point from a larger to a smaller node, so each component is
+    then a star around its smallest node and the labels are final. One
+    grouped pass over the nodes decides it.
+    """
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("_out"), F.lit(0).alias("_in")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.lit(0).alias("_out"), F.lit(1).alias("_in"))
+    )
+    per_node = ends.groupBy("node").agg(F.sum("_out").alias("_out"), F.sum("_in").alias("_in"))
+    bad = per_node.where((F.col("_out") > 1) | ((F.col("_out") > 0) & (F.col("_in") > 0)))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``; component is the smallest node.
 
@@ -53,24 +68,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     spark = edges.sparkSession
     work = new_work_dir(spark, "components")
-    current = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    nodes = current.select(F.col("src").alias("node")).unionByName(current.select(F.col("dst").alias("node"))).distinct()
+    start = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     path = f"{work}/round_0"
-    current.write.mode("overwrite").parquet(path)
+    start.write.mode("overwrite").parquet(path)
     current = spark.read.parquet(path)
+    nodes = current.select(F.col("src").alias("node")).unionByName(current.select(F.col("dst").alias("node"))).distinct()
     for i in range(1, max_rounds + 1):
         nxt = _small_star(_large_star(current))
         path = f"{work}/round_{i}"
         nxt.write.mode("overwrite").parquet(path)
-        nxt = spark.read.parquet(path)
-        marked_new = nxt.withColumn("_new", F.lit(True))
-        marked_old = current.withColumn("_old", F.lit(True))
-        differs = marked_new.join(marked_old, ["src", "dst"], "full_outer").where(
-            F.col("_new").isNull() | F.col("_old").isNull()
-        )
-        changed = differs.limit(1).count()
-        current = nxt
-        if changed == 0:
+        current = spark.read.parquet(path)
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

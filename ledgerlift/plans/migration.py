@@ -374,7 +374,9 @@ class MigrationRun:
         return project_target(self.annotated, extra)
 
     def export_reference(self, extra: tuple[str, ...] = ()) -> DataFrame:
-        return project_target(self.annotated.where(reference_gate_condition()), extra)
+        """Reference-gate export. It needs no duplicate pass, so an unstaged run reads the enrichment directly."""
+        source = self.annotated if self.is_materialized else self.enriched
+        return project_target(source.where(reference_gate_condition()), extra)
 
     def export_strict(self, extra: tuple[str, ...] = ()) -> DataFrame:
         return project_target(self.annotated.where(strict_gate_condition(self.spec)), extra)
