@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.catalog import read_table
 from ledgerlift.functions.address import UNICODE_WHITESPACE_CLASS
-from ledgerlift.functions.text import ascii_digits, is_blank, normalize_code, upsert_key
+from ledgerlift.functions.text import ascii_digits, is_blank, map_values, normalize_code, upsert_key
 from ledgerlift.jobs.migration import migration_run
 from ledgerlift.jobs.reports import aligned_sources
 from ledgerlift.operators.graph import connected_components
@@ -109,7 +109,7 @@ def suggest_region_for_rejects(spark: SparkSession, base_dir: str, spec: Migrati
         per = matched.where(F.col(key).isNotNull() & (F.col(key) != "")).groupBy(key, "Region_Code").agg(
             F.count(F.lit(1)).alias("_n")
         )
-        best = latest_per_key(per.withColumn("_neg", -F.length("Region_Code")), ["_n", "Region_Code"], key=key, carry=["_n", "Region_Code"])
+        best = latest_per_key(per, ["_n", "Region_Code"], key=key, carry=["_n", "Region_Code"])
         totals = per.groupBy(key).agg(F.sum("_n").alias("_total"))
         return best.join(totals, key).select(
             F.col(key).alias(f"_{key}"),
@@ -140,13 +140,21 @@ def suggest_region_for_rejects(spark: SparkSession, base_dir: str, spec: Migrati
 
 
 def suggest_status_mapping(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
-    """A target status for each unmapped normalised status, learned from the same records' mapped statuses.
+    """A target status for each unmapped normalised status value, with the evidence behind it.
 
-    A record appearing under one upsert key with an unmapped status in one
-    row and a mapped status in another (the same record in both systems, or
-    delivered twice) votes for that mapped status. ``support`` counts votes;
-    ``confidence`` is the winning share; ``occurrences`` counts the rows of
-    the unmapped value.
+    Two kinds of evidence, strongest first:
+
+    * ``lexical``: the value, with every whitespace character removed, equals a
+      mapped code (``INACTIVE`` + NBSP), or is the start of exactly one mapped
+      code (``I``, ``B``), or shares its first four letters with exactly one
+      (``ACTIF``).
+    * ``co_occurrence``: rows under the same upsert key (the same record
+      delivered twice, or present in both source systems) that do map vote
+      for their status; the most voted status wins.
+
+    ``support`` counts votes (0 for lexical evidence), ``confidence`` is the
+    winning share of votes (1.0 for lexical evidence) and ``occurrences``
+    counts the rows carrying the unmapped value.
     """
     rows = aligned_sources(spark, base_dir, spec).select(
         upsert_key([normalize_code("Region_Code"), F.col("External_ID")], spec.key_prefix, spec.key_separator).alias("_key"),
@@ -161,11 +169,61 @@ def suggest_status_mapping(spark: SparkSession, base_dir: str, spec: MigrationSp
     votes = pairs.groupBy("Normalized_Source_Status", "_to").agg(F.sum("_w").alias("_n"))
     best = latest_per_key(votes, ["_n", "_to"], key="Normalized_Source_Status", carry=["_n", "_to"])
     totals = votes.groupBy("Normalized_Source_Status").agg(F.sum("_n").alias("_total"))
+
+    codes = F.array(*[F.lit(k) for k in spec.status_map])
+    squeezed = F.regexp_replace(F.coalesce(F.col("Normalized_Source_Status"), F.lit("")), UNICODE_WHITESPACE_CLASS, "")
+    exact = F.filter(codes, lambda k: k == squeezed)
+    prefix = F.filter(codes, lambda k: (squeezed != "") & k.startswith(squeezed))
+    stem = F.filter(codes, lambda k: (F.length(squeezed) >= 4) & k.startswith(F.substring(squeezed, 1, 4)))
+    lexical_code = (
+        F.when(F.size(exact) == 1, exact[0])
+        .when(F.size(prefix) == 1, prefix[0])
+        .when(F.size(stem) == 1, stem[0])
+    )
+    lexical = map_values(lexical_code, spec.status_map)
+
     out = occurrences.join(best, "Normalized_Source_Status", "left").join(totals, "Normalized_Source_Status", "left")
+    use_lexical = lexical.isNotNull()
     return out.select(
         "Normalized_Source_Status",
-        F.col("_to").alias("suggested_status"),
-        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("support"),
+        F.coalesce(lexical, F.col("_to")).alias("suggested_status"),
+        F.when(use_lexical, F.lit("lexical")).when(F.col("_to").isNotNull(), F.lit("co_occurrence")).alias("evidence"),
+        F.when(use_lexical, F.lit(0)).otherwise(F.coalesce(F.col("_n"), F.lit(0))).cast("bigint").alias("support"),
         "occurrences",
-        (F.col("_n") / F.col("_total")).alias("confidence"),
+        F.when(use_lexical, F.lit(1.0)).otherwise(F.col("_n") / F.col("_total")).alias("confidence"),
+    )
+
+
+def jdbc_range_balance(
+    spark: SparkSession, base_dir: str, lower: int = 1, upper: int = 1_000_000, num_partitions: int = 8
+) -> DataFrame:
+    """Rows each parallel range read of the registry would fetch, to plan the JDBC split.
+
+    The numeric hash is the registry's integer key (NULL when it is not an
+    integer). Spark's JDBC reader strides ``num_partitions`` ranges from
+    ``lower`` with step ``upper / n - lower / n``; NULL and low keys fall into
+    the first range and high keys into the last, so skew shows up there.
+    """
+    registry = read_table(spark, base_dir, "customer_registry")
+    key = F.col("registry_numeric_hash").try_cast("bigint")
+    stride = upper // num_partitions - lower // num_partitions
+    index = F.when(key.isNull(), F.lit(1)).otherwise(
+        F.least(F.greatest(F.floor((key - F.lit(lower)) / F.lit(stride)) + 1, F.lit(1)), F.lit(num_partitions))
+    )
+    counted = registry.select(index.cast("bigint").alias("range_index"), key.alias("_k")).groupBy("range_index").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_k").isNull()).cast("bigint").alias("null_keys"),
+        F.count_if((F.col("_k") < lower) | (F.col("_k") > upper)).cast("bigint").alias("out_of_bounds_keys"),
+    )
+    ranges = spark.range(1, num_partitions + 1).select(
+        F.col("id").alias("range_index"),
+        F.when(F.col("id") > 1, F.lit(lower) + (F.col("id") - 1) * stride).alias("from_key"),
+        F.when(F.col("id") < num_partitions, F.lit(lower) + F.col("id") * stride).alias("to_key"),
     )
+    joined = ranges.join(counted, "range_index", "left")
+    return joined.select(
+        "range_index",
+        "from_key",
+        "to_key",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "null_keys", "out_of_bounds_keys")],
+    ).orderBy("range_index")

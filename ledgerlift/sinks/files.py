@@ -51,15 +51,16 @@ def write_table(
     """Write ``df`` to ``path`` in ``fmt`` with a save mode, optionally partitioned.
 
     ``dynamic_overwrite`` replaces only the partitions that receive rows. A
-    partitioned write is first clustered by the partition columns so that each
-    task writes few partition folders.
+    partitioned write is first rebalanced on the partition columns: rows of a
+    partition value are clustered so each task writes few folders, and AQE
+    splits a hot value over several tasks instead of one.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     out = df
     if fmt == "csv":
         out = arrays_as_json(out)
     if cols:
-        out = out.repartition(*[F.col(c) for c in cols])
+        out = out.hint("rebalance", *cols)
     writer = out.write.format(fmt).mode(mode)
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
