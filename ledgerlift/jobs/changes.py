@@ -10,7 +10,7 @@ from ledgerlift.catalog import migration_inputs, read_table
 from ledgerlift.functions.text import normalize_code, upsert_key
 from ledgerlift.operators.lookups import bounded_broadcast
 from ledgerlift.plans.migration import MigrationRun
-from ledgerlift.plans.upsert import KEY, fold_batches, latest_per_key, snapshot_zero
+from ledgerlift.plans.upsert import KEY, apply_batch, fold_batches, latest_per_key, snapshot_zero, unique_batch_rows
 from ledgerlift.session import new_work_dir
 from ledgerlift.spec import DEFAULT_SPEC, TARGET_COLUMNS, MigrationSpec
 
@@ -30,28 +30,54 @@ def change_batches_run(spark: SparkSession, base_dir: str, spec: MigrationSpec =
 
 
 def upsert_snapshots(
-    spark: SparkSession, base_dir: str, output_dir: str, spec: MigrationSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    base_dir: str,
+    output_dir: str,
+    spec: MigrationSpec = DEFAULT_SPEC,
+    per_batch: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Write snapshot 0 and the snapshot after all change batches; return both.
+    """Write snapshot 0 and the snapshot after the change batches; return (first, last).
 
-    The batches are folded in one pass (see ``fold_batches``) into a new
-    snapshot folder named after the last batch, so snapshot 0 is never
-    overwritten and rerunning on the same inputs gives the same snapshot.
+    With ``per_batch`` every batch reads the previous snapshot folder and
+    writes its own (``snapshots/<batch>``), so no snapshot is overwritten while
+    it is read and each intermediate target stays available. Otherwise the
+    batches are folded in one pass (``fold_batches``) into a single new
+    snapshot, which gives the same final target with one shuffle.
     """
     base = output_dir.rstrip("/")
     first = MigrationRun(migration_inputs(spark, base_dir), spec)
     snapshot_zero(first.export_reference()).write.mode("overwrite").parquet(f"{base}/snapshots/0")
-    export = change_batches_run(spark, base_dir, spec).export_reference(("Changed_At", "Batch_ID"))
     before = spark.read.parquet(f"{base}/snapshots/0")
-    fold_batches(before, export).write.mode("overwrite").parquet(f"{base}/snapshots/latest")
-    return before, spark.read.parquet(f"{base}/snapshots/latest")
+    changes = change_batches_run(spark, base_dir, spec)
+    if not per_batch:
+        export = changes.export_reference(("Changed_At", "Batch_ID"))
+        fold_batches(before, export).write.mode("overwrite").parquet(f"{base}/snapshots/latest")
+        return before, spark.read.parquet(f"{base}/snapshots/latest")
+    # Stage the migrated change rows once; each batch then reads only its own rows.
+    export_path = f"{base}/_changes_export"
+    changes.export_reference(("Changed_At", "Batch_ID")).write.mode("overwrite").partitionBy("Batch_ID").parquet(export_path)
+    staged = spark.read.parquet(export_path)
+    batch_ids = sorted(r[0] for r in staged.select("Batch_ID").distinct().collect())
+    current = f"{base}/snapshots/0"
+    for b in batch_ids:
+        rows = unique_batch_rows(staged.where(F.col("Batch_ID") == b), b)
+        nxt = f"{base}/snapshots/{b}"
+        apply_batch(spark.read.parquet(current), rows).write.mode("overwrite").parquet(nxt)
+        current = nxt
+    return before, spark.read.parquet(current)
 
 
 def upsert_target(
     spark: SparkSession, base_dir: str, output_dir: str | None = None, spec: MigrationSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """The target after applying every change batch in order; the incoming row wins."""
-    _, last = upsert_snapshots(spark, base_dir, output_dir or new_work_dir(spark, "upsert_target"), spec)
+    """The target after applying every change batch in order; the incoming row wins.
+
+    Each batch is reduced to one row per key, then replaces every target row
+    with that key in a new snapshot folder, so a batch never overwrites the
+    snapshot it reads and reapplying a batch to its own result changes
+    nothing.
+    """
+    _, last = upsert_snapshots(spark, base_dir, output_dir or new_work_dir(spark, "upsert_target"), spec, per_batch=True)
     return last
 
 
