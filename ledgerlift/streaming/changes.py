@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
+from ledgerlift.operators.lookups import bounded_broadcast
 from ledgerlift.plans.migration import MigrationInputs, MigrationRun, missing_fields
 from ledgerlift.plans.upsert import LAST_BATCH, apply_batch, unique_batch_rows
 from ledgerlift.spec import (
@@ -229,6 +230,7 @@ def start_windowed_error_counts(
     lateness: str = "7 days",
     window: str = "1 day",
     spec: MigrationSpec = DEFAULT_SPEC,
+    max_batches_per_trigger: int = 10_000,
 ) -> StreamingQuery:
     """Per event-time window and error code, rows failing that row-level check.
 
@@ -249,7 +251,9 @@ def start_windowed_error_counts(
         earlier = Window.orderBy("Batch_ID").rowsBetween(Window.unboundedPreceding, -1)
         horizons = per_batch.select("Batch_ID", F.max("_newest").over(earlier).alias("_h"))
         prev_col = F.lit(prev).cast("timestamp")
-        rows = micro.join(F.broadcast(horizons), "Batch_ID").withColumn("_h", F.greatest("_h", prev_col))
+        rows = micro.join(bounded_broadcast(horizons, max_batches_per_trigger), "Batch_ID").withColumn(
+            "_h", F.greatest("_h", prev_col)
+        )
         kept = rows.where(F.col("_h").isNull() | (F.col("Changed_At") >= F.col("_h") - F.expr(f"INTERVAL {lateness}")))
         run = lookups.run_for(kept.drop("_h"), spec)
         checks = F.array_compact(F.array(*[F.when(check(spec), F.lit(code)) for code, check in ROW_CHECKS.items()]))

@@ -6,6 +6,7 @@ from ledgerlift.sinks.files import write_csv, write_json_logs, write_table
 from ledgerlift.sources.csv_text import scan_csv_strings, text_files
 from tests.conftest import rows
 
+# Values made up for the test: padding, quotes, commas, line breaks and NA-like tokens.
 TRICKY = [
     ("1", "  padded  ", 'say "hi"', "a,b", "two\nlines"),
     ("2", "", None, "NA", "null"),

@@ -25,6 +25,7 @@ def test_is_blank_never_null(spark):
 
 
 def test_ascii_digits_drops_everything_else(spark):
+    # Identifiers below are made up for the test.
     df = spark.createDataFrame(
         [("FR 000 123 4567",), ("00.000.004.66",), ("ＦＲ１２３",), ("unknown",), (None,), ("0012-7",)], "c string"
     )

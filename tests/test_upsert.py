@@ -10,6 +10,7 @@ SCHEMA = ", ".join(f"{c} string" for c in TARGET_COLUMNS)
 
 
 def target_row(key, status, street="s"):
+    """A made-up target row for the test."""
     return (key, key[-1], "A1", "C", "1", status, "R", "C", street, "", "")
 
 
