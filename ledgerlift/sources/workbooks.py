@@ -169,7 +169,7 @@ def _decode_first_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             book = Workbook(content)
             if not book.sheets:
                 continue
-            rows = dict(book.sheet_cells(0))
+            rows = {r: cells for r, cells in book.sheet_cells(0) if cells}
             if not rows:
                 continue
             head = rows.get(1, {})

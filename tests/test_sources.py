@@ -62,6 +62,7 @@ def _xlsx():
         f'<row r="2"><c r="A2"><v>103000001</v></c>{c("B2", 6)}<c r="C2" t="inlineStr"><is><t>A-9</t></is></c>{c("D2", 8)}{c("E2", 9)}<c r="F2" s="1"><v>46054</v></c></row>'
         f'<row r="4">{c("A4", 10)}{c("B4", 6)}{c("E4", 9)}</row>'
         f'<row r="5"><c r="A5"><v>12.5</v></c></row>'
+        '<row r="9"><c r="B9" s="1"/></row>'
         "</sheetData></worksheet>"
     )
     sheet2 = f'<worksheet {main}><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>note</t></is></c></row><row r="3"><c r="B3" t="inlineStr"><is><t>x</t></is></c></row></sheetData></worksheet>'
