@@ -530,6 +530,36 @@ SELECT System_ID, count(*) AS est_rows FROM legacy_records GROUP BY System_ID
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM legacy_records)
 """
 
+UNMATCHED_ACCOUNT_IDS_SQL = f"""
+SELECT System_ID, {_norm('System_ID')} AS System_ID_Normalized, count(*) AS rows,
+       coalesce({_norm('System_ID')} IN (SELECT Account_ID FROM crm_accounts), false) AS would_match_if_normalized
+FROM legacy_records r
+WHERE NOT EXISTS (SELECT 1 FROM crm_accounts a WHERE a.Account_ID = r.System_ID)
+GROUP BY System_ID
+"""
+CUSTOMER_ID_REPAIRS_SQL = """
+WITH raw AS (
+  SELECT National_ID, regexp_replace(National_ID, '[^0-9]', '', 'g') AS clean, count(*) AS rows
+  FROM legacy_records WHERE National_ID IS NOT NULL GROUP BY ALL
+),
+missing AS (SELECT * FROM raw WHERE clean NOT IN (SELECT registry_id FROM customer_registry)),
+tries AS (
+  SELECT National_ID, 1 AS rank, 'fullwidth_digits' AS repair,
+         regexp_replace(translate(National_ID, '０１２３４５６７８９', '0123456789'), '[^0-9]', '', 'g') AS candidate FROM missing
+  UNION ALL
+  SELECT National_ID, 2, 'restore_leading_zeros', CASE WHEN length(clean) BETWEEN 1 AND 9 THEN lpad(clean, 10, '0') END FROM missing
+  UNION ALL
+  SELECT National_ID, 3, 'drop_check_digit', CASE WHEN length(clean) > 1 THEN substring(clean, 1, length(clean) - 1) END FROM missing
+),
+hit AS (
+  SELECT National_ID, arg_min(repair, rank) AS repair, arg_min(candidate, rank) AS repaired_id FROM tries
+  WHERE candidate IS NOT NULL AND candidate <> '' AND candidate IN (SELECT registry_id FROM customer_registry)
+  GROUP BY National_ID
+)
+SELECT m.National_ID, m.clean AS Clean_Customer_ID, h.repair, h.repaired_id, m.rows
+FROM missing m LEFT JOIN hit h USING (National_ID)
+"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "clean_identifier": CLEAN_IDENTIFIER_SQL,
@@ -591,4 +621,6 @@ REFERENCE_SQL: dict[str, str] = {
     "diff_target_snapshots": DIFF_TARGET_SNAPSHOTS_SQL,
     "status_transitions": STATUS_TRANSITIONS_SQL,
     "approx_heavy_keys": APPROX_HEAVY_KEYS_SQL,
+    "unmatched_account_ids": UNMATCHED_ACCOUNT_IDS_SQL,
+    "customer_id_repairs": CUSTOMER_ID_REPAIRS_SQL,
 }

@@ -329,3 +329,82 @@ def cross_source_duplicates(spark: SparkSession, base_dir: str, spec: MigrationS
         F.count_if(F.col("source_table") == "erp_extract").cast("bigint").alias("erp_rows"),
     )
     return counts.where((F.col("legacy_rows") > 0) & (F.col("erp_rows") > 0))
+
+
+# ------------------------------------------------------------ remediation
+
+# Full-width digits and their ASCII equivalents, in order.
+FULLWIDTH_DIGITS = "０１２３４５６７８９"
+ASCII_DIGITS = "0123456789"
+
+
+def unmatched_account_ids(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
+    """Raw System_IDs that match no account exactly, and whether trimming and upper-casing would match.
+
+    One row per distinct raw System_ID of legacy_records (NULL is one value)
+    whose value equals no crm_accounts.Account_ID; ``rows`` counts its
+    records. The account IDs are reduced to their distinct values before the
+    joins, so the large record side is scanned once and never multiplied.
+    """
+    legacy = read_table(spark, base_dir, "legacy_records").select("System_ID")
+    ids = read_table(spark, base_dir, "crm_accounts").select(F.col("Account_ID").alias("_id")).distinct()
+    unmatched = legacy.join(ids, legacy["System_ID"] == ids["_id"], "left_anti")
+    grouped = unmatched.groupBy("System_ID").agg(_count()).withColumn("System_ID_Normalized", normalize_code("System_ID"))
+    hits = ids.select(F.col("_id"), F.lit(True).alias("_hit"))
+    marked = grouped.join(hits, grouped["System_ID_Normalized"] == hits["_id"], "left")
+    return marked.select(
+        "System_ID",
+        "System_ID_Normalized",
+        "rows",
+        F.coalesce(F.col("_hit"), F.lit(False)).alias("would_match_if_normalized"),
+    )
+
+
+def customer_id_repairs(spark: SparkSession, base_dir: str, id_length: int = 10) -> DataFrame:
+    """Raw customer numbers missing from the registry that a known repair would match.
+
+    Repairs tried, in this order: ``fullwidth_digits`` (full-width digits
+    read as ASCII digits), ``restore_leading_zeros`` (cleaned ID left-padded
+    with zeros to ``id_length``) and ``drop_check_digit`` (last digit of the
+    cleaned ID removed). One row per distinct non-NULL raw National_ID whose
+    cleaned ID is not a registry_id; ``repair`` is the first repair whose
+    result is a registry_id, ``repaired_id`` that ID (both NULL when none
+    matches), and ``rows`` counts its records.
+    """
+    legacy = read_table(spark, base_dir, "legacy_records").select(
+        "National_ID", ascii_digits("National_ID").alias("Clean_Customer_ID")
+    )
+    ids = read_table(spark, base_dir, "customer_registry").select(F.col("registry_id").alias("_id")).distinct()
+    missing = legacy.join(ids, legacy["Clean_Customer_ID"] == ids["_id"], "left_anti").where(F.col("National_ID").isNotNull())
+    per_raw = missing.groupBy("National_ID", "Clean_Customer_ID").agg(_count())
+    clean = F.col("Clean_Customer_ID")
+    tries = F.array(
+        F.struct(
+            F.lit(1).alias("rank"),
+            F.lit("fullwidth_digits").alias("repair"),
+            ascii_digits(F.translate("National_ID", FULLWIDTH_DIGITS, ASCII_DIGITS)).alias("candidate"),
+        ),
+        F.struct(
+            F.lit(2).alias("rank"),
+            F.lit("restore_leading_zeros").alias("repair"),
+            F.when(F.length(clean).between(1, id_length - 1), F.lpad(clean, id_length, "0")).alias("candidate"),
+        ),
+        F.struct(
+            F.lit(3).alias("rank"),
+            F.lit("drop_check_digit").alias("repair"),
+            F.when(F.length(clean) > 1, F.expr("substring(Clean_Customer_ID, 1, length(Clean_Customer_ID) - 1)")).alias("candidate"),
+        ),
+    )
+    candidates = per_raw.select("National_ID", F.explode(tries).alias("_c")).where(
+        F.col("_c.candidate").isNotNull() & (F.col("_c.candidate") != "")
+    )
+    matched = candidates.join(ids, F.col("_c.candidate") == ids["_id"], "left_semi")
+    best = matched.groupBy("National_ID").agg(F.min("_c").alias("_best"))
+    out = per_raw.join(best, "National_ID", "left")
+    return out.select(
+        "National_ID",
+        "Clean_Customer_ID",
+        F.col("_best.repair").alias("repair"),
+        F.col("_best.candidate").alias("repaired_id"),
+        F.col("rows").cast("bigint").alias("rows"),
+    )
