@@ -213,14 +213,14 @@ def export_gate(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAUL
     return to_target(migration_run(spark, base_dir, spec).enriched.where(reference_gate_condition()))
 
 
-def _materialized_run(spark: SparkSession, base_dir: str, spec: MigrationSpec, name: str) -> MigrationRun:
-    """A run whose annotated frame is staged once, for jobs that read it several times."""
-    return migration_run(spark, base_dir, spec).materialize(new_work_dir(spark, name))
+def _staged_run(spark: SparkSession, base_dir: str, spec: MigrationSpec, name: str) -> MigrationRun:
+    """A run whose enrichment is written once, for jobs that need the duplicate check."""
+    return migration_run(spark, base_dir, spec).stage_enriched(new_work_dir(spark, name))
 
 
 def strict_export_gate(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Target rows free of every blocking error; all rows of a repeated key are withheld."""
-    return _materialized_run(spark, base_dir, spec, "strict_export_gate").export_strict()
+    return _staged_run(spark, base_dir, spec, "strict_export_gate").export_strict()
 
 
 def duplicate_keys(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
@@ -232,12 +232,12 @@ def duplicate_keys(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEF
 
 def reject_duplicates(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Every target row of a repeated upsert key, with the key's count and source IDs."""
-    return _materialized_run(spark, base_dir, spec, "reject_duplicates").log(ERR_DUPLICATE)
+    return _staged_run(spark, base_dir, spec, "reject_duplicates").log(ERR_DUPLICATE)
 
 
 def flag_duplicates(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """All target rows, flagged when their upsert key repeats."""
-    run = _materialized_run(spark, base_dir, spec, "flag_duplicates")
+    run = _staged_run(spark, base_dir, spec, "flag_duplicates")
     flagged = run.annotated.withColumn("is_duplicate_external_id", error_flag(ERR_DUPLICATE))
     return to_target(flagged, ("is_duplicate_external_id",))
 
@@ -248,8 +248,7 @@ def flag_duplicates_by_source_id(spark: SparkSession, base_dir: str, spec: Migra
     Counts come from an aggregate (combined map-side) joined back with a
     NULL-safe key, so a hot ID never gathers its rows in one window task.
     """
-    run = _materialized_run(spark, base_dir, spec, "flag_duplicates_by_source_id")
-    target = to_target(run.annotated)
+    target = to_target(migration_run(spark, base_dir, spec).enriched)
     repeated = target.groupBy("External_ID").count().where(F.col("count") > 1).select(
         F.col("External_ID").alias("_id"), F.lit(True).alias("_rep")
     )
@@ -376,7 +375,7 @@ def export_run_bundle(
 
 def reconcile_run(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Twelve row counts that account for every record of a run."""
-    run = _materialized_run(spark, base_dir, spec, "reconcile_run")
+    run = _staged_run(spark, base_dir, spec, "reconcile_run")
     a = run.annotated
     logged = F.size(ERRORS) > 0
     ref = reference_gate_condition()
@@ -398,7 +397,7 @@ def reconcile_run(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFA
 
 def gate_difference(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Rows the reference gate exports but the strict gate withholds, with the blocking codes."""
-    run = _materialized_run(spark, base_dir, spec, "gate_difference")
+    run = _staged_run(spark, base_dir, spec, "gate_difference")
     rows = run.annotated.where(reference_gate_condition() & ~strict_gate_condition(spec))
     blocking = F.array_sort(F.array_compact(F.array(*[F.when(error_flag(c), F.lit(c)) for c in spec.blocking_codes])))
     return to_target(rows.withColumn("blocking_errors", blocking), ("blocking_errors",))
@@ -406,13 +405,13 @@ def gate_difference(spark: SparkSession, base_dir: str, spec: MigrationSpec = DE
 
 def error_counts_by_region(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Rejected rows per normalised region and error code."""
-    run = _materialized_run(spark, base_dir, spec, "error_counts_by_region")
+    run = _staged_run(spark, base_dir, spec, "error_counts_by_region")
     return run.long_rejections().groupBy("Region_Code", "error_code").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def migration_scorecard_by_region(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Per normalised region: enriched, exported (both gates) and rejected row counts."""
-    run = _materialized_run(spark, base_dir, spec, "migration_scorecard_by_region")
+    run = _staged_run(spark, base_dir, spec, "migration_scorecard_by_region")
     return run.annotated.groupBy("Region_Code").agg(
         F.count(F.lit(1)).alias("enriched_rows"),
         F.count_if(reference_gate_condition()).cast("bigint").alias("exported_reference"),
@@ -423,7 +422,7 @@ def migration_scorecard_by_region(spark: SparkSession, base_dir: str, spec: Migr
 
 def top_rejected_accounts(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC, top: int = 20) -> DataFrame:
     """The legacy accounts with the most rejected enriched rows (top 20 by default)."""
-    run = _materialized_run(spark, base_dir, spec, "top_rejected_accounts")
+    run = _staged_run(spark, base_dir, spec, "top_rejected_accounts")
     per_account = run.annotated.groupBy("Legacy_System_ID").agg(
         F.count_if(F.size(ERRORS) > 0).cast("bigint").alias("rejected_rows"),
         F.count(F.lit(1)).alias("total_rows"),
@@ -442,7 +441,7 @@ def sample_rejections_per_code(
     code are kept. Spark plans the ``row_number <= n`` filter as a group limit
     applied before the shuffle, so each task ships at most ``n`` rows per code.
     """
-    run = _materialized_run(spark, base_dir, spec, "sample_rejections_per_code")
+    run = _staged_run(spark, base_dir, spec, "sample_rejections_per_code")
     rows = run.long_rejections().withColumn("_draw", F.rand(seed))
     w = Window.partitionBy("error_code").orderBy("_draw")
     return (

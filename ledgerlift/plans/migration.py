@@ -319,6 +319,7 @@ class MigrationRun:
         self.inputs = inputs
         self._records_standardized = records_standardized
         self._annotated_override: DataFrame | None = None
+        self._enriched_staged = False
 
     @cached_property
     def records(self) -> DataFrame:
@@ -353,18 +354,41 @@ class MigrationRun:
     def is_materialized(self) -> bool:
         return self._annotated_override is not None
 
+    def stage_enriched(self, path: str | None = None) -> "MigrationRun":
+        """Write the enriched rows once and read every later step from that table.
+
+        The duplicate aggregate and the join back both read the enrichment;
+        from a staged table the aggregate scans two columns and the lookup
+        joins run once, instead of once per branch. The table lives in the
+        shared folder and is overwritten whole, so it also cuts the lineage.
+        """
+        if self._enriched_staged:
+            return self
+        from ledgerlift.session import new_work_dir
+
+        spark = self.enriched.sparkSession
+        path = path or new_work_dir(spark, "enriched")
+        self.enriched.write.mode("overwrite").parquet(path)
+        self.__dict__["enriched"] = spark.read.parquet(path)
+        self.__dict__.pop("_annotated", None)
+        self._enriched_staged = True
+        return self
+
     def materialize(self, path: str | None = None) -> "MigrationRun":
-        """Write the annotated frame once as a staging table and read it back.
+        """Stage the enrichment, then write the annotated frame once and read it back.
 
-        Every output then scans the staging table (pruning to its own
-        columns) instead of re-running the joins, and the lineage is cut at
-        a table in the shared folder, which survives executor loss. The
-        folder is overwritten whole, so a rerun after a stop starts clean.
+        Every output then scans the annotated table (pruning to its own
+        columns) instead of re-running joins and checks. Both tables live in
+        the shared folder and are overwritten whole, so a rerun after a stop
+        starts clean.
         """
         from ledgerlift.session import new_work_dir
 
-        spark = self._annotated.sparkSession
+        if self.is_materialized:
+            return self
+        spark = self.enriched.sparkSession
         path = path or new_work_dir(spark, "annotated")
+        self.stage_enriched(f"{path}_enriched")
         self._annotated.write.mode("overwrite").parquet(path)
         self._annotated_override = spark.read.parquet(path)
         return self
