@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -10,7 +12,7 @@ from ledgerlift.catalog import migration_inputs, read_table
 from ledgerlift.functions.text import normalize_code, upsert_key
 from ledgerlift.operators.lookups import bounded_broadcast
 from ledgerlift.plans.migration import MigrationRun
-from ledgerlift.plans.upsert import KEY, apply_batch, fold_batches, latest_per_key, snapshot_zero, unique_batch_rows
+from ledgerlift.plans.upsert import KEY, fold_batches, latest_per_key, snapshot_zero
 from ledgerlift.session import new_work_dir
 from ledgerlift.spec import DEFAULT_SPEC, TARGET_COLUMNS, MigrationSpec
 
@@ -38,11 +40,11 @@ def upsert_snapshots(
 ) -> tuple[DataFrame, DataFrame]:
     """Write snapshot 0 and the snapshot after the change batches; return (first, last).
 
-    With ``per_batch`` every batch reads the previous snapshot folder and
-    writes its own (``snapshots/<batch>``), so no snapshot is overwritten while
-    it is read and each intermediate target stays available. Otherwise the
-    batches are folded in one pass (``fold_batches``) into a single new
-    snapshot, which gives the same final target with one shuffle.
+    With ``per_batch`` every batch gets its own snapshot folder
+    (``snapshots/<batch>``) holding the target after that batch, so every
+    intermediate target stays available and no snapshot is ever overwritten.
+    Otherwise the batches are folded in one pass (``fold_batches``) into a
+    single new snapshot, which gives the same final target with one shuffle.
     """
     base = output_dir.rstrip("/")
     first = MigrationRun(migration_inputs(spark, base_dir), spec)
@@ -53,18 +55,23 @@ def upsert_snapshots(
         export = changes.export_reference(("Changed_At", "Batch_ID"))
         fold_batches(before, export).write.mode("overwrite").parquet(f"{base}/snapshots/latest")
         return before, spark.read.parquet(f"{base}/snapshots/latest")
-    # Stage the migrated change rows once; each batch then reads only its own rows.
+    # Stage the migrated change rows once, partitioned by batch.
     export_path = f"{base}/_changes_export"
     changes.export_reference(("Changed_At", "Batch_ID")).write.mode("overwrite").partitionBy("Batch_ID").parquet(export_path)
     staged = spark.read.parquet(export_path)
     batch_ids = sorted(r[0] for r in staged.select("Batch_ID").distinct().collect())
-    current = f"{base}/snapshots/0"
-    for b in batch_ids:
-        rows = unique_batch_rows(staged.where(F.col("Batch_ID") == b), b)
-        nxt = f"{base}/snapshots/{b}"
-        apply_batch(spark.read.parquet(current), rows).write.mode("overwrite").parquet(nxt)
-        current = nxt
-    return before, spark.read.parquet(current)
+
+    def write_snapshot(b: int) -> str:
+        # The target after batch b is snapshot 0 with batches 1..b applied in
+        # order, which the fold computes directly; snapshots are independent
+        # jobs, each writing its own folder and reading only snapshot 0.
+        path = f"{base}/snapshots/{b}"
+        fold_batches(before, staged.where(F.col("Batch_ID") <= b)).write.mode("overwrite").parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(batch_ids), 4))) as pool:
+        paths = list(pool.map(write_snapshot, batch_ids))
+    return before, spark.read.parquet(paths[-1] if paths else f"{base}/snapshots/0")
 
 
 def upsert_target(
@@ -72,10 +79,10 @@ def upsert_target(
 ) -> DataFrame:
     """The target after applying every change batch in order; the incoming row wins.
 
-    Each batch is reduced to one row per key, then replaces every target row
-    with that key in a new snapshot folder, so a batch never overwrites the
-    snapshot it reads and reapplying a batch to its own result changes
-    nothing.
+    Each batch is reduced to one row per key (latest change, then greatest
+    values), which replaces every target row with that key. The target after
+    each batch is written to its own snapshot folder, so no snapshot is
+    overwritten and reapplying a batch to its own result changes nothing.
     """
     _, last = upsert_snapshots(spark, base_dir, output_dir or new_work_dir(spark, "upsert_target"), spec, per_batch=True)
     return last
