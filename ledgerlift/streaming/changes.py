@@ -37,6 +37,10 @@ from ledgerlift.spec import (
 
 CHANGE_COLUMNS = ("ID_migration", "Status", "System_ID", "National_ID", "Region_Code", "Batch_ID", "Changed_At")
 
+# Default trigger: process what has landed, then stop (schedule the job to rerun).
+# Pass {"processingTime": "5 minutes"} to keep the query running instead.
+UNTIL_CAUGHT_UP = {"availableNow": True}
+
 
 def change_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
     """Parquet files landing in ``folder`` as a stream, oldest file first.
@@ -108,6 +112,7 @@ def start_upsert_stream(
     target_root: str,
     checkpoint: str,
     spec: MigrationSpec = DEFAULT_SPEC,
+    trigger: dict = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Apply each delivered batch to the target, one new snapshot per batch.
 
@@ -134,7 +139,7 @@ def start_upsert_stream(
             apply_batch(spark.read.parquet(base), rows).write.mode("overwrite").parquet(nxt)
             _record_progress(spark, progress, b, nxt)
 
-    return changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def seed_upsert_target(spark: SparkSession, snapshot0: DataFrame, target_root: str) -> None:
@@ -154,7 +159,9 @@ def read_upsert_target(spark: SparkSession, target_root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ landing
 
-def start_landing_stream(changes: DataFrame, landing: str, checkpoint: str) -> StreamingQuery:
+def start_landing_stream(
+    changes: DataFrame, landing: str, checkpoint: str, trigger: dict = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Append every delivered row not already landed (all columns equal, NULLs equal).
 
     The landing table is partitioned by ``Batch_ID`` and micro-batch epoch.
@@ -179,7 +186,7 @@ def start_landing_stream(changes: DataFrame, landing: str, checkpoint: str) -> S
             .parquet(landing)
         )
 
-    return changes.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return changes.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def read_landed(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
@@ -189,7 +196,12 @@ def read_landed(spark: SparkSession, landing: str, schema: StructType) -> DataFr
 # ------------------------------------------------------------------ rejection logs
 
 def start_rejection_log_stream(
-    changes: DataFrame, lookups: Lookups, logs_root: str, checkpoint: str, spec: MigrationSpec = DEFAULT_SPEC
+    changes: DataFrame,
+    lookups: Lookups,
+    logs_root: str,
+    checkpoint: str,
+    spec: MigrationSpec = DEFAULT_SPEC,
+    trigger: dict = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append each delivered batch's rejection rows (duplicates sought within the batch).
 
@@ -202,7 +214,7 @@ def start_rejection_log_stream(
         long = run.long_rejections(("Batch_ID",)).withColumn("_epoch", F.lit(epoch).cast("bigint"))
         long.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Batch_ID", "_epoch").parquet(logs_root)
 
-    return changes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return changes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def read_rejection_logs(spark: SparkSession, logs_root: str) -> DataFrame:
@@ -231,6 +243,7 @@ def start_windowed_error_counts(
     window: str = "1 day",
     spec: MigrationSpec = DEFAULT_SPEC,
     max_batches_per_trigger: int = 10_000,
+    trigger: dict = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Per event-time window and error code, rows failing that row-level check.
 
@@ -273,7 +286,7 @@ def start_windowed_error_counts(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("_epoch").parquet(horizon_dir)
 
-    return changes.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return changes.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def read_windowed_error_counts(spark: SparkSession, counts_root: str) -> DataFrame:

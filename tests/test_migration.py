@@ -160,3 +160,20 @@ def test_header_cleaning_and_folding():
 
 def test_rows_helper_sorts_nulls_first():
     assert rows.__doc__
+
+
+def test_sample_per_code_is_bounded_member_and_repeatable(spark, sf_small):
+    from ledgerlift.jobs.migration import migration_run, sample_rejections_per_code
+
+    first = sample_rejections_per_code(spark, sf_small, n=7, seed=3)
+    rows_a = Counter(map(tuple, first.collect()))
+    rows_b = Counter(map(tuple, sample_rejections_per_code(spark, sf_small, n=7, seed=3).collect()))
+    assert rows_a == rows_b
+    logs = migration_run(spark, sf_small).long_rejections()
+    log_rows = Counter(
+        (r["error_code"], r["Target_External_ID"], r["External_ID"], r["Region_Code"], r["error_message"]) for r in logs.collect()
+    )
+    assert not (rows_a - log_rows)
+    sizes = Counter(r[0] for r in log_rows.elements())
+    drawn = Counter(r[0] for r in rows_a.elements())
+    assert drawn == {code: min(7, n) for code, n in sizes.items()}
