@@ -21,7 +21,6 @@ from ledgerlift.operators.headers import normalize_column_names
 from ledgerlift.operators.lookups import bounded_broadcast, left_lookup
 from ledgerlift.plans.bundle import write_run_bundle
 from ledgerlift.plans.migration import (
-    DUP_COUNT,
     ERRORS,
     MISSING,
     MigrationRun,

@@ -39,9 +39,7 @@ from ledgerlift.spec import (
 )
 
 STREET_COLUMNS = ("Street_1", "Street_2", "Street_3")
-STATUS_COLUMNS = ("Normalized_Source_Status", "Target_Status", "status_mapping_rule")
 RECORD_REQUIRED = ("External_ID", "Source_Status", "Legacy_System_ID", "Customer_ID", "Region_Code")
-LOG_COLUMNS = ("error_code", "error_message")
 
 # Helper columns of the annotated frame; never part of an output.
 DUP_COUNT = "duplicate_count"
