@@ -119,3 +119,21 @@ def test_landed_tables_decode(spark, sf_small):
     books = intake.scan_workbooks(spark, sf_small)
     assert books.where("ID_migration IS NULL OR Extract_Date IS NULL").count() == 0
     assert books.where("ID_migration RLIKE '\\\\.0$'").count() == 0
+
+
+def test_record_scanner_agrees_with_csv_module_on_landed_files(odd_dir, sf_mid):
+    import csv
+
+    import pyarrow.parquet as pq
+
+    for folder in (odd_dir, sf_mid):
+        for f in pq.read_table(f"{folder}/extract_files.parquet").to_pylist():
+            text = f["content"][1:] if f["content"].startswith("﻿") else f["content"]
+            parts = text.split("\n")
+            lines = [p + "\n" for p in parts[:-1]] + ([parts[-1]] if parts[-1] else [])
+            reader = csv.reader(lines)
+            expected, previous = [], 0
+            for cells in reader:
+                expected.append((previous + 1, cells))
+                previous = reader.line_num
+            assert [(line, cells) for line, _, cells in split_records(f["content"])] == expected
