@@ -7,7 +7,7 @@ from tests.conftest import rows
 
 # Invented CSV extract with the awkward cases a landed file can hold.
 CSV_TEXT = (
-    "﻿ID_migration,Status,System_ID,National_ID,Region_Code\r\n"
+    "\ufeffID_migration,Status,System_ID,National_ID,Region_Code\r\n"
     "001,ACTIVE,A-1,FR 1,NA\r\n"
     '002,"says ""hi""","A-2, annex","line one\nline two", idf \r\n'
     "003,INACTIVE,A-3\n"
@@ -128,7 +128,7 @@ def test_record_scanner_agrees_with_csv_module_on_landed_files(odd_dir, sf_mid):
 
     for folder in (odd_dir, sf_mid):
         for f in pq.read_table(f"{folder}/extract_files.parquet").to_pylist():
-            text = f["content"][1:] if f["content"].startswith("﻿") else f["content"]
+            text = f["content"][1:] if f["content"].startswith("\ufeff") else f["content"]
             parts = text.split("\n")
             lines = [p + "\n" for p in parts[:-1]] + ([parts[-1]] if parts[-1] else [])
             reader = csv.reader(lines)
