@@ -408,6 +408,12 @@ def error_counts_by_region(spark: SparkSession, base_dir: str, spec: MigrationSp
     return run.long_rejections().groupBy("Region_Code", "error_code").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def error_counts_by_source_file(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
+    """Rejected rows per extract file and error code, to send fixes to the system that produced the file."""
+    run = _staged_run(spark, base_dir, spec, "error_counts_by_source_file")
+    return run.long_rejections(("Source_File",)).groupBy("Source_File", "error_code").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def migration_scorecard_by_region(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Per normalised region: enriched, exported (both gates) and rejected row counts."""
     run = _staged_run(spark, base_dir, spec, "migration_scorecard_by_region")

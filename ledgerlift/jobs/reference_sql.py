@@ -560,6 +560,24 @@ SELECT m.National_ID, m.clean AS Clean_Customer_ID, h.repair, h.repaired_id, m.r
 FROM missing m LEFT JOIN hit h USING (National_ID)
 """
 
+CITY_MAPPING_USAGE_SQL = f"""
+SELECT g.REGION_CODE, g.REGION_NAME, g.CITY_CODE, g.CITY_NAME,
+       (SELECT count(*) FROM legacy_records r WHERE r.Region_Code = g.REGION_CODE) AS matched_records,
+       (SELECT count(*) FROM legacy_records r WHERE {_norm('r.Region_Code')} = g.REGION_CODE) AS matched_if_normalized
+FROM city_mapping g
+"""
+ERROR_COUNTS_BY_SOURCE_FILE_SQL = _with(
+    """
+SELECT Source_File, error_code, count(*) AS rows FROM (
+  SELECT Source_File, 'ERR_MISSING_REGION_MAPPING' AS error_code FROM checked WHERE err_region
+  UNION ALL SELECT Source_File, 'ERR_MISSING_CUSTOMER_REFERENCE' FROM checked WHERE err_customer
+  UNION ALL SELECT Source_File, 'ERR_INVALID_STATUS' FROM checked WHERE err_status
+  UNION ALL SELECT Source_File, 'ERR_DUPLICATE_EXTERNAL_ID' FROM checked WHERE err_duplicate
+  UNION ALL SELECT Source_File, 'ERR_MANDATORY_FIELDS' FROM checked WHERE err_mandatory
+) GROUP BY ALL
+"""
+)
+
 # Job name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "clean_identifier": CLEAN_IDENTIFIER_SQL,
@@ -623,4 +641,6 @@ REFERENCE_SQL: dict[str, str] = {
     "approx_heavy_keys": APPROX_HEAVY_KEYS_SQL,
     "unmatched_account_ids": UNMATCHED_ACCOUNT_IDS_SQL,
     "customer_id_repairs": CUSTOMER_ID_REPAIRS_SQL,
+    "city_mapping_usage": CITY_MAPPING_USAGE_SQL,
+    "error_counts_by_source_file": ERROR_COUNTS_BY_SOURCE_FILE_SQL,
 }

@@ -408,3 +408,29 @@ def customer_id_repairs(spark: SparkSession, base_dir: str, id_length: int = 10)
         F.col("_best.candidate").alias("repaired_id"),
         F.col("rows").cast("bigint").alias("rows"),
     )
+
+
+def city_mapping_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records each city_mapping row serves, by raw and by normalised region code.
+
+    One row per city_mapping row (copies kept). ``matched_records`` counts
+    legacy records whose raw Region_Code equals REGION_CODE;
+    ``matched_if_normalized`` counts those whose trimmed, upper-cased code
+    does. A row with zero matches is reference data nobody uses. Record codes
+    are first reduced to counts per distinct code, so the join is between two
+    small tables however many records there are.
+    """
+    geo = read_table(spark, base_dir, "city_mapping")
+    legacy = read_table(spark, base_dir, "legacy_records").select("Region_Code")
+    raw = legacy.groupBy(F.col("Region_Code").alias("_code")).agg(F.count(F.lit(1)).alias("_raw"))
+    normalized = legacy.groupBy(normalize_code("Region_Code").alias("_code")).agg(F.count(F.lit(1)).alias("_norm"))
+    out = geo.join(raw, geo["REGION_CODE"] == raw["_code"], "left").drop("_code")
+    out = out.join(normalized, out["REGION_CODE"] == normalized["_code"], "left").drop("_code")
+    return out.select(
+        "REGION_CODE",
+        "REGION_NAME",
+        "CITY_CODE",
+        "CITY_NAME",
+        F.coalesce(F.col("_raw"), F.lit(0)).cast("bigint").alias("matched_records"),
+        F.coalesce(F.col("_norm"), F.lit(0)).cast("bigint").alias("matched_if_normalized"),
+    )
