@@ -144,8 +144,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     it is; a small file with one row group would otherwise run every record
     rule in a single task.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan's partitioning
+        return df
+    return df.repartition(target) if current < target else df
 
 
 # ---------------------------------------------------------------- enrichment

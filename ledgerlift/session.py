@@ -22,6 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    # Only a session without a configured shared folder (a local one) gets a private folder.
     local = tempfile.mkdtemp(prefix="ledgerlift-")
     spark.sparkContext.setCheckpointDir(local)
     return local
