@@ -28,14 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder; return it."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run's outputs under the shared folder."""
     return f"{checkpoint_root(spark)}/ledgerlift/{name}-{uuid.uuid4().hex[:12]}"

@@ -128,3 +128,22 @@ def test_status_suggestions_use_lexical_evidence(spark, sf_small):
             assert (status, evidence) == ("Inactive", "lexical")
         if value == "ACTIF":
             assert (status, evidence) == ("Active", "lexical")
+
+
+def test_prefix_bound_never_misses_a_qualifying_pair():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from ledgerlift.operators.similarity import prefix_length
+
+    order = {w: i for i, w in enumerate("abcdefghijklmnop")}
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.sets(st.sampled_from(list(order)), min_size=1), st.sets(st.sampled_from(list(order)), min_size=1))
+    def check(x, y):
+        if len(x & y) / len(x | y) >= 0.8:
+            px = sorted(x, key=order.get)[: prefix_length(len(x), 0.8)]
+            py = sorted(y, key=order.get)[: prefix_length(len(y), 0.8)]
+            assert set(px) & set(py)
+
+    check()

@@ -137,3 +137,18 @@ def test_record_scanner_agrees_with_csv_module_on_landed_files(odd_dir, sf_mid):
                 expected.append((previous + 1, cells))
                 previous = reader.line_num
             assert [(line, cells) for line, _, cells in split_records(f["content"])] == expected
+
+
+def test_workbook_folder_read_through_binary_listing(spark, out_dir):
+    import os
+
+    from ledgerlift.sources.workbooks import binary_files
+
+    for name in ("a.xlsx", "b.xlsx"):
+        with open(os.path.join(out_dir, name), "wb") as fh:
+            fh.write(_xlsx())
+    with open(os.path.join(out_dir, "notes.txt"), "w") as fh:
+        fh.write("not a workbook")
+    files = binary_files(spark, out_dir)
+    assert files.count() == 2
+    assert scan_workbooks(files).count() == 8
