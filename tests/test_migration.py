@@ -177,3 +177,29 @@ def test_sample_per_code_is_bounded_member_and_repeatable(spark, sf_small):
     sizes = Counter(r[0] for r in log_rows.elements())
     drawn = Counter(r[0] for r in rows_a.elements())
     assert drawn == {code: min(7, n) for code, n in sizes.items()}
+
+
+def test_header_report_leaves_out_colliding_tables(spark):
+    from ledgerlift.operators.headers import header_mapping_rows, required_columns_report
+
+    good = spark.createDataFrame([("1", "x")], ["ID_migration", "Status "])
+    clash = spark.createDataFrame([("1", "2")], ["System_ID", "Account_ID"])
+    accented = spark.createDataFrame([("1",)], ["Région_Code"])
+    rows_plain = header_mapping_rows({"good": good, "clash": clash, "accented": accented})
+    assert rows_plain == [
+        ("good", 1, "ID_migration", "External_ID"),
+        ("good", 2, "Status ", "Source_Status"),
+        ("accented", 1, "Région_Code", "Région_Code"),
+    ]
+    rows_folded = header_mapping_rows({"accented": accented}, fold=True)
+    assert rows_folded == [("accented", 1, "Région_Code", "Region_Code")]
+    report = required_columns_report({"good": good}, {"good": ("External_ID", "Region_Code")})
+    assert report == [("good", "External_ID", "ID_migration", True), ("good", "Region_Code", None, False)]
+
+
+def test_missing_required_column_stops_before_enrichment(spark, inputs):
+    from ledgerlift.operators.headers import MissingColumnsError
+
+    broken = replace(inputs, records=inputs.records.drop("Region_Code"))
+    with pytest.raises(MissingColumnsError):
+        MigrationRun(broken).enriched
