@@ -19,7 +19,7 @@ from ledgerlift.functions.address import wrap_lines
 from ledgerlift.functions.text import ascii_digits, is_blank, normalize_code, upsert_key
 from ledgerlift.operators.headers import normalize_column_names
 from ledgerlift.operators.lookups import bounded_broadcast, left_lookup
-from ledgerlift.plans.bundle import write_run_bundle
+from ledgerlift.plans.bundle import write_concurrently, write_run_bundle
 from ledgerlift.plans.migration import (
     ERRORS,
     MISSING,
@@ -263,8 +263,7 @@ def rejection_logs(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEF
     """
     out = output_dir or new_work_dir(spark, "rejection_logs")
     run = migration_run(spark, base_dir, spec).materialize(f"{out}/_staging")
-    for code in ERROR_CODES:
-        run.log(code).write.mode("overwrite").parquet(f"{out}/{code}")
+    write_concurrently({code: (run.log(code), f"{out}/{code}", None) for code in ERROR_CODES})
     return run.long_rejections()
 
 

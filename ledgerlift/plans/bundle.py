@@ -4,11 +4,28 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import DataFrame
+
 from ledgerlift.plans.migration import MigrationRun
 from ledgerlift.sinks.files import BundlePaths, default_run_id, write_table
 from ledgerlift.spec import ERROR_CODES, TARGET_DATASET_NAME
 
 
+def write_concurrently(outputs: dict[str, tuple[DataFrame, str, str | None]], fmt: str = "parquet") -> dict[str, str]:
+    """Write independent outputs ``name -> (frame, path, partition column)`` as concurrent jobs.
+
+    Each output is its own Spark job over already staged data; submitting
+    them together keeps the cluster busy when single outputs are small.
+    """
+    if not outputs:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = {
+            name: pool.submit(write_table, df, path, fmt, "overwrite", part) for name, (df, path, part) in outputs.items()
+        }
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_run_bundle(
     run: MigrationRun,
     output_dir: str,
@@ -31,16 +48,9 @@ def write_run_bundle(
     if not run.is_materialized:
         run.materialize(f"{base}/_staging_{run_id}")
     target = run.export_strict(target_extra) if strict else run.export_reference(target_extra)
-    jobs = {TARGET_DATASET_NAME: (target, partition_by)}
-    jobs.update({code: (run.log(code), None) for code in ERROR_CODES})
-    # Six independent jobs over one staged table: submit them together so
-    # small outputs do not leave the cluster idle between jobs.
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = {
-            name: pool.submit(write_table, df, f"{base}/{name}_{run_id}", fmt, "overwrite", part)
-            for name, (df, part) in jobs.items()
-        }
-        paths = {name: f.result() for name, f in futures.items()}
+    jobs = {TARGET_DATASET_NAME: (target, f"{base}/{TARGET_DATASET_NAME}_{run_id}", partition_by)}
+    jobs.update({code: (run.log(code), f"{base}/{code}_{run_id}", None) for code in ERROR_CODES})
+    paths = write_concurrently(jobs, fmt)
     return BundlePaths(
         run_id=run_id, target=paths[TARGET_DATASET_NAME], logs={code: paths[code] for code in ERROR_CODES}
     )
