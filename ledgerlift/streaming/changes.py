@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
-from pyspark.sql.window import Window
 
-from ledgerlift.operators.lookups import bounded_broadcast
 from ledgerlift.plans.migration import MigrationInputs, MigrationRun, missing_fields
 from ledgerlift.plans.upsert import LAST_BATCH, apply_batch, unique_batch_rows
 from ledgerlift.spec import (
@@ -84,11 +82,12 @@ def _batch_ids(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select("Batch_ID").distinct().collect())
 
 
-def _applied_batches(spark: SparkSession, progress_dir: str) -> set[int]:
+def applied_batches(spark: SparkSession, progress_dir: str) -> dict[int, str]:
+    """Applied delivery batch -> snapshot folder it wrote (one small read)."""
     progress = read_parquet_if_present(spark, progress_dir)
     if progress is None:
-        return set()
-    return {r[0] for r in progress.select("batch").distinct().collect()}
+        return {}
+    return {r["batch"]: r["snapshot"] for r in progress.select("batch", "snapshot").collect()}
 
 
 def _record_progress(spark: SparkSession, progress_dir: str, batch_id: int, snapshot: str) -> None:
@@ -97,11 +96,8 @@ def _record_progress(spark: SparkSession, progress_dir: str, batch_id: int, snap
 
 def current_snapshot(spark: SparkSession, progress_dir: str) -> str | None:
     """Folder of the snapshot written by the last applied batch."""
-    progress = read_parquet_if_present(spark, progress_dir)
-    if progress is None:
-        return None
-    rows = progress.orderBy(F.col("batch").desc()).limit(1).collect()
-    return rows[0]["snapshot"] if rows else None
+    applied = applied_batches(spark, progress_dir)
+    return applied[max(applied)] if applied else None
 
 
 # ------------------------------------------------------------------ upserted target
@@ -126,18 +122,19 @@ def start_upsert_stream(
 
     def apply(micro: DataFrame, epoch: int) -> None:
         spark = micro.sparkSession
-        applied = _applied_batches(spark, progress)
+        applied = applied_batches(spark, progress)
         pending = [b for b in _batch_ids(micro) if b not in applied]
         if not pending:
             return
         run = lookups.run_for(micro, spec)
         export = run.export_reference(("Changed_At", "Batch_ID"))
+        base = applied[max(applied)]
         for b in pending:
-            base = current_snapshot(spark, progress)
             rows = unique_batch_rows(export.where(F.col("Batch_ID") == b), b)
             nxt = f"{target_root}/snapshots/{b}"
             apply_batch(spark.read.parquet(base), rows).write.mode("overwrite").parquet(nxt)
             _record_progress(spark, progress, b, nxt)
+            base = nxt
 
     return changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -145,7 +142,7 @@ def start_upsert_stream(
 def seed_upsert_target(spark: SparkSession, snapshot0: DataFrame, target_root: str) -> None:
     """Write snapshot 0 (the first full export) unless a run already started."""
     progress = f"{target_root}/_progress"
-    if 0 in _applied_batches(spark, progress):
+    if 0 in applied_batches(spark, progress):
         return
     path = f"{target_root}/snapshots/0"
     snapshot0.select(*TARGET_COLUMNS, F.lit(0).cast("bigint").alias(LAST_BATCH)).write.mode("overwrite").parquet(path)
@@ -242,7 +239,6 @@ def start_windowed_error_counts(
     lateness: str = "7 days",
     window: str = "1 day",
     spec: MigrationSpec = DEFAULT_SPEC,
-    max_batches_per_trigger: int = 10_000,
     trigger: dict = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Per event-time window and error code, rows failing that row-level check.
@@ -250,8 +246,9 @@ def start_windowed_error_counts(
     A row is dropped when its ``Changed_At`` is more than ``lateness`` before
     the newest ``Changed_At`` of all earlier delivery batches. That horizon is
     event-time state kept in ``<counts_root>/_horizon`` per epoch (a single
-    value per batch), so it is exact at row level and survives restarts.
-    Partial counts per epoch are summed when read.
+    value), so it is exact at row level and survives restarts. Within a
+    micro-batch the horizon of each delivery batch comes from one collected
+    maximum per batch. Partial counts per epoch are summed when read.
     """
     horizon_dir = f"{counts_root}/_horizon"
     counts_dir = f"{counts_root}/counts"
@@ -260,15 +257,19 @@ def start_windowed_error_counts(
         spark = micro.sparkSession
         state = read_parquet_if_present(spark, horizon_dir)
         prev = None if state is None else state.where(F.col("_epoch") < epoch).agg(F.max("horizon")).first()[0]
-        per_batch = micro.groupBy("Batch_ID").agg(F.max("Changed_At").alias("_newest"))
-        earlier = Window.orderBy("Batch_ID").rowsBetween(Window.unboundedPreceding, -1)
-        horizons = per_batch.select("Batch_ID", F.max("_newest").over(earlier).alias("_h"))
-        prev_col = F.lit(prev).cast("timestamp")
-        rows = micro.join(bounded_broadcast(horizons, max_batches_per_trigger), "Batch_ID").withColumn(
-            "_h", F.greatest("_h", prev_col)
-        )
-        kept = rows.where(F.col("_h").isNull() | (F.col("Changed_At") >= F.col("_h") - F.expr(f"INTERVAL {lateness}")))
-        run = lookups.run_for(kept.drop("_h"), spec)
+        # One value per delivery batch in this micro-batch: a handful of timestamps.
+        newest = {r[0]: r[1] for r in micro.groupBy("Batch_ID").agg(F.max("Changed_At")).collect()}
+        horizon_of, running = {}, prev
+        for b in sorted(newest):
+            horizon_of[b] = running
+            running = newest[b] if running is None else max(running, newest[b])
+        horizon = F.lit(None).cast("timestamp")
+        for b, h in horizon_of.items():
+            if h is not None:
+                horizon = F.when(F.col("Batch_ID") == b, F.lit(h).cast("timestamp")).otherwise(horizon)
+        late = F.col("Changed_At") < horizon - F.expr(f"INTERVAL {lateness}")
+        kept = micro.where(~F.coalesce(late, F.lit(False)))
+        run = lookups.run_for(kept, spec)
         checks = F.array_compact(F.array(*[F.when(check(spec), F.lit(code)) for code, check in ROW_CHECKS.items()]))
         failed = run.enriched.select(F.window("Changed_At", window).start.alias("window_start"), F.explode(checks).alias("error_code"))
         (
@@ -280,9 +281,7 @@ def start_windowed_error_counts(
             .partitionBy("_epoch")
             .parquet(counts_dir)
         )
-        newest = micro.agg(F.max("Changed_At")).first()[0]
-        horizon = max([t for t in (prev, newest) if t is not None], default=None)
-        spark.createDataFrame([(epoch, horizon)], "_epoch bigint, horizon timestamp").write.mode("overwrite").option(
+        spark.createDataFrame([(epoch, running)], "_epoch bigint, horizon timestamp").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("_epoch").parquet(horizon_dir)
 
