@@ -20,3 +20,36 @@ def test_scans_prune_columns(spark, sf_small):
 
     text = plan_text(clean_identifier(spark, sf_small))
     assert "ReadSchema: struct<ID_migration:string,National_ID:string>" in text or "struct<ID_migration:string,National_ID:string>" in text
+
+
+def test_duplicate_check_aggregates_instead_of_windowing(spark, sf_small):
+    from ledgerlift.jobs.migration import migration_run
+
+    run = migration_run(spark, sf_small).stage_enriched()
+    text = plan_text(run.annotated)
+    assert "Aggregate" in text and "Window" not in text
+    assert "struct<External_ID:string,Target_External_ID:string>" in text
+
+
+def test_per_code_sample_limits_before_the_shuffle(spark, sf_small):
+    from ledgerlift.jobs.migration import sample_rejections_per_code
+
+    text = plan_text(sample_rejections_per_code(spark, sf_small, n=5))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_partitioned_writes_rebalance_on_the_partition_column(spark):
+    df = spark.range(10).selectExpr("cast(id % 2 as string) as Region_Code", "id")
+    text = df.hint("rebalance", "Region_Code")._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in text
+
+
+def test_change_fold_uses_grouped_max(spark, sf_small):
+    from ledgerlift.jobs.changes import change_batches_run
+    from ledgerlift.jobs.migration import migration_run
+    from ledgerlift.plans.upsert import fold_batches, snapshot_zero
+
+    before = snapshot_zero(migration_run(spark, sf_small).export_reference())
+    export = change_batches_run(spark, sf_small).export_reference(("Changed_At", "Batch_ID"))
+    text = plan_text(fold_batches(before, export))
+    assert "Window" not in text and "Aggregate" in text
