@@ -93,7 +93,7 @@ def format_target(df: DataFrame, spec: MigrationSpec = DEFAULT_SPEC) -> DataFram
 
 
 def project_target(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Keep the target columns that exist, in contract order, plus ``extra``."""
+    """Keep the target columns that exist, in target layout order, plus ``extra``."""
     return df.select(*[c for c in TARGET_COLUMNS if c in df.columns], *extra)
 
 

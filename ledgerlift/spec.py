@@ -48,7 +48,7 @@ DEFAULT_STATUS_MAP: Mapping[str, str] = MappingProxyType(
     }
 )
 
-# The status table of the functional documentation, with short codes.
+# Alternative status table that also accepts the short codes A and I.
 DOCUMENTED_STATUS_MAP: Mapping[str, str] = MappingProxyType(
     {
         "A": "ACTIVE",
@@ -73,7 +73,7 @@ ERR_DUPLICATE = "ERR_DUPLICATE_EXTERNAL_ID"
 ERR_MANDATORY = "ERR_MANDATORY_FIELDS"
 ERROR_CODES: tuple[str, ...] = (ERR_REGION, ERR_CUSTOMER, ERR_STATUS, ERR_DUPLICATE, ERR_MANDATORY)
 
-# Columns of the load-ready target record, in contract order.
+# Columns of the load-ready target record, in their fixed order.
 TARGET_COLUMNS: tuple[str, ...] = (
     "Target_External_ID",
     "External_ID",
