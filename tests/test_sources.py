@@ -152,3 +152,26 @@ def test_workbook_folder_read_through_binary_listing(spark, out_dir):
     files = binary_files(spark, out_dir)
     assert files.count() == 2
     assert scan_workbooks(files).count() == 8
+
+
+def test_record_scanner_round_trips_csv_writer_output():
+    import csv
+    import io
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    cell = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\t é0')), max_size=6)
+
+    @settings(max_examples=200, deadline=None)
+    @given(
+        st.lists(st.lists(cell, min_size=1, max_size=5), min_size=1, max_size=6),
+        st.sampled_from(["\n", "\r\n"]),
+    )
+    def check(records, ending):
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator=ending).writerows(records)
+        text = buf.getvalue()
+        assert [cells for _, _, cells in split_records(text)] == records
+
+    check()
