@@ -64,15 +64,13 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``; component is the smallest node.
 
-    Node values must be comparable (strings or numbers) and non-NULL.
+    Node values must be comparable (strings or numbers) and non-NULL. The
+    rounds keep every node, so the converged star forest lists each node:
+    a leaf as the source of its one edge, a root as a destination.
     """
     spark = edges.sparkSession
     work = new_work_dir(spark, "components")
-    start = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    path = f"{work}/round_0"
-    start.write.mode("overwrite").parquet(path)
-    current = spark.read.parquet(path)
-    nodes = current.select(F.col("src").alias("node")).unionByName(current.select(F.col("dst").alias("node"))).distinct()
+    current = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     for i in range(1, max_rounds + 1):
         nxt = _small_star(_large_star(current))
         path = f"{work}/round_{i}"
@@ -82,8 +80,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # At convergence every component is a star around its smallest node.
-    labels = current.groupBy("src").agg(F.min("dst").alias("_m"))
-    return nodes.join(labels, nodes["node"] == labels["src"], "left").select(
-        "node", F.least(F.coalesce(F.col("_m"), F.col("node")), F.col("node")).alias("component")
-    )
+    leaves = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
+    return leaves.unionByName(roots).distinct()
