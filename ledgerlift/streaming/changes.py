@@ -118,6 +118,12 @@ def start_upsert_stream(
     so a replayed micro-batch applies nothing twice, and readers switch to a
     new snapshot only once it is fully written.
     """
+    apply = upsert_batch_writer(lookups, target_root, spec)
+    return changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def upsert_batch_writer(lookups: Lookups, target_root: str, spec: MigrationSpec = DEFAULT_SPEC):
+    """The ``foreachBatch`` function of ``start_upsert_stream``; safe to call again for a replayed epoch."""
     progress = f"{target_root}/_progress"
 
     def apply(micro: DataFrame, epoch: int) -> None:
@@ -136,7 +142,7 @@ def start_upsert_stream(
             _record_progress(spark, progress, b, nxt)
             base = nxt
 
-    return changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return apply
 
 
 def seed_upsert_target(spark: SparkSession, snapshot0: DataFrame, target_root: str) -> None:
@@ -166,6 +172,12 @@ def start_landing_stream(
     landed partitions of the batches in the micro-batch. A replayed epoch
     ignores its own earlier partial write and overwrites it.
     """
+    land = landing_batch_writer(landing)
+    return changes.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def landing_batch_writer(landing: str):
+    """The ``foreachBatch`` function of ``start_landing_stream``; safe to call again for a replayed epoch."""
 
     def land(micro: DataFrame, epoch: int) -> None:
         spark = micro.sparkSession
@@ -183,7 +195,7 @@ def start_landing_stream(
             .parquet(landing)
         )
 
-    return changes.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return land
 
 
 def read_landed(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
@@ -205,13 +217,19 @@ def start_rejection_log_stream(
     Rows are written under ``Batch_ID``/epoch partitions in dynamic overwrite
     mode, so a replayed micro-batch replaces exactly what it wrote before.
     """
+    append = rejection_log_batch_writer(lookups, logs_root, spec)
+    return changes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def rejection_log_batch_writer(lookups: Lookups, logs_root: str, spec: MigrationSpec = DEFAULT_SPEC):
+    """The ``foreachBatch`` function of ``start_rejection_log_stream``; safe to call again for a replayed epoch."""
 
     def append(micro: DataFrame, epoch: int) -> None:
         run = lookups.run_for(micro, spec, duplicate_scope=("Batch_ID",))
         long = run.long_rejections(("Batch_ID",)).withColumn("_epoch", F.lit(epoch).cast("bigint"))
         long.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Batch_ID", "_epoch").parquet(logs_root)
 
-    return changes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return append
 
 
 def read_rejection_logs(spark: SparkSession, logs_root: str) -> DataFrame:
@@ -250,6 +268,14 @@ def start_windowed_error_counts(
     micro-batch the horizon of each delivery batch comes from one collected
     maximum per batch. Partial counts per epoch are summed when read.
     """
+    count = windowed_count_batch_writer(lookups, counts_root, lateness, window, spec)
+    return changes.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def windowed_count_batch_writer(
+    lookups: Lookups, counts_root: str, lateness: str = "7 days", window: str = "1 day", spec: MigrationSpec = DEFAULT_SPEC
+):
+    """The ``foreachBatch`` function of ``start_windowed_error_counts``; safe to call again for a replayed epoch."""
     horizon_dir = f"{counts_root}/_horizon"
     counts_dir = f"{counts_root}/counts"
 
@@ -285,7 +311,7 @@ def start_windowed_error_counts(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("_epoch").parquet(horizon_dir)
 
-    return changes.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return count
 
 
 def read_windowed_error_counts(spark: SparkSession, counts_root: str) -> DataFrame:
