@@ -18,8 +18,7 @@ def key_bounds(spark: SparkSession, url: str, table: str, column: str, propertie
     """``(min, max)`` of ``column``, computed by the database in one query."""
     query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, query, properties=dict(properties)).first()
-    lo = row["LO"] if "LO" in row else row[0]
-    hi = row["HI"] if "HI" in row else row[1]
+    lo, hi = row[0], row[1]
     if lo is None or hi is None:
         return 0, 0
     return int(lo), int(hi)
