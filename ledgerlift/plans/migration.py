@@ -210,9 +210,18 @@ def duplicate_keys(target: DataFrame, key: str = "Target_External_ID", scope: tu
     )
 
 
-def annotate(enriched: DataFrame, spec: MigrationSpec = DEFAULT_SPEC, scope: tuple[str, ...] = ()) -> DataFrame:
-    """Add duplicate info, missing fields, one flag per check and the error-code array."""
-    dups = duplicate_keys(enriched, scope=scope)
+def annotate(
+    enriched: DataFrame,
+    spec: MigrationSpec = DEFAULT_SPEC,
+    scope: tuple[str, ...] = (),
+    dups: DataFrame | None = None,
+) -> DataFrame:
+    """Add duplicate info, missing fields, one flag per check and the error-code array.
+
+    ``dups`` is the result of ``duplicate_keys`` when it was already computed.
+    """
+    if dups is None:
+        dups = duplicate_keys(enriched, scope=scope)
     df = enriched.join(dups, [*scope, "Target_External_ID"], "left").select(*enriched.columns, DUP_COUNT, DUP_IDS)
     df = df.withColumn(MISSING, missing_fields(spec.required_fields))
     flags = {
@@ -377,12 +386,15 @@ class MigrationRun:
         return self
 
     def materialize(self, path: str | None = None) -> "MigrationRun":
-        """Stage the enrichment, then write the annotated frame once and read it back.
-
-        Every output then scans the annotated table (pruning to its own
-        columns) instead of re-running joins and checks. Both tables live in
-        the shared folder and are overwritten whole, so a rerun after a stop
-        starts clean.
+        """Prepare the run for several outputs: every check is computed from staged tables.
+
+        The enrichment is staged, then the repeated keys are aggregated once
+        and staged too. When that key table provably fits a broadcast (at most
+        ``spec.lookup_broadcast_rows`` rows), each output joins it by
+        broadcast, with no shuffle and no second copy of the data. Otherwise
+        the annotated rows are written once and every output scans them. All
+        tables live in the shared folder and are overwritten whole, so a rerun
+        after a stop starts clean.
         """
         from ledgerlift.session import new_work_dir
 
@@ -391,7 +403,13 @@ class MigrationRun:
         spark = self.enriched.sparkSession
         path = path or new_work_dir(spark, "annotated")
         self.stage_enriched(f"{path}_enriched")
-        self._annotated.write.mode("overwrite").parquet(path)
+        duplicate_keys(self.enriched, scope=self.duplicate_scope).write.mode("overwrite").parquet(f"{path}_duplicates")
+        dups = spark.read.parquet(f"{path}_duplicates")
+        small = bounded_broadcast(dups, self.spec.lookup_broadcast_rows)
+        if small is not dups:
+            self._annotated_override = annotate(self.enriched, self.spec, self.duplicate_scope, small)
+            return self
+        annotate(self.enriched, self.spec, self.duplicate_scope, dups).write.mode("overwrite").parquet(path)
         self._annotated_override = spark.read.parquet(path)
         return self
 
