@@ -1,0 +1 @@
+"""Column-level rules: code normalisation, identifiers, upsert keys, address wrap."""

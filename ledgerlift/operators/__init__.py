@@ -1,0 +1 @@
+"""DataFrame operators: header cleaning, lookups, connected components, set similarity."""

@@ -1,0 +1 @@
+"""Writers of targets and rejection logs."""

@@ -1,0 +1 @@
+"""Readers of landed extracts: CSV text, xlsx workbooks, JDBC tables."""

@@ -1,0 +1 @@
+"""Restart-safe Structured Streaming jobs over a feed of change batches."""
