@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.catalog import read_table
-from ledgerlift.llm import mixing, quality, rules
+from ledgerlift.llm import decontaminate, lines, mixing, near_duplicates, pages, quality, rules, toxicity, warc
 from ledgerlift.llm.staging import stage
+from ledgerlift.session import new_work_dir
 
 #: From this score on a text counts as label 1.
 DECISION_SCORE = 0.3
@@ -51,3 +52,77 @@ def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     learned = rules.fit_rules(counts.where(~rules.base_failure()).join(labels, "doc_id"))
     judged = counts.withColumns({"base_failed": rules.base_failure(), "rule": rules.rule_number(learned)})
     return judged.select("doc_id", *rules.COUNTS, "base_failed", (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three quarters of the labelled ones."""
+    labels = training_labels(spark, base_dir, "toxic", 4, 2)
+    return decide(toxicity.toxicity_scores(read_table(spark, base_dir, "documents"), labels), 4, 2)
+
+
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every page, give each record its own gzip member, and report what the archives hold."""
+    folder = new_work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, base_dir, "pages"), f"{folder}/whole")
+    index = warc.normalize_archives(spark, f"{folder}/whole", f"{folder}/members")
+    return warc.read_records(index, f"{folder}/members")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    texts = pages.extract_text(read_table(spark, base_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and a digest of the items found."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    marked = decontaminate.find_hits(docs, read_table(spark, base_dir, "benchmark"))
+    digest = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    return marked.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
+
+
+def shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that several sources share, and how many it lost."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "text")
+    return lines.remove_spread_lines(docs).select("doc_id", "n_removed", "text")
+
+
+def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate class of every document and its number of links."""
+    return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+# Stages of a corpus pipeline: (spark, docs, base_dir) -> DataFrame with the columns of docs.
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Drop the documents that the quality classifier rejects."""
+    labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    scores = quality.quality_scores(docs, labels)
+    return docs.join(scores.where(F.col("score") < DECISION_SCORE).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Cut lines that several sources share; a document of which nothing is left goes."""
+    cut = lines.remove_spread_lines(docs)
+    left = (F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0)
+    return cut.where(left).select(*docs.columns)
+
+
+def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep the document with the smallest ``doc_id`` of every near-duplicate class."""
+    classes = near_duplicates.near_duplicates(docs)
+    return docs.join(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_leaked_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of the benchmark."""
+    return decontaminate.remove_documents(docs, read_table(spark, base_dir, "benchmark"))
+
+
+def take_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """The mixed corpus: every document as often as its source's target weight asks for."""
+    return mixing.expand_copies(mixing.mix_sources(docs))
