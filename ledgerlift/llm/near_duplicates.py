@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.staging import own_key, stage
+from ledgerlift.llm.staging import joined_by_shuffle, own_key, stage
 from ledgerlift.llm.words import ALPHANUMERIC, hash_spans, mix, ngram_hashes, text_bytes, word_spans
 from ledgerlift.operators.graph import connected_components
 
@@ -183,7 +183,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
             )
 
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    full = members.join(chosen, "doc_id").mapInArrow(grams, "doc_id long, component string, blocks int, copies long, block int, grams binary")
+    full = joined_by_shuffle(members).join(chosen, "doc_id").mapInArrow(grams, "doc_id long, component string, blocks int, copies long, block int, grams binary")
     other = full.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     paired = other.select(
         "doc_id", "component", "copies", "block", "grams", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")

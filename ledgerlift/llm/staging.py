@@ -34,3 +34,12 @@ def own_key(column: str) -> Column:
     the join shuffle both sides itself, which adaptive execution splits.
     """
     return F.concat(F.col(column), F.lit(""))
+
+
+def joined_by_shuffle(df: DataFrame) -> DataFrame:
+    """``df`` marked for a sort-merge join.
+
+    For the smaller side of a join with whole texts when that side grows with
+    the corpus: small inputs then run the plan that large ones need.
+    """
+    return df.hint("merge")
