@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.staging import stage, without
+from ledgerlift.llm.staging import joined_by_shuffle, stage, without
 
 WINDOW = 10
 #: Up to this many windows (8 bytes each) the set is broadcast; a larger one is joined by shuffle.
@@ -103,7 +103,7 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Da
 
 def _verified(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
     """Join the hits to their documents and keep those whose words equal the benchmark's."""
-    rows = without(docs, *HIT_COLUMNS, "spans", "hits", "words").join(by_doc, "doc_id", "left")
+    rows = without(docs, *HIT_COLUMNS, "spans", "hits", "words").join(joined_by_shuffle(by_doc), "doc_id", "left")
     rows = rows.withColumn("words", F.when(F.col("hits").isNotNull(), words_of()))
     same = F.filter("hits", lambda h: F.slice("words", h["start"] + 1, F.size(h["phrase"])) == h["phrase"])
     checked = rows.withColumn("hits", F.coalesce(same, F.array().cast(by_doc.schema["hits"].dataType)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.catalog import read_table
 from ledgerlift.llm import decontaminate, lines, mixing, near_duplicates, pages, quality, rules, toxicity, warc
-from ledgerlift.llm.staging import stage
+from ledgerlift.llm.staging import joined_by_shuffle, stage
 from ledgerlift.session import new_work_dir
 
 #: From this score on a text counts as label 1.
@@ -102,7 +102,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """Drop the documents that the quality classifier rejects."""
     labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     scores = quality.quality_scores(docs, labels)
-    return docs.join(scores.where(F.col("score") < DECISION_SCORE).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rejected = scores.where(F.col("score") < DECISION_SCORE).select("doc_id").distinct()
+    return docs.join(joined_by_shuffle(rejected), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -115,7 +116,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of every near-duplicate class."""
     classes = near_duplicates.near_duplicates(docs)
-    return docs.join(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    copies = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
+    return docs.join(joined_by_shuffle(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.staging import stage, without
+from ledgerlift.llm.staging import joined_by_shuffle, stage, without
 
 MIN_SITES = 3
 #: Shorter lines repeat by chance and are left alone.
@@ -50,7 +50,7 @@ def remove_spread_lines(docs: DataFrame, site: str = "source", min_sites: int =
     hits = lines.join(spread, "line").where(F.col("doc_id") != F.col("keeper"))
     # A document's removed positions are at most its lines.
     cuts = stage(hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("position")).alias("cuts")), "line_cuts")
-    rows = without(docs, "n_removed", "cuts").join(cuts, "doc_id", "left").withColumn("parts", F.when(F.col("cuts").isNotNull(), F.split("text", "\n")))
+    rows = without(docs, "n_removed", "cuts").join(joined_by_shuffle(cuts), "doc_id", "left").withColumn("parts", F.when(F.col("cuts").isNotNull(), F.split("text", "\n")))
     ends = F.concat("cuts", F.array(F.size("parts")))
     begins = F.concat(F.array(F.lit(-1)), "cuts")
     kept = F.flatten(F.zip_with(begins, ends, lambda a, b: F.slice("parts", a + 2, b - a - 1)))  # the stretches between removed lines
