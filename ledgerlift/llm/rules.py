@@ -154,8 +154,9 @@ def learn_rules(
     """Ordered conjunctions that each pick out bad rows; empty when nothing reliable is found.
 
     Two thirds of the rows grow a rule and the rest prune it. A rule is kept
-    when, over both parts, at least ``min_precision`` of the ``min_covered`` or
-    more rows that it adds to the list are bad; the first that fails ends the list.
+    when it adds at least ``min_covered`` rows to the list and ``min_precision``
+    of them are bad, over both parts and also over the pruning rows alone, which
+    must hold one at least; the first rule that fails ends the list.
     """
     grow = np.random.Generator(np.random.PCG64(seed)).random(len(bad)) < 2 / 3
     left, rules = np.ones(len(bad), dtype=bool), []
@@ -176,7 +177,8 @@ def learn_rules(
         while len(rule) > 1 and worth(rule[:-1]) >= worth(rule):
             rule = rule[:-1]
         hit = _covered(rule, table, left)
-        if not rule or hit.sum() < min_covered or (hit & bad).sum() < min_precision * hit.sum():
+        precise = all((part & bad).sum() >= max(1, min_precision * part.sum()) for part in (hit, hit & ~grow))
+        if not rule or hit.sum() < min_covered or not precise:
             break
         rules.append(rule)
         left &= ~hit
