@@ -56,7 +56,8 @@ def customer_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Nodes are cleaned customer IDs and legacy system IDs (tagged so that
     customers sort first); each record holding both links them. The cluster
-    ID is the smallest customer ID of the component.
+    ID is the smallest customer ID of the component. A customer without any
+    account is a cluster of its own.
     """
     legacy = read_table(spark, base_dir, "legacy_records").select(
         ascii_digits("National_ID").alias("_c"), F.col("System_ID").alias("_a")
@@ -71,12 +72,21 @@ def customer_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("node").startswith("1")).cast("bigint").alias("cluster_accounts"),
     )
     customers = comps.where(F.col("node").startswith("0")).join(sizes, "component")
-    return customers.select(
+    has_account = F.col("_a").isNotNull() & (F.col("_a") != "")
+    per_customer = legacy.where(F.col("_c").isNotNull() & (F.col("_c") != "")).groupBy("_c").agg(F.max(has_account).alias("_linked"))
+    alone = per_customer.where(~F.col("_linked")).select(
+        F.col("_c").alias("Clean_Customer_ID"),
+        F.col("_c").alias("cluster_id"),
+        F.lit(1).cast("bigint").alias("cluster_customers"),
+        F.lit(0).cast("bigint").alias("cluster_accounts"),
+    )
+    linked_customers = customers.select(
         F.expr("substring(node, 2)").alias("Clean_Customer_ID"),
         F.expr("substring(component, 2)").alias("cluster_id"),
         "cluster_customers",
         "cluster_accounts",
     )
+    return linked_customers.unionByName(alone)
 
 
 def near_duplicate_accounts(spark: SparkSession, base_dir: str, threshold: float = 0.8, min_words: int = 3) -> DataFrame:
@@ -192,38 +202,3 @@ def suggest_status_mapping(spark: SparkSession, base_dir: str, spec: MigrationSp
         "occurrences",
         F.when(use_lexical, F.lit(1.0)).otherwise(F.col("_n") / F.col("_total")).alias("confidence"),
     )
-
-
-def jdbc_range_balance(
-    spark: SparkSession, base_dir: str, lower: int = 1, upper: int = 1_000_000, num_partitions: int = 8
-) -> DataFrame:
-    """Rows each parallel range read of the registry would fetch, to plan the JDBC split.
-
-    The numeric hash is the registry's integer key (NULL when it is not an
-    integer). Spark's JDBC reader strides ``num_partitions`` ranges from
-    ``lower`` with step ``upper / n - lower / n``; NULL and low keys fall into
-    the first range and high keys into the last, so skew shows up there.
-    """
-    registry = read_table(spark, base_dir, "customer_registry")
-    key = F.col("registry_numeric_hash").try_cast("bigint")
-    stride = upper // num_partitions - lower // num_partitions
-    index = F.when(key.isNull(), F.lit(1)).otherwise(
-        F.least(F.greatest(F.floor((key - F.lit(lower)) / F.lit(stride)) + 1, F.lit(1)), F.lit(num_partitions))
-    )
-    counted = registry.select(index.cast("bigint").alias("range_index"), key.alias("_k")).groupBy("range_index").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("_k").isNull()).cast("bigint").alias("null_keys"),
-        F.count_if((F.col("_k") < lower) | (F.col("_k") > upper)).cast("bigint").alias("out_of_bounds_keys"),
-    )
-    ranges = spark.range(1, num_partitions + 1).select(
-        F.col("id").alias("range_index"),
-        F.when(F.col("id") > 1, F.lit(lower) + (F.col("id") - 1) * stride).alias("from_key"),
-        F.when(F.col("id") < num_partitions, F.lit(lower) + F.col("id") * stride).alias("to_key"),
-    )
-    joined = ranges.join(counted, "range_index", "left")
-    return joined.select(
-        "range_index",
-        "from_key",
-        "to_key",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "null_keys", "out_of_bounds_keys")],
-    ).orderBy("range_index")

@@ -441,12 +441,16 @@ def sample_rejections_per_code(
 ) -> DataFrame:
     """Up to ``n`` rows per rejection log drawn uniformly without replacement.
 
-    Each log row gets a seeded uniform draw and the ``n`` smallest draws per
-    code are kept. Spark plans the ``row_number <= n`` filter as a group limit
+    Each log row is drawn by a hash of the seed, its values and its number among
+    equal rows, so the sample depends on the data and the seed alone, and exact
+    copies can each be drawn. The ``n`` smallest draws per code are kept. Spark plans the ``row_number <= n`` filter as a group limit
     applied before the shuffle, so each task ships at most ``n`` rows per code.
     """
     run = _staged_run(spark, base_dir, spec, "sample_rejections_per_code")
-    rows = run.long_rejections().withColumn("_draw", F.rand(seed))
+    logged = run.long_rejections()
+    copies = logged.groupBy(*logged.columns).agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n")))
+    rows = rows.withColumn("_draw", F.xxhash64(F.lit(seed), "_copy", F.to_json(F.struct(*logged.columns))))
     w = Window.partitionBy("error_code").orderBy("_draw")
     return (
         rows.withColumn("_rn", F.row_number().over(w))

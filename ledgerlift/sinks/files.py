@@ -27,6 +27,10 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+#: Spark's default text form of a timestamp ends at milliseconds.
+EXACT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def default_run_id(tz: str = "Europe/Paris") -> str:
     """Run stamp ``yyyyMMdd_HHmm`` in the business time zone, taken once per run."""
     return datetime.now(ZoneInfo(tz)).strftime("%Y%m%d_%H%M")
@@ -64,10 +68,12 @@ def write_table(
     writer = out.write.format(fmt).mode(mode)
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
+    if fmt in ("csv", "json"):
+        writer = writer.option("timestampFormat", EXACT_TIMESTAMP)
     if cols:
         writer = writer.partitionBy(*cols)
-    if dynamic_overwrite:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # Always set: the session's own mode could leave old partitions in a full overwrite.
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic_overwrite else "static")
     writer.save(path)
     return path
 
@@ -82,7 +88,7 @@ def write_json_logs(logs: Mapping[str, DataFrame], base_path: str) -> dict[str,
     paths = {}
     for name, df in logs.items():
         paths[name] = f"{base_path.rstrip('/')}/{name}"
-        df.write.mode("overwrite").json(paths[name])
+        df.write.mode("overwrite").option("timestampFormat", EXACT_TIMESTAMP).json(paths[name])
     return paths
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from ledgerlift.plans.migration import MigrationInputs, MigrationRun, missing_fields
-from ledgerlift.plans.upsert import LAST_BATCH, apply_batch, unique_batch_rows
+from ledgerlift.plans.upsert import LAST_BATCH, fold_batches
 from ledgerlift.spec import (
     DEFAULT_SPEC,
     ERR_CUSTOMER,
@@ -77,13 +77,8 @@ def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _batch_ids(df: DataFrame) -> list[int]:
-    """Delivery batches present in a micro-batch (a handful of integers), ascending."""
-    return sorted(r[0] for r in df.select("Batch_ID").distinct().collect())
-
-
 def applied_batches(spark: SparkSession, progress_dir: str) -> dict[int, str]:
-    """Applied delivery batch -> snapshot folder it wrote (one small read)."""
+    """Applied step (0 is the seed) -> folder it wrote (one small read)."""
     progress = read_parquet_if_present(spark, progress_dir)
     if progress is None:
         return {}
@@ -94,12 +89,6 @@ def _record_progress(spark: SparkSession, progress_dir: str, batch_id: int, snap
     spark.createDataFrame([(snapshot,)], "snapshot string").write.mode("overwrite").parquet(f"{progress_dir}/batch={batch_id}")
 
 
-def current_snapshot(spark: SparkSession, progress_dir: str) -> str | None:
-    """Folder of the snapshot written by the last applied batch."""
-    applied = applied_batches(spark, progress_dir)
-    return applied[max(applied)] if applied else None
-
-
 # ------------------------------------------------------------------ upserted target
 
 def start_upsert_stream(
@@ -110,13 +99,14 @@ def start_upsert_stream(
     spec: MigrationSpec = DEFAULT_SPEC,
     trigger: dict = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Apply each delivered batch to the target, one new snapshot per batch.
-
-    ``<target_root>/snapshots/<n>`` holds the target after batch ``n`` and
-    ``<target_root>/_progress`` records applied batches; snapshot 0 must be
-    in place (``seed_upsert_target``). A batch already recorded is skipped,
-    so a replayed micro-batch applies nothing twice, and readers switch to a
-    new snapshot only once it is fully written.
+    """Keep the target up to date with the delivered changes, each written once.
+
+    Every micro-batch writes its exported rows to a folder of its own under
+    ``<target_root>/changes`` and is then recorded in ``<target_root>/_progress``.
+    ``read_upsert_target`` folds the recorded changes into the seed by
+    ``Batch_ID``, so a batch may arrive in several parts or after later ones,
+    and a replayed micro-batch overwrites its own folder. Snapshot 0 must be in
+    place (``seed_upsert_target``).
     """
     apply = upsert_batch_writer(lookups, target_root, spec)
     return changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -127,20 +117,10 @@ def upsert_batch_writer(lookups: Lookups, target_root: str, spec: MigrationSpec
     progress = f"{target_root}/_progress"
 
     def apply(micro: DataFrame, epoch: int) -> None:
-        spark = micro.sparkSession
-        applied = applied_batches(spark, progress)
-        pending = [b for b in _batch_ids(micro) if b not in applied]
-        if not pending:
-            return
-        run = lookups.run_for(micro, spec)
-        export = run.export_reference(("Changed_At", "Batch_ID"))
-        base = applied[max(applied)]
-        for b in pending:
-            rows = unique_batch_rows(export.where(F.col("Batch_ID") == b), b)
-            nxt = f"{target_root}/snapshots/{b}"
-            apply_batch(spark.read.parquet(base), rows).write.mode("overwrite").parquet(nxt)
-            _record_progress(spark, progress, b, nxt)
-            base = nxt
+        export = lookups.run_for(micro, spec).export_reference(("Changed_At", "Batch_ID"))
+        path = f"{target_root}/changes/{epoch}"
+        export.write.mode("overwrite").parquet(path)
+        _record_progress(micro.sparkSession, progress, epoch + 1, path)
 
     return apply
 
@@ -156,8 +136,10 @@ def seed_upsert_target(spark: SparkSession, snapshot0: DataFrame, target_root: s
 
 
 def read_upsert_target(spark: SparkSession, target_root: str) -> DataFrame:
-    """The current target: the snapshot of the last applied batch."""
-    return spark.read.parquet(current_snapshot(spark, f"{target_root}/_progress"))
+    """The current target: the seed with every recorded change applied."""
+    applied = applied_batches(spark, f"{target_root}/_progress")
+    seed = spark.read.parquet(applied.pop(0))
+    return fold_batches(seed, spark.read.parquet(*applied.values())) if applied else seed
 
 
 # ------------------------------------------------------------------ landing

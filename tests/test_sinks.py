@@ -64,3 +64,23 @@ def test_sink_jobs_on_given_tables(spark, sf_small, out_dir):
     logs = {r[0]: r[1] for r in outputs.sink_json_logs(spark, sf_small, os.path.join(out_dir, "logs")).collect()}
     run = migration.migration_run(spark, sf_small)
     assert logs == {code: df.count() for code, df in run.logs().items()}
+
+
+def test_json_logs_keep_microseconds(spark, out_dir):
+    from ledgerlift.sinks.files import write_json_logs
+
+    log = spark.sql("select timestamp'2026-01-02 03:04:05.123456' as at, 'x' as code")
+    path = write_json_logs({"log": log}, out_dir)["log"]
+    assert spark.read.schema(log.schema).json(path).collect() == log.collect()
+
+
+def test_full_overwrite_leaves_no_old_partition(spark, out_dir):
+    from ledgerlift.sinks.files import write_table
+
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for region in ("a", "b"):
+            write_table(spark.sql(f"select 1 as n, '{region}' as region"), out_dir, partition_by="region")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.region for r in spark.read.parquet(out_dir).collect()] == ["b"]

@@ -93,3 +93,11 @@ def test_replayed_epochs_change_nothing(spark, out_dir):
     run_twice(upsert_batch_writer(look, target), [b1, b2])
     final = {r["Target_External_ID"]: (r["Target_Status"], r["Last_Batch_ID"]) for r in read_upsert_target(spark, target).collect()}
     assert final == {"CRM_IDF_1": ("Inactive", 2)}
+
+    # The same rows in parts and with the later batch first give the same target.
+    parts = os.path.join(out_dir, "parts")
+    seed_upsert_target(spark, snapshot0, parts)
+    write = upsert_batch_writer(look, parts)
+    for epoch, micro in enumerate([b2, b1.limit(1), b1.subtract(b1.limit(1))]):
+        write(micro, epoch)
+    assert bag(read_upsert_target(spark, parts)) == bag(read_upsert_target(spark, target))
