@@ -24,6 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
     migrate.add_argument("--input", required=True, help="folder of input tables")
     migrate.add_argument("--output", required=True, help="folder for the run's outputs")
     migrate.add_argument("--run-id", default=None, help="stamp of the outputs (default: now, Europe/Paris)")
+    migrate.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"), help="format of the six outputs")
     migrate.add_argument("--strict", action="store_true", help="export only rows in no rejection log")
     migrate.add_argument("--normalized-region-match", action="store_true", help="compare trimmed, upper-cased region codes")
     migrate.add_argument("--documented-status-table", action="store_true", help="use the short-code status table")
@@ -41,6 +42,6 @@ def main(argv: list[str] | None = None) -> int:
         spec = replace(spec, status_map=DOCUMENTED_STATUS_MAP)
     spark = SparkSession.builder.appName("ledgerlift-migrate").getOrCreate()
     job = migration.migrate_records_strict if args.strict else migration.migrate_records
-    exported = job(spark, args.input, output_dir=args.output, spec=spec, run_id=args.run_id)
+    exported = job(spark, args.input, output_dir=args.output, spec=spec, run_id=args.run_id, fmt=args.format)
     print(f"exported rows: {exported.count()}")
     return 0

@@ -11,6 +11,7 @@ from ledgerlift.functions.text import ascii_digits, is_blank, map_values, normal
 from ledgerlift.jobs.migration import migration_run
 from ledgerlift.jobs.reports import aligned_sources
 from ledgerlift.operators.graph import connected_components
+from ledgerlift.operators.lookups import splittable_key
 from ledgerlift.operators.similarity import similar_pairs
 from ledgerlift.plans.migration import status_columns
 from ledgerlift.plans.upsert import latest_per_key
@@ -71,7 +72,9 @@ def customer_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("node").startswith("0")).cast("bigint").alias("cluster_customers"),
         F.count_if(F.col("node").startswith("1")).cast("bigint").alias("cluster_accounts"),
     )
-    customers = comps.where(F.col("node").startswith("0")).join(sizes, "component")
+    customers = comps.where(F.col("node").startswith("0")).join(
+        sizes.withColumn("component", splittable_key("component")), "component"
+    )
     has_account = F.col("_a").isNotNull() & (F.col("_a") != "")
     per_customer = legacy.where(F.col("_c").isNotNull() & (F.col("_c") != "")).groupBy("_c").agg(F.max(has_account).alias("_linked"))
     alone = per_customer.where(~F.col("_linked")).select(
@@ -112,7 +115,8 @@ def suggest_region_for_rejects(spark: SparkSession, base_dir: str, spec: Migrati
     for its account's postal code, else for its city. ``support`` is the vote
     count and ``confidence`` its share of all votes for that code or city.
     """
-    enriched = migration_run(spark, base_dir, spec).enriched
+    billing = ("BillingPostalCode", "BillingCity")
+    enriched = migration_run(spark, base_dir, spec).stage_enriched(columns=billing).enriched
     matched = enriched.where(F.col("City_Code").isNotNull() & F.col("Region_Code").isNotNull())
 
     def votes(key: str) -> DataFrame:
@@ -122,7 +126,7 @@ def suggest_region_for_rejects(spark: SparkSession, base_dir: str, spec: Migrati
         best = latest_per_key(per, ["_n", "Region_Code"], key=key, carry=["_n", "Region_Code"])
         totals = per.groupBy(key).agg(F.sum("_n").alias("_total"))
         return best.join(totals, key).select(
-            F.col(key).alias(f"_{key}"),
+            splittable_key(key).alias(f"_{key}"),
             F.col("Region_Code").alias(f"_region_{key}"),
             F.col("_n").alias(f"_n_{key}"),
             (F.col("_n") / F.col("_total")).alias(f"_conf_{key}"),
@@ -158,7 +162,7 @@ def suggest_status_mapping(spark: SparkSession, base_dir: str, spec: MigrationSp
       mapped code (``INACTIVE`` + NBSP), or is the start of exactly one mapped
       code (``I``, ``B``), or shares its first four letters with exactly one
       (``ACTIF``).
-    * ``co_occurrence``: rows under the same upsert key (the same record
+    * ``co_occurrence``: rows with a legacy ID under the same upsert key (the same record
       delivered twice, or present in both source systems) that do map vote
       for their status; the most voted status wins.
 
@@ -167,15 +171,16 @@ def suggest_status_mapping(spark: SparkSession, base_dir: str, spec: MigrationSp
     counts the rows carrying the unmapped value.
     """
     rows = aligned_sources(spark, base_dir, spec).select(
+        is_blank("External_ID").alias("_no_id"),
         upsert_key([normalize_code("Region_Code"), F.col("External_ID")], spec.key_prefix, spec.key_separator).alias("_key"),
         *status_columns(F.col("Source_Status"), spec),
     )
     unmapped = rows.where(F.col("Target_Status").isNull())
-    mapped = rows.where(F.col("Target_Status").isNotNull()).groupBy("_key", F.col("Target_Status").alias("_to")).agg(
+    mapped = rows.where(F.col("Target_Status").isNotNull() & ~F.col("_no_id")).groupBy("_key", F.col("Target_Status").alias("_to")).agg(
         F.count(F.lit(1)).alias("_w")
     )
     occurrences = unmapped.groupBy("Normalized_Source_Status").agg(F.count(F.lit(1)).alias("occurrences"))
-    pairs = unmapped.select("_key", "Normalized_Source_Status").join(mapped, "_key")
+    pairs = unmapped.where(~F.col("_no_id")).select("_key", "Normalized_Source_Status").join(mapped, "_key")
     votes = pairs.groupBy("Normalized_Source_Status", "_to").agg(F.sum("_w").alias("_n"))
     best = latest_per_key(votes, ["_n", "_to"], key="Normalized_Source_Status", carry=["_n", "_to"])
     totals = votes.groupBy("Normalized_Source_Status").agg(F.sum("_n").alias("_total"))
@@ -192,7 +197,10 @@ def suggest_status_mapping(spark: SparkSession, base_dir: str, spec: MigrationSp
     )
     lexical = map_values(lexical_code, spec.status_map)
 
-    out = occurrences.join(best, "Normalized_Source_Status", "left").join(totals, "Normalized_Source_Status", "left")
+    winners = best.join(totals, best["Normalized_Source_Status"].eqNullSafe(totals["Normalized_Source_Status"])).select(
+        best["Normalized_Source_Status"].alias("_status"), "_to", "_n", "_total"
+    )
+    out = occurrences.join(winners, F.col("Normalized_Source_Status").eqNullSafe(F.col("_status")), "left")
     use_lexical = lexical.isNotNull()
     return out.select(
         "Normalized_Source_Status",

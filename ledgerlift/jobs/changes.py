@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlift.catalog import migration_inputs, read_table
 from ledgerlift.functions.text import normalize_code, upsert_key
-from ledgerlift.operators.lookups import bounded_broadcast
+from ledgerlift.operators.lookups import splittable_key
 from ledgerlift.plans.migration import MigrationRun
-from ledgerlift.plans.upsert import KEY, fold_batches, latest_per_key, snapshot_zero
-from ledgerlift.session import new_work_dir
+from ledgerlift.plans.upsert import KEY, LAST_BATCH, apply_batch, kept_rows, latest_per_key, snapshot_zero
+from ledgerlift.session import new_work_dir, store
 from ledgerlift.spec import DEFAULT_SPEC, TARGET_COLUMNS, MigrationSpec
 
 CHANGE_COLUMNS = ("ID_migration", "Status", "System_ID", "National_ID", "Region_Code", "Batch_ID", "Changed_At")
@@ -31,47 +29,34 @@ def change_batches_run(spark: SparkSession, base_dir: str, spec: MigrationSpec =
     return MigrationRun(migration_inputs(spark, base_dir, records=read_table(spark, base_dir, "legacy_updates")), spec)
 
 
-def upsert_snapshots(
-    spark: SparkSession,
-    base_dir: str,
-    output_dir: str,
-    spec: MigrationSpec = DEFAULT_SPEC,
-    per_batch: bool = False,
+def stored_changes(
+    spark: SparkSession, base_dir: str, output_dir: str, spec: MigrationSpec = DEFAULT_SPEC
 ) -> tuple[DataFrame, DataFrame]:
-    """Write snapshot 0 and the snapshot after the change batches; return (first, last).
+    """Write snapshot 0 and, once each, the rows every change batch keeps; return both.
 
-    With ``per_batch`` every batch gets its own snapshot folder
-    (``snapshots/<batch>``) holding the target after that batch, so every
-    intermediate target stays available and no snapshot is ever overwritten.
-    Otherwise the batches are folded in one pass (``fold_batches``) into a
-    single new snapshot, which gives the same final target with one shuffle.
+    A batch adds a folder as large as the batch and never touches what is
+    there: the target after batch b is snapshot 0 with the batches up to b
+    applied (``target_after``).
     """
     base = output_dir.rstrip("/")
-    first = MigrationRun(migration_inputs(spark, base_dir), spec)
-    snapshot_zero(first.export_reference()).write.mode("overwrite").parquet(f"{base}/snapshots/0")
-    before = spark.read.parquet(f"{base}/snapshots/0")
-    changes = change_batches_run(spark, base_dir, spec)
-    if not per_batch:
-        export = changes.export_reference(("Changed_At", "Batch_ID"))
-        fold_batches(before, export).write.mode("overwrite").parquet(f"{base}/snapshots/latest")
-        return before, spark.read.parquet(f"{base}/snapshots/latest")
-    # Stage the migrated change rows once, partitioned by batch.
-    export_path = f"{base}/_changes_export"
-    changes.export_reference(("Changed_At", "Batch_ID")).write.mode("overwrite").partitionBy("Batch_ID").parquet(export_path)
-    staged = spark.read.parquet(export_path)
-    batch_ids = sorted(r[0] for r in staged.select("Batch_ID").distinct().collect())
-
-    def write_snapshot(b: int) -> str:
-        # The target after batch b is snapshot 0 with batches 1..b applied in
-        # order, which the fold computes directly; snapshots are independent
-        # jobs, each writing its own folder and reading only snapshot 0.
-        path = f"{base}/snapshots/{b}"
-        fold_batches(before, staged.where(F.col("Batch_ID") <= b)).write.mode("overwrite").parquet(path)
-        return path
-
-    with ThreadPoolExecutor(max_workers=max(1, min(len(batch_ids), 4))) as pool:
-        paths = list(pool.map(write_snapshot, batch_ids))
-    return before, spark.read.parquet(paths[-1] if paths else f"{base}/snapshots/0")
+    first = store(snapshot_zero(MigrationRun(migration_inputs(spark, base_dir), spec).export_reference()), f"{base}/snapshot_0")
+    kept = kept_rows(change_batches_run(spark, base_dir, spec).export_reference(("Changed_At", "Batch_ID")))
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LAST_BATCH).parquet(f"{base}/batches")
+    return first, spark.read.schema(kept.schema).parquet(f"{base}/batches").select(*kept.columns)
+
+
+def target_after(first: DataFrame, kept: DataFrame, batch: int | None = None) -> DataFrame:
+    """The target after ``batch``, by default the last one: of each key's kept rows the latest replaces all before."""
+    upto = kept if batch is None else kept.where(F.col(LAST_BATCH) <= batch)
+    return apply_batch(first, latest_per_key(upto, [LAST_BATCH]))
+
+
+def upsert_snapshots(
+    spark: SparkSession, base_dir: str, output_dir: str, spec: MigrationSpec = DEFAULT_SPEC
+) -> tuple[DataFrame, DataFrame]:
+    """The target before and after all change batches, both stored."""
+    first, kept = stored_changes(spark, base_dir, output_dir, spec)
+    return first, store(target_after(first, kept), f"{output_dir.rstrip('/')}/latest")
 
 
 def upsert_target(
@@ -80,12 +65,28 @@ def upsert_target(
     """The target after applying every change batch in order; the incoming row wins.
 
     Each batch is reduced to one row per key (latest change, then greatest
-    values), which replaces every target row with that key. The target after
-    each batch is written to its own snapshot folder, so no snapshot is
-    overwritten and reapplying a batch to its own result changes nothing.
+    values), which replaces every target row with that key. Batches are stored
+    once and merged into the target once.
     """
-    _, last = upsert_snapshots(spark, base_dir, output_dir or new_work_dir(spark, "upsert_target"), spec, per_batch=True)
-    return last
+    return upsert_snapshots(spark, base_dir, output_dir or new_work_dir(spark, "upsert_target"), spec)[1]
+
+
+def target_history(
+    spark: SparkSession, base_dir: str, output_dir: str | None = None, spec: MigrationSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Every version of every target row, with the batches between which it was current.
+
+    The window over a key holds at most one row per batch; rows of snapshot 0,
+    which may repeat a key often, take the key's first batch by a join.
+    """
+    first, kept = stored_changes(spark, base_dir, output_dir or new_work_dir(spark, "target_history"), spec)
+    following = F.lead(LAST_BATCH).over(Window.partitionBy(KEY).orderBy(LAST_BATCH))
+    changed = kept.select(*TARGET_COLUMNS, F.col(LAST_BATCH).alias("Valid_From_Batch"), following.alias("Valid_To_Batch"))
+    ends = kept.groupBy(KEY).agg(F.min(LAST_BATCH).alias("Valid_To_Batch")).select(splittable_key(KEY).alias("_changed"), "Valid_To_Batch")
+    original = first.join(ends, F.col(KEY) == F.col("_changed"), "left").select(
+        *TARGET_COLUMNS, F.col(LAST_BATCH).alias("Valid_From_Batch"), "Valid_To_Batch"
+    )
+    return original.unionByName(changed)
 
 
 def latest_change_per_key(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
@@ -161,7 +162,7 @@ def key_instability(spark: SparkSession, base_dir: str, spec: MigrationSpec = DE
     )
 
 
-def late_change_rows(spark: SparkSession, base_dir: str, max_batches: int = 100_000) -> DataFrame:
+def late_change_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change rows older than the newest change of any earlier batch, with their lateness.
 
     The horizon per batch comes from a per-batch maximum (one row per batch)
@@ -171,7 +172,7 @@ def late_change_rows(spark: SparkSession, base_dir: str, max_batches: int = 100_
     per_batch = changes.groupBy("Batch_ID").agg(F.max("Changed_At").alias("_newest"))
     earlier = Window.orderBy("Batch_ID").rowsBetween(Window.unboundedPreceding, -1)
     horizons = per_batch.select("Batch_ID", F.max("_newest").over(earlier).alias("_horizon"))
-    joined = changes.join(bounded_broadcast(horizons, max_batches), "Batch_ID")
+    joined = changes.join(horizons, "Batch_ID")
     late = joined.where(F.col("Changed_At") < F.col("_horizon"))
     seconds = F.expr("div(unix_micros(_horizon) - unix_micros(Changed_At), 1000000)")
     return late.select("ID_migration", "Region_Code", "Batch_ID", "Changed_At", seconds.cast("bigint").alias("lateness_seconds"))

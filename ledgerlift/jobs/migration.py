@@ -9,6 +9,7 @@ the session's shared checkpoint folder.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from ledgerlift.catalog import migration_inputs, read_table
 from ledgerlift.functions.address import wrap_lines
 from ledgerlift.functions.text import ascii_digits, is_blank, normalize_code, upsert_key
 from ledgerlift.operators.headers import normalize_column_names
-from ledgerlift.operators.lookups import bounded_broadcast, left_lookup
-from ledgerlift.plans.bundle import write_concurrently, write_run_bundle
+from ledgerlift.operators.lookups import left_lookup, splittable_key
+from ledgerlift.plans.bundle import write_run_bundle
 from ledgerlift.plans.migration import (
+    DUP_COUNT,
     ERRORS,
     MISSING,
     MigrationRun,
@@ -32,7 +34,9 @@ from ledgerlift.plans.migration import (
     status_columns,
     strict_gate_condition,
 )
+from ledgerlift.plans.upsert import latest_per_key
 from ledgerlift.session import new_work_dir
+from ledgerlift.sinks.files import read_csv
 from ledgerlift.spec import (
     DEFAULT_SPEC,
     DOCUMENTED_STATUS_MAP,
@@ -42,10 +46,28 @@ from ledgerlift.spec import (
     ERR_REGION,
     ERR_STATUS,
     ERROR_CODES,
+    TARGET_COLUMNS,
+    TARGET_DATASET_NAME,
     MigrationSpec,
 )
 
 
+# Columns shown of the outputs of a run that are read back together.
+DELIVERED_COLUMNS = (
+    "Target_External_ID",
+    "External_ID",
+    "Legacy_System_ID",
+    "Customer_ID",
+    "Region_Code",
+    "Street_1",
+    "error_code",
+    "error_message",
+    "duplicate_count",
+    "source_external_ids",
+    "missing_mandatory_fields",
+)
+
+
 def _legacy(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "legacy_records")
 
@@ -121,7 +143,7 @@ def format_target(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFA
     legacy = _legacy(spark, base_dir).select(F.col("ID_migration").alias("External_ID"), "Region_Code")
     geo = prepare_geography(read_table(spark, base_dir, "city_mapping"), spec).select("_region_key", "City_Code")
     key = normalize_code("Region_Code") if spec.region_match == "normalized" else F.col("Region_Code")
-    df = left_lookup(legacy.withColumn("_region_key", key), bounded_broadcast(geo, spec.lookup_broadcast_rows), "_region_key", "_region_key")
+    df = left_lookup(legacy.withColumn("_region_key", key), geo, "_region_key", "_region_key")
     df = df.select("External_ID", normalize_code("Region_Code").alias("Region_Code"), normalize_code("City_Code").alias("City_Code"))
     return df.withColumn("Target_External_ID", upsert_key(list(spec.key_parts), spec.key_prefix, spec.key_separator))
 
@@ -145,7 +167,7 @@ def lookup_region(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFA
     """Legacy records with region and city names, matched on the raw code."""
     legacy = _legacy(spark, base_dir).select(F.col("ID_migration").alias("External_ID"), "Region_Code")
     geo = prepare_geography(read_table(spark, base_dir, "city_mapping"), replace(spec, region_match="raw"))
-    joined = left_lookup(legacy.withColumn("_region_key", F.col("Region_Code")), bounded_broadcast(geo, spec.lookup_broadcast_rows), "_region_key", "_region_key")
+    joined = left_lookup(legacy.withColumn("_region_key", F.col("Region_Code")), geo, "_region_key", "_region_key")
     return joined.select("External_ID", "Region_Code", "Region_Name", "City_Code", "City_Name")
 
 
@@ -169,8 +191,6 @@ def enrich_records(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEF
     return migration_run(spark, base_dir, spec).enriched
 
 
-
-
 def project_target(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Enriched records reduced to the eleven target columns, none filtered."""
     return to_target(migration_run(spark, base_dir, spec).enriched)
@@ -184,27 +204,22 @@ def list_missing_fields(spark: SparkSession, base_dir: str, spec: MigrationSpec
 
 def reject_mandatory(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Rejection log of target rows with blank mandatory fields."""
-    from ledgerlift.plans.migration import error_message
-
-    listed = list_missing_fields(spark, base_dir, spec)
-    return listed.where(F.size(MISSING) > 0).select(
-        *listed.columns, F.lit(ERR_MANDATORY).alias("error_code"), error_message(ERR_MANDATORY).alias("error_message")
-    )
+    return migration_run(spark, base_dir, spec).log(ERR_MANDATORY)
 
 
 def reject_region(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Rejection log of enriched records whose region has no city mapping."""
-    return migration_run(spark, base_dir, spec).enriched_log(ERR_REGION)
+    return migration_run(spark, base_dir, spec).log(ERR_REGION)
 
 
 def reject_customer(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Rejection log of enriched records whose cleaned customer ID is not in the registry."""
-    return migration_run(spark, base_dir, spec).enriched_log(ERR_CUSTOMER)
+    return migration_run(spark, base_dir, spec).log(ERR_CUSTOMER)
 
 
 def reject_status(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Rejection log of enriched records whose status cannot be mapped."""
-    return migration_run(spark, base_dir, spec).enriched_log(ERR_STATUS)
+    return migration_run(spark, base_dir, spec).log(ERR_STATUS)
 
 
 def export_gate(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
@@ -212,14 +227,17 @@ def export_gate(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAUL
     return to_target(migration_run(spark, base_dir, spec).enriched.where(reference_gate_condition()))
 
 
-def _staged_run(spark: SparkSession, base_dir: str, spec: MigrationSpec, name: str) -> MigrationRun:
-    """A run whose enrichment is written once, for jobs that need the duplicate check."""
-    return migration_run(spark, base_dir, spec).stage_enriched(new_work_dir(spark, name))
+def _staged_run(
+    spark: SparkSession, base_dir: str, spec: MigrationSpec, name: str, columns: tuple[str, ...] = (), key: str = "Target_External_ID"
+) -> MigrationRun:
+    """A run for reports that need the duplicate check: the enrichment is stored once, with the columns they read."""
+    run = MigrationRun(migration_inputs(spark, base_dir), spec, duplicate_key=key)
+    return run.materialize(new_work_dir(spark, name), ("Target_External_ID", *columns))
 
 
 def strict_export_gate(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Target rows free of every blocking error; all rows of a repeated key are withheld."""
-    return _staged_run(spark, base_dir, spec, "strict_export_gate").export_strict()
+    return _staged_run(spark, base_dir, spec, "strict_export_gate", TARGET_COLUMNS).export_strict()
 
 
 def duplicate_keys(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
@@ -229,42 +247,73 @@ def duplicate_keys(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEF
     return dup_keys(project_target(spark, base_dir, spec))
 
 
-def reject_duplicates(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
-    """Every target row of a repeated upsert key, with the key's count and source IDs."""
-    return _staged_run(spark, base_dir, spec, "reject_duplicates").log(ERR_DUPLICATE)
+def reject_duplicates(
+    spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC, key: str = "Target_External_ID"
+) -> DataFrame:
+    """Every target row whose ``key`` value repeats, with the value's row count and source IDs.
+
+    ``key`` is any target column; rows with a NULL key are never duplicates.
+    """
+    return _staged_run(spark, base_dir, spec, "reject_duplicates", TARGET_COLUMNS, key).log(ERR_DUPLICATE)
+
 
+def reject_duplicates_by_key(
+    spark: SparkSession, base_dir: str, key: str = "External_ID", spec: MigrationSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The duplicate log over the legacy ID, which also catches IDs repeated across regions."""
+    return reject_duplicates(spark, base_dir, spec, key)
 
-def flag_duplicates(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
-    """All target rows, flagged when their upsert key repeats."""
-    run = _staged_run(spark, base_dir, spec, "flag_duplicates")
+
+def flag_duplicates(
+    spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC, key: str = "Target_External_ID"
+) -> DataFrame:
+    """All target rows, flagged when their ``key`` value repeats."""
+    run = _staged_run(spark, base_dir, spec, "flag_duplicates", TARGET_COLUMNS, key)
     flagged = run.annotated.withColumn("is_duplicate_external_id", error_flag(ERR_DUPLICATE))
     return to_target(flagged, ("is_duplicate_external_id",))
 
 
 def flag_duplicates_by_source_id(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
-    """All target rows, flagged when their External_ID repeats; NULL IDs form one group.
-
-    Counts come from an aggregate (combined map-side) joined back with a
-    NULL-safe key, so a hot ID never gathers its rows in one window task.
-    """
-    target = to_target(migration_run(spark, base_dir, spec).enriched)
+    """All target rows, flagged when their External_ID repeats; NULL IDs form one group."""
+    target = to_target(migration_run(spark, base_dir, spec).stage_enriched(columns=TARGET_COLUMNS).enriched)
     repeated = target.groupBy("External_ID").count().where(F.col("count") > 1).select(
-        F.col("External_ID").alias("_id"), F.lit(True).alias("_rep")
+        splittable_key("External_ID").alias("_id"), F.lit(True).alias("_repeats")
     )
-    joined = target.join(repeated, target["External_ID"].eqNullSafe(repeated["_id"]), "left")
-    return joined.select(*target.columns, F.coalesce(F.col("_rep"), F.lit(False)).alias("is_duplicate"))
+    joined = target.join(repeated, F.col("External_ID").eqNullSafe(F.col("_id")), "left")
+    return joined.select(*target.columns, F.coalesce("_repeats", F.lit(False)).alias("is_duplicate"))
 
 
-def rejection_logs(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC, output_dir: str | None = None) -> DataFrame:
-    """The five logs from one pass as one long table; each log is also written whole.
+def duplicate_survivor(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per repeated upsert key, so that duplicates can be loaded instead of only logged.
 
-    Every log is written to its own folder with all of its columns; the
-    returned long table is read from the same staged frame.
+    The survivor was extracted last; among equals it has the fewest missing
+    mandatory fields, then the greatest target values. ``loadable`` says
+    whether it passes the other four checks and has a legacy ID. The rows not
+    chosen stay in the duplicate log.
     """
-    out = output_dir or new_work_dir(spark, "rejection_logs")
-    run = migration_run(spark, base_dir, spec).materialize(f"{out}/_staging")
-    write_concurrently({code: (run.log(code), f"{out}/{code}", None) for code in ERROR_CODES})
-    return run.long_rejections()
+    run = _staged_run(spark, base_dir, spec, "duplicate_survivor", (*TARGET_COLUMNS, "Extracted_At"))
+    other_checks = [error_flag(c) for c in ERROR_CODES if c != ERR_DUPLICATE]
+    failed = other_checks[0] | other_checks[1] | other_checks[2] | other_checks[3] | is_blank("External_ID")
+    rows = run.annotated.where(error_flag(ERR_DUPLICATE)).select(
+        *TARGET_COLUMNS, "Extracted_At", DUP_COUNT, (~failed).alias("loadable"), (-F.size(MISSING)).alias("_filled")
+    )
+    values = [c for c in TARGET_COLUMNS if c != "Target_External_ID"]
+    best = latest_per_key(rows, ["Extracted_At", "_filled", *values])
+    return best.select(*TARGET_COLUMNS, "Extracted_At", DUP_COUNT, "loadable")
+
+
+def rejection_logs(
+    spark: SparkSession,
+    base_dir: str,
+    spec: MigrationSpec = DEFAULT_SPEC,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """The five logs of a full run, read back as one long table."""
+    paths = write_run_bundle(migration_run(spark, base_dir, spec), output_dir or new_work_dir(spark, "rejection_logs"), run_id)
+    columns = ("Target_External_ID", "External_ID", "Legacy_System_ID", "Region_Code", "error_code", "error_message")
+    logs = [spark.read.parquet(path).select(*columns) for path in paths.logs.values()]
+    return reduce(DataFrame.unionByName, logs)
 
 
 # ------------------------------------------------------------ full runs
@@ -278,17 +327,23 @@ def _run_and_write_records(
     run_id: str | None = None,
     strict: bool = False,
     quarantine: DataFrame | None = None,
+    fmt: str = "parquet",
+    target_extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Run a migration over ``inputs``, write its six outputs, return the export read back.
+    """Run a migration over ``inputs``, write its six outputs in ``fmt``, return the export read back.
 
-    ``quarantine`` (records rejected while reading) is written beside them.
+    ``quarantine`` (input rows left out, with the reason) is written beside
+    them. A CSV export comes back as text, with '' for NULL.
     """
     out = output_dir or new_work_dir(spark, name)
     run = MigrationRun(inputs, spec)
-    paths = write_run_bundle(run, out, run_id, strict=strict)
+    paths = write_run_bundle(run, out, run_id, fmt, strict, target_extra=target_extra)
     if quarantine is not None:
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine_{paths.run_id}")
-    return spark.read.parquet(paths.target)
+    export = run.export_reference(target_extra)
+    if fmt == "csv":
+        return read_csv(spark, paths.target, export.columns)
+    return spark.read.schema(export.schema).format(fmt).load(paths.target)
 
 
 def _run_and_write(
@@ -299,8 +354,9 @@ def _run_and_write(
     output_dir: str | None,
     run_id: str | None,
     strict: bool = False,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    return _run_and_write_records(spark, migration_inputs(spark, base_dir), spec, name, output_dir, run_id, strict)
+    return _run_and_write_records(spark, migration_inputs(spark, base_dir), spec, name, output_dir, run_id, strict, fmt=fmt)
 
 
 def migrate_records(
@@ -309,9 +365,10 @@ def migrate_records(
     output_dir: str | None = None,
     spec: MigrationSpec = DEFAULT_SPEC,
     run_id: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Full run: writes the target and five logs, returns the reference-gate export."""
-    return _run_and_write(spark, base_dir, spec, "migrate_records", output_dir, run_id)
+    return _run_and_write(spark, base_dir, spec, "migrate_records", output_dir, run_id, fmt=fmt)
 
 
 def migrate_records_strict(
@@ -320,9 +377,10 @@ def migrate_records_strict(
     output_dir: str | None = None,
     spec: MigrationSpec = DEFAULT_SPEC,
     run_id: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Full run exporting only rows in no rejection log; the logs are unchanged."""
-    return _run_and_write(spark, base_dir, spec, "migrate_records_strict", output_dir, run_id, strict=True)
+    return _run_and_write(spark, base_dir, spec, "migrate_records_strict", output_dir, run_id, strict=True, fmt=fmt)
 
 
 def migrate_records_normalized_lookup(
@@ -369,6 +427,27 @@ def export_run_bundle(
     return out
 
 
+def export_run_csv(
+    spark: SparkSession,
+    base_dir: str,
+    output_dir: str | None = None,
+    spec: MigrationSpec = DEFAULT_SPEC,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Full run delivered as headered CSV folders; all six are read back as text, tagged with their name."""
+    run = migration_run(spark, base_dir, spec)
+    paths = write_run_bundle(run, output_dir or new_work_dir(spark, "export_run_csv"), run_id, fmt="csv")
+    columns = {TARGET_DATASET_NAME: run.export_reference().columns, **{code: log.columns for code, log in run.logs().items()}}
+    folders = {TARGET_DATASET_NAME: paths.target, **paths.logs}
+
+    def read_back(name: str) -> DataFrame:
+        back = read_csv(spark, folders[name], columns[name])
+        present = [F.col(c) if c in back.columns else F.lit(None).cast("string").alias(c) for c in DELIVERED_COLUMNS]
+        return back.select(F.lit(name).alias("output_name"), *present)
+
+    return reduce(DataFrame.unionByName, [read_back(name) for name in folders])
+
+
 # ------------------------------------------------------------ run reports
 
 def reconcile_run(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
@@ -395,7 +474,7 @@ def reconcile_run(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFA
 
 def gate_difference(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Rows the reference gate exports but the strict gate withholds, with the blocking codes."""
-    run = _staged_run(spark, base_dir, spec, "gate_difference")
+    run = _staged_run(spark, base_dir, spec, "gate_difference", TARGET_COLUMNS)
     rows = run.annotated.where(reference_gate_condition() & ~strict_gate_condition(spec))
     blocking = F.array_sort(F.array_compact(F.array(*[F.when(error_flag(c), F.lit(c)) for c in spec.blocking_codes])))
     return to_target(rows.withColumn("blocking_errors", blocking), ("blocking_errors",))
@@ -409,7 +488,7 @@ def error_counts_by_region(spark: SparkSession, base_dir: str, spec: MigrationSp
 
 def error_counts_by_source_file(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
     """Rejected rows per extract file and error code, to send fixes to the system that produced the file."""
-    run = _staged_run(spark, base_dir, spec, "error_counts_by_source_file")
+    run = _staged_run(spark, base_dir, spec, "error_counts_by_source_file", ("Source_File",))
     return run.long_rejections(("Source_File",)).groupBy("Source_File", "error_code").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -457,3 +536,41 @@ def sample_rejections_per_code(
         .where(F.col("_rn") <= n)
         .select("error_code", "Target_External_ID", "External_ID", "Region_Code", "error_message")
     )
+
+
+RECORD_COLUMNS = ("ID_migration", "Status", "System_ID", "National_ID", "Region_Code", "Source_File", "Extracted_At")
+
+
+def trace_records(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
+    """What became of each distinct source record: target rows, exported rows and error codes.
+
+    Source rows and checked target rows are stacked and counted by the record's
+    raw values, so no join can lose a record and a hot one is combined early.
+    """
+    inputs = migration_inputs(spark, base_dir)
+    source = inputs.records.select(*RECORD_COLUMNS)
+    # The region code is normalised on the way, so its raw value travels beside it.
+    tagged = replace(inputs, records=source.withColumn("_raw_region", F.col("Region_Code")))
+    run = MigrationRun(tagged, spec).materialize(columns=("Customer_ID", "Source_File", "Extracted_At", "_raw_region"))
+    produced = run.annotated.select(
+        F.col("External_ID").alias("ID_migration"),
+        F.col("Source_Status").alias("Status"),
+        F.col("Legacy_System_ID").alias("System_ID"),
+        F.col("Customer_ID").alias("National_ID"),
+        F.col("_raw_region").alias("Region_Code"),
+        "Source_File",
+        "Extracted_At",
+        F.lit(0).alias("_source"),
+        reference_gate_condition().alias("_exported"),
+        ERRORS,
+    )
+    delivered = source.select(
+        "*", F.lit(1).alias("_source"), F.lit(False).alias("_exported"), F.array().cast("array<string>").alias(ERRORS)
+    )
+    logged = [F.when(F.max(F.array_contains(ERRORS, c)), F.lit(c)) for c in sorted(ERROR_CODES)]
+    return delivered.unionByName(produced).groupBy(*RECORD_COLUMNS).agg(
+        F.sum("_source").cast("bigint").alias("copies"),
+        F.count_if(F.col("_source") == 0).cast("bigint").alias("target_rows"),
+        F.count_if(F.col("_exported")).cast("bigint").alias("exported_rows"),
+        F.array_compact(F.array(*logged)).alias("error_codes"),
+    )

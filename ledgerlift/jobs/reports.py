@@ -8,6 +8,7 @@ shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,6 @@ from ledgerlift.operators.headers import (
     normalize_column_names,
     required_columns_report,
 )
-from ledgerlift.operators.lookups import bounded_broadcast
 from ledgerlift.plans.bundle import write_run_bundle
 from ledgerlift.plans.migration import MigrationInputs, MigrationRun, status_columns, standardize_records
 from ledgerlift.session import new_work_dir
@@ -61,11 +61,9 @@ def unmapped_region_codes(spark: SparkSession, base_dir: str, spec: MigrationSpe
     """Raw region codes without a city mapping, and whether normalising would match."""
     legacy = read_table(spark, base_dir, "legacy_records").select("Region_Code")
     codes = read_table(spark, base_dir, "city_mapping").select(F.col("REGION_CODE").alias("_code")).distinct()
-    codes = bounded_broadcast(codes, spec.lookup_broadcast_rows)
-    unmatched = legacy.join(codes, legacy["Region_Code"] == codes["_code"], "left_anti")
-    grouped = unmatched.groupBy("Region_Code").agg(_count()).withColumn(
-        "Region_Code_Normalized", normalize_code("Region_Code")
-    )
+    counted = legacy.groupBy("Region_Code").agg(_count())
+    unmatched = counted.join(codes, counted["Region_Code"] == codes["_code"], "left_anti")
+    grouped = unmatched.withColumn("Region_Code_Normalized", normalize_code("Region_Code"))
     marked = grouped.join(
         codes.select(F.col("_code"), F.lit(True).alias("_hit")), grouped["Region_Code_Normalized"] == codes["_code"], "left"
     )
@@ -83,10 +81,10 @@ def missing_customer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
         "National_ID", ascii_digits("National_ID").alias("Clean_Customer_ID")
     )
     ids = read_table(spark, base_dir, "customer_registry").select("registry_id").distinct()
-    missing = legacy.join(ids, legacy["Clean_Customer_ID"] == ids["registry_id"], "left_anti")
-    return missing.groupBy("Clean_Customer_ID").agg(
+    counted = legacy.groupBy("Clean_Customer_ID").agg(
         _count(), F.countDistinct("National_ID").cast("bigint").alias("distinct_customer_ids")
     )
+    return counted.join(ids, counted["Clean_Customer_ID"] == ids["registry_id"], "left_anti")
 
 
 def orphan_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,39 +113,27 @@ def account_key_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def lookup_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many legacy records each lookup matches, multiplies, and how many rows it adds.
 
-    Each lookup is reduced to match counts per key, then one pass over the
-    records joins the three count tables and aggregates all nine figures.
+    Records and lookup rows are both counted per key before they are joined, so
+    a hot key is one row on either side.
     """
-    legacy = read_table(spark, base_dir, "legacy_records").select(
-        "System_ID", "Region_Code", ascii_digits("National_ID").alias("_clean")
-    )
+    legacy = read_table(spark, base_dir, "legacy_records")
     lookups = {
-        "accounts": ("System_ID", read_table(spark, base_dir, "crm_accounts"), "Account_ID"),
-        "city_mapping": ("Region_Code", read_table(spark, base_dir, "city_mapping"), "REGION_CODE"),
-        "registry": ("_clean", read_table(spark, base_dir, "customer_registry"), "registry_id"),
+        "accounts": (F.col("System_ID"), "crm_accounts", "Account_ID"),
+        "city_mapping": (F.col("Region_Code"), "city_mapping", "REGION_CODE"),
+        "registry": (ascii_digits("National_ID"), "customer_registry", "registry_id"),
     }
-    df = legacy
-    aggs = []
-    for i, (name, (rec_key, table, key)) in enumerate(lookups.items()):
-        counts = table.groupBy(F.col(key).alias(f"_k{i}")).agg(F.count(F.lit(1)).alias(f"_m{i}"))
-        df = df.join(counts, df[rec_key] == counts[f"_k{i}"], "left")
-        m = F.coalesce(F.col(f"_m{i}"), F.lit(0))
-        aggs += [
-            F.count_if(m >= 1).cast("bigint").alias(f"{name}|matched_records"),
-            F.count_if(m >= 2).cast("bigint").alias(f"{name}|multiplied_records"),
-            F.coalesce(F.sum(F.when(m >= 2, m - 1)), F.lit(0)).cast("bigint").alias(f"{name}|extra_rows"),
-        ]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(name).alias("lookup_name"),
-            F.col(f"`{name}|matched_records`").alias("matched_records"),
-            F.col(f"`{name}|multiplied_records`").alias("multiplied_records"),
-            F.col(f"`{name}|extra_rows`").alias("extra_rows"),
-        )
-        for name in lookups
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+
+    def fanout(name: str) -> DataFrame:
+        record_key, table, key = lookups[name]
+        records = legacy.groupBy(record_key.alias("_k")).agg(_count("_n"))
+        matches = read_table(spark, base_dir, table).groupBy(F.col(key).alias("_k")).agg(_count("_m"))
+        n, m = F.col("_n"), F.col("_m")
+        sums = {"matched_records": n, "multiplied_records": F.when(m >= 2, n), "extra_rows": n * (m - 1)}
+        return records.join(matches, "_k").agg(
+            *[F.coalesce(F.sum(v), F.lit(0)).cast("bigint").alias(k) for k, v in sums.items()]
+        ).select(F.lit(name).alias("lookup_name"), *sums)
+
+    return reduce(DataFrame.unionByName, [fanout(name) for name in lookups])
 
 
 # ------------------------------------------------------------ profiles
@@ -220,8 +206,10 @@ def customer_id_formats(spark: SparkSession, base_dir: str) -> DataFrame:
         shape_of("National_ID").alias("format"), ascii_digits("National_ID").alias("_clean")
     )
     ids = read_table(spark, base_dir, "customer_registry").select(F.col("registry_id").alias("_id")).distinct()
-    marked = legacy.join(ids.withColumn("_hit", F.lit(True)), legacy["_clean"] == ids["_id"], "left")
-    return marked.groupBy("format").agg(_count(), F.count_if(F.col("_hit").isNotNull()).cast("bigint").alias("matched_rows"))
+    counted = legacy.groupBy("format", "_clean").agg(_count("_n"))
+    marked = counted.join(ids, counted["_clean"] == ids["_id"], "left")
+    matched = F.when(F.col("_id").isNotNull(), F.col("_n")).otherwise(0)
+    return marked.groupBy("format").agg(F.sum("_n").alias("rows"), F.sum(matched).cast("bigint").alias("matched_rows"))
 
 
 # ------------------------------------------------------------ headers and schemas
@@ -343,13 +331,13 @@ def unmatched_account_ids(spark: SparkSession, base_dir: str, spec: MigrationSpe
 
     One row per distinct raw System_ID of legacy_records (NULL is one value)
     whose value equals no crm_accounts.Account_ID; ``rows`` counts its
-    records. The account IDs are reduced to their distinct values before the
-    joins, so the large record side is scanned once and never multiplied.
+    records. Both sides are reduced to their distinct values before the joins.
     """
     legacy = read_table(spark, base_dir, "legacy_records").select("System_ID")
     ids = read_table(spark, base_dir, "crm_accounts").select(F.col("Account_ID").alias("_id")).distinct()
-    unmatched = legacy.join(ids, legacy["System_ID"] == ids["_id"], "left_anti")
-    grouped = unmatched.groupBy("System_ID").agg(_count()).withColumn("System_ID_Normalized", normalize_code("System_ID"))
+    counted = legacy.groupBy("System_ID").agg(_count())
+    unmatched = counted.join(ids, counted["System_ID"] == ids["_id"], "left_anti")
+    grouped = unmatched.withColumn("System_ID_Normalized", normalize_code("System_ID"))
     hits = ids.select(F.col("_id"), F.lit(True).alias("_hit"))
     marked = grouped.join(hits, grouped["System_ID_Normalized"] == hits["_id"], "left")
     return marked.select(
@@ -375,8 +363,8 @@ def customer_id_repairs(spark: SparkSession, base_dir: str, id_length: int = 10)
         "National_ID", ascii_digits("National_ID").alias("Clean_Customer_ID")
     )
     ids = read_table(spark, base_dir, "customer_registry").select(F.col("registry_id").alias("_id")).distinct()
-    missing = legacy.join(ids, legacy["Clean_Customer_ID"] == ids["_id"], "left_anti").where(F.col("National_ID").isNotNull())
-    per_raw = missing.groupBy("National_ID", "Clean_Customer_ID").agg(_count())
+    counted = legacy.where(F.col("National_ID").isNotNull()).groupBy("National_ID", "Clean_Customer_ID").agg(_count())
+    per_raw = counted.join(ids, counted["Clean_Customer_ID"] == ids["_id"], "left_anti")
     clean = F.col("Clean_Customer_ID")
     tries = F.array(
         F.struct(

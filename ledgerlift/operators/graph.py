@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.operators.lookups import splittable_key
 from ledgerlift.session import new_work_dir
 
 
@@ -26,11 +27,17 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
+def _with_smallest(edges: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Every edge with the smallest neighbour of its source; a hub's edges can be split over tasks."""
+    keyed = smallest.select(splittable_key("src").cast(edges.schema["src"].dataType).alias("_node"), "_m")
+    return edges.join(keyed, F.col("src") == F.col("_node")).drop("_node")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of ``u`` to the smallest node around ``u``."""
     both = _undirected(edges)
     smallest = both.groupBy("src").agg(F.min("dst").alias("_m"))
-    joined = both.join(smallest, "src").withColumn("_m", F.least("_m", "src"))
+    joined = _with_smallest(both, smallest).withColumn("_m", F.least("_m", "src"))
     return joined.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
 
 
@@ -40,7 +47,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
         F.col("src") != F.col("dst")
     )
     smallest = oriented.groupBy("src").agg(F.min("dst").alias("_m"))
-    joined = oriented.join(smallest, "src")
+    joined = _with_smallest(oriented, smallest)
     moved = joined.where(F.col("dst") != F.col("_m")).select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
     anchors = smallest.select("src", F.col("_m").alias("dst"))
     return moved.unionByName(anchors).distinct()

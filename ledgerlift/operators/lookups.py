@@ -2,26 +2,24 @@
 
 All lookups are exact single-column equi-joins: NULL never matches, a repeated
 lookup key multiplies the record, and a miss keeps the record with NULL lookup
-columns. Join strategy is left to Spark (broadcast when the runtime size is
-under the threshold, otherwise sort-merge with AQE skew splitting). Only a
-lookup whose row count is checked against a bound is broadcast explicitly.
+columns. Join strategy is left to Spark: broadcast when the size is under the
+session's threshold, otherwise a sort-merge join whose hot keys AQE splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
+def splittable_key(column: str) -> Column:
+    """The value of a string ``column`` as a new expression, to join an aggregate on its grouping key.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; a large table is joined without a hint.
+    Joined on the grouping column itself, the aggregate keeps its partitioning
+    and AQE can't split a hot key of the other side. A rebuilt key makes the
+    join shuffle both sides itself, which AQE can split.
     """
-    if max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.concat(F.col(column), F.lit(""))
 
 
 def left_lookup(

@@ -1,12 +1,14 @@
-"""A complete migration run: one annotated pass, six written outputs."""
+"""A complete migration run: one stored enrichment, six written outputs."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from copy import copy
 
 from pyspark.sql import DataFrame
 
 from ledgerlift.plans.migration import MigrationRun
+from ledgerlift.session import scratch_dir
 from ledgerlift.sinks.files import BundlePaths, default_run_id, write_table
 from ledgerlift.spec import ERROR_CODES, TARGET_DATASET_NAME
 
@@ -37,20 +39,20 @@ def write_run_bundle(
 ) -> BundlePaths:
     """Write the export and the five logs of ``run`` under one run id.
 
-    The annotated frame is staged once (``run.materialize``) and each output
-    is a filter over it. Outputs are ``crm_ready_records_<run_id>`` and
+    The enrichment is stored once while the outputs are written, and removed
+    afterwards. Outputs are ``crm_ready_records_<run_id>`` and
     ``<error_code>_<run_id>`` folders under ``output_dir``, each overwritten
     whole. ``strict`` selects the documented gate instead of the reference
     gate; ``target_extra`` names enriched columns carried into the export.
     """
     run_id = run_id or default_run_id()
     base = output_dir.rstrip("/")
-    if not run.is_materialized:
-        run.materialize(f"{base}/_staging_{run_id}")
-    target = run.export_strict(target_extra) if strict else run.export_reference(target_extra)
-    jobs = {TARGET_DATASET_NAME: (target, f"{base}/{TARGET_DATASET_NAME}_{run_id}", partition_by)}
-    jobs.update({code: (run.log(code), f"{base}/{code}_{run_id}", None) for code in ERROR_CODES})
-    paths = write_concurrently(jobs, fmt)
+    with scratch_dir(run.enriched.sparkSession, "run") as staging:
+        staged = copy(run).materialize(staging)
+        target = staged.export_strict(target_extra) if strict else staged.export_reference(target_extra)
+        jobs = {TARGET_DATASET_NAME: (target, f"{base}/{TARGET_DATASET_NAME}_{run_id}", partition_by)}
+        jobs.update({code: (staged.log(code), f"{base}/{code}_{run_id}", None) for code in ERROR_CODES})
+        paths = write_concurrently(jobs, fmt)
     return BundlePaths(
         run_id=run_id, target=paths[TARGET_DATASET_NAME], logs={code: paths[code] for code in ERROR_CODES}
     )

@@ -1,10 +1,9 @@
 """The record migration as one Spark plan.
 
 Records are standardised, enriched from three lookups, passed through the
-record rules, then annotated once with every check. The target, the five
-rejection logs, both export gates and the reconciliation are all filters or
-aggregates over that single annotated frame, so one pass over the data feeds
-every output and no record goes through the driver.
+record rules, then checked. The target, the five rejection logs, both export
+gates and the reconciliation are all filters or aggregates over that single
+enrichment. Only the outputs that depend on repeated keys join them.
 """
 
 from __future__ import annotations
@@ -25,7 +24,8 @@ from ledgerlift.functions.text import (
     upsert_key,
 )
 from ledgerlift.operators.headers import normalize_column_names, require_columns
-from ledgerlift.operators.lookups import bounded_broadcast, left_lookup
+from ledgerlift.operators.lookups import left_lookup, splittable_key
+from ledgerlift.session import new_work_dir, store
 from ledgerlift.spec import (
     DEFAULT_SPEC,
     ERR_CUSTOMER,
@@ -41,6 +41,19 @@ from ledgerlift.spec import (
 STREET_COLUMNS = ("Street_1", "Street_2", "Street_3")
 RECORD_REQUIRED = ("External_ID", "Source_Status", "Legacy_System_ID", "Customer_ID", "Region_Code")
 
+# Enriched columns that the checks, gates and error messages read.
+CHECKED_COLUMNS = (
+    "Target_External_ID",
+    "External_ID",
+    "Legacy_System_ID",
+    "Region_Code",
+    "City_Code",
+    "Source_Status",
+    "Target_Status",
+    "Clean_Customer_ID",
+    "registry_id",
+)
+
 # Helper columns of the annotated frame; never part of an output.
 DUP_COUNT = "duplicate_count"
 DUP_IDS = "source_external_ids"
@@ -137,21 +150,6 @@ def prepare_registry(raw: DataFrame, spec: MigrationSpec = DEFAULT_SPEC) -> Data
     return require_columns(df, ("registry_id",), "registry")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    A large extract already arrives in thousands of splits and is left as
-    it is; a small file with one row group would otherwise run every record
-    rule in a single task.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan's partitioning
-        return df
-    return df.repartition(target) if current < target else df
-
-
 # ---------------------------------------------------------------- enrichment
 
 def enrich(
@@ -175,7 +173,7 @@ def enrich(
     region_key = normalize_code("Region_Code") if spec.region_match == "normalized" else F.col("Region_Code")
     df = records.withColumn("_region_key", region_key)
     df = left_lookup(df, accounts, "Legacy_System_ID", "Legacy_System_ID")
-    df = left_lookup(df, bounded_broadcast(geography, spec.lookup_broadcast_rows), "_region_key", "_region_key")
+    df = left_lookup(df, geography, "_region_key", "_region_key")
     df = left_lookup(df, registry, "Clean_Customer_ID", "registry_id", keep_lookup_key=True)
 
     streets = [F.coalesce(F.col(f"_{n}"), F.lit("")).alias(n) for n in STREET_COLUMNS]
@@ -210,28 +208,37 @@ def duplicate_keys(target: DataFrame, key: str = "Target_External_ID", scope: tu
     )
 
 
+def check_rows(enriched: DataFrame, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
+    """Add the missing fields and a flag for each of the four checks that look at one row."""
+    return enriched.withColumn(MISSING, missing_fields(spec.required_fields)).withColumns(
+        {
+            _FLAG[ERR_REGION]: F.col("City_Code").isNull(),
+            _FLAG[ERR_CUSTOMER]: F.col("registry_id").isNull(),
+            _FLAG[ERR_STATUS]: F.col("Target_Status").isNull(),
+            _FLAG[ERR_MANDATORY]: F.size(MISSING) > 0,
+        }
+    )
+
+
 def annotate(
     enriched: DataFrame,
+    dups: DataFrame,
     spec: MigrationSpec = DEFAULT_SPEC,
+    key: str = "Target_External_ID",
     scope: tuple[str, ...] = (),
-    dups: DataFrame | None = None,
 ) -> DataFrame:
     """Add duplicate info, missing fields, one flag per check and the error-code array.
 
-    ``dups`` is the result of ``duplicate_keys`` when it was already computed.
+    ``dups`` is the result of ``duplicate_keys`` for the same key and scope.
     """
-    if dups is None:
-        dups = duplicate_keys(enriched, scope=scope)
-    df = enriched.join(dups, [*scope, "Target_External_ID"], "left").select(*enriched.columns, DUP_COUNT, DUP_IDS)
-    df = df.withColumn(MISSING, missing_fields(spec.required_fields))
-    flags = {
-        _FLAG[ERR_REGION]: F.col("City_Code").isNull(),
-        _FLAG[ERR_CUSTOMER]: F.col("registry_id").isNull(),
-        _FLAG[ERR_STATUS]: F.col("Target_Status").isNull(),
-        _FLAG[ERR_DUPLICATE]: F.col(DUP_COUNT).isNotNull(),
-        _FLAG[ERR_MANDATORY]: F.size(MISSING) > 0,
-    }
-    df = df.withColumns(flags)
+    renamed = dups.select(
+        splittable_key(key).alias("_dup_key"), *[F.col(c).alias(f"_dup_{c}") for c in scope], DUP_COUNT, DUP_IDS
+    )
+    same = F.col(key) == F.col("_dup_key")
+    for c in scope:
+        same = same & (F.col(c) == F.col(f"_dup_{c}"))
+    df = enriched.join(renamed, same, "left").select(*enriched.columns, DUP_COUNT, DUP_IDS)
+    df = check_rows(df, spec).withColumn(_FLAG[ERR_DUPLICATE], F.col(DUP_COUNT).isNotNull())
     errors = F.array_compact(F.array(*[F.when(F.col(_FLAG[c]), F.lit(c)) for c in ERROR_CODES]))
     return df.withColumn(ERRORS, errors)
 
@@ -251,7 +258,7 @@ def error_flag(code: str) -> Column:
     return F.col(_FLAG[code])
 
 
-def error_message(code: str) -> Column:
+def error_message(code: str, key: str = "Target_External_ID") -> Column:
     if code == ERR_REGION:
         return F.concat(F.lit("No region mapping found for Region_Code="), null_text("Region_Code"))
     if code == ERR_CUSTOMER:
@@ -259,7 +266,7 @@ def error_message(code: str) -> Column:
     if code == ERR_STATUS:
         return F.concat(F.lit("Invalid or unmapped Source_Status="), null_text("Source_Status"))
     if code == ERR_DUPLICATE:
-        return F.concat(F.lit("Duplicate target external ID: "), null_text("Target_External_ID"))
+        return F.concat(F.lit("Duplicate target external ID: "), null_text(key))
     if code == ERR_MANDATORY:
         return F.concat(F.lit("Missing mandatory fields: "), F.array_join(MISSING, ", "))
     raise ValueError(code)
@@ -275,12 +282,12 @@ def log_columns(code: str, enriched_columns: list[str]) -> list[str]:
     return target + [MISSING]
 
 
-def rejection_log(annotated: DataFrame, code: str, enriched_columns: list[str]) -> DataFrame:
+def rejection_log(checked: DataFrame, code: str, enriched_columns: list[str], key: str = "Target_External_ID") -> DataFrame:
     """Rows failing one check, with that log's columns and its error columns."""
-    return annotated.where(error_flag(code)).select(
+    return checked.where(error_flag(code)).select(
         *log_columns(code, enriched_columns),
         F.lit(code).alias("error_code"),
-        error_message(code).alias("error_message"),
+        error_message(code, key).alias("error_message"),
     )
 
 
@@ -314,8 +321,9 @@ class MigrationInputs:
 class MigrationRun:
     """Lazily built frames of one migration run under one rule spec.
 
-    ``enriched`` and ``annotated`` are plans; call :meth:`materialize` to cut
-    the lineage once (reliable checkpoint) before several outputs read them.
+    ``enriched``, ``duplicates`` and ``annotated`` are plans; call
+    :meth:`materialize` before several outputs read them. ``duplicate_key``
+    names the target column whose repeated values are duplicates.
     """
 
     def __init__(
@@ -324,18 +332,17 @@ class MigrationRun:
         spec: MigrationSpec = DEFAULT_SPEC,
         records_standardized: bool = False,
         duplicate_scope: tuple[str, ...] = (),
+        duplicate_key: str = "Target_External_ID",
     ):
         self.spec = spec
         self.duplicate_scope = duplicate_scope
+        self.duplicate_key = duplicate_key
         self.inputs = inputs
         self._records_standardized = records_standardized
-        self._annotated_override: DataFrame | None = None
-        self._enriched_staged = False
 
     @cached_property
     def records(self) -> DataFrame:
-        records = self.inputs.records if self._records_standardized else standardize_records(self.inputs.records, self.spec)
-        return spread(records)
+        return self.inputs.records if self._records_standardized else standardize_records(self.inputs.records, self.spec)
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -347,100 +354,54 @@ class MigrationRun:
             self.spec,
         )
 
-    @property
-    def enriched_columns(self) -> list[str]:
-        return self.enriched.columns
-
-    @property
-    def annotated(self) -> DataFrame:
-        if self._annotated_override is not None:
-            return self._annotated_override
-        return self._annotated
-
     @cached_property
-    def _annotated(self) -> DataFrame:
-        return annotate(self.enriched, self.spec, self.duplicate_scope)
+    def duplicates(self) -> DataFrame:
+        return duplicate_keys(self.enriched, self.duplicate_key, self.duplicate_scope)
 
-    @property
-    def is_materialized(self) -> bool:
-        return self._annotated_override is not None
+    @cached_property
+    def annotated(self) -> DataFrame:
+        return annotate(self.enriched, self.duplicates, self.spec, self.duplicate_key, self.duplicate_scope)
 
-    def stage_enriched(self, path: str | None = None) -> "MigrationRun":
+    def stage_enriched(self, path: str | None = None, columns: tuple[str, ...] = ()) -> "MigrationRun":
         """Write the enriched rows once and read every later step from that table.
 
-        The duplicate aggregate and the join back both read the enrichment;
-        from a staged table the aggregate scans two columns and the lookup
-        joins run once, instead of once per branch. The table lives in the
-        shared folder and is overwritten whole, so it also cuts the lineage.
+        ``columns`` limits the table to what the checks need plus these columns;
+        by default all are kept.
         """
-        if self._enriched_staged:
-            return self
-        from ledgerlift.session import new_work_dir
-
-        spark = self.enriched.sparkSession
-        path = path or new_work_dir(spark, "enriched")
-        self.enriched.write.mode("overwrite").parquet(path)
-        self.__dict__["enriched"] = spark.read.parquet(path)
-        self.__dict__.pop("_annotated", None)
-        self._enriched_staged = True
+        enriched = self.enriched
+        if columns:
+            needed = {*CHECKED_COLUMNS, *self.spec.required_fields, *columns, self.duplicate_key}
+            enriched = enriched.select(*[c for c in enriched.columns if c in needed])
+        path = path or new_work_dir(enriched.sparkSession, "enriched")
+        for stale in ("duplicates", "annotated"):
+            self.__dict__.pop(stale, None)
+        self.enriched = store(enriched, path)
         return self
 
-    def materialize(self, path: str | None = None) -> "MigrationRun":
-        """Prepare the run for several outputs: every check is computed from staged tables.
-
-        The enrichment is staged, then the repeated keys are aggregated once
-        and staged too. When that key table provably fits a broadcast (at most
-        ``spec.lookup_broadcast_rows`` rows), each output joins it by
-        broadcast, with no shuffle and no second copy of the data. Otherwise
-        the annotated rows are written once and every output scans them. All
-        tables live in the shared folder and are overwritten whole, so a rerun
-        after a stop starts clean.
-        """
-        from ledgerlift.session import new_work_dir
-
-        if self.is_materialized:
-            return self
-        spark = self.enriched.sparkSession
-        path = path or new_work_dir(spark, "annotated")
-        self.stage_enriched(f"{path}_enriched")
-        duplicate_keys(self.enriched, scope=self.duplicate_scope).write.mode("overwrite").parquet(f"{path}_duplicates")
-        dups = spark.read.parquet(f"{path}_duplicates")
-        small = bounded_broadcast(dups, self.spec.lookup_broadcast_rows)
-        if small is not dups:
-            self._annotated_override = annotate(self.enriched, self.spec, self.duplicate_scope, small)
-            return self
-        annotate(self.enriched, self.spec, self.duplicate_scope, dups).write.mode("overwrite").parquet(path)
-        self._annotated_override = spark.read.parquet(path)
+    def materialize(self, path: str | None = None, columns: tuple[str, ...] = ()) -> "MigrationRun":
+        """Store the enrichment and its repeated keys under ``path``, so each is computed once for all outputs."""
+        path = path or new_work_dir(self.enriched.sparkSession, "run")
+        self.stage_enriched(f"{path}/enriched", columns)
+        self.duplicates = store(self.duplicates, f"{path}/duplicates")
         return self
 
     # outputs ---------------------------------------------------------
     def target(self, extra: tuple[str, ...] = ()) -> DataFrame:
-        return project_target(self.annotated, extra)
+        return project_target(self.enriched, extra)
 
     def export_reference(self, extra: tuple[str, ...] = ()) -> DataFrame:
-        """Reference-gate export. It needs no duplicate pass, so an unstaged run reads the enrichment directly."""
-        source = self.annotated if self.is_materialized else self.enriched
-        return project_target(source.where(reference_gate_condition()), extra)
+        return project_target(self.enriched.where(reference_gate_condition()), extra)
 
     def export_strict(self, extra: tuple[str, ...] = ()) -> DataFrame:
         return project_target(self.annotated.where(strict_gate_condition(self.spec)), extra)
 
     def log(self, code: str) -> DataFrame:
-        return rejection_log(self.annotated, code, self.enriched_columns)
+        """One rejection log; only the duplicate log joins the repeated keys."""
+        checked = self.annotated if code == ERR_DUPLICATE else check_rows(self.enriched, self.spec)
+        return rejection_log(checked, code, self.enriched.columns, self.duplicate_key)
 
     def logs(self) -> dict[str, DataFrame]:
         return {code: self.log(code) for code in ERROR_CODES}
 
-    def enriched_log(self, code: str) -> DataFrame:
-        """Region, customer or status log computed from the enriched frame alone (no duplicate pass)."""
-        flags = {
-            ERR_REGION: F.col("City_Code").isNull(),
-            ERR_CUSTOMER: F.col("registry_id").isNull(),
-            ERR_STATUS: F.col("Target_Status").isNull(),
-        }
-        return self.enriched.where(flags[code]).select(
-            *self.enriched_columns, F.lit(code).alias("error_code"), error_message(code).alias("error_message")
-        )
-
     def long_rejections(self, extra: tuple[str, ...] = ()) -> DataFrame:
         return long_rejections(self.annotated, extra)

@@ -14,6 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.operators.lookups import splittable_key
 from ledgerlift.spec import TARGET_COLUMNS
 
 KEY = "Target_External_ID"
@@ -37,21 +38,22 @@ def latest_per_key(rows: DataFrame, order: Sequence[str], key: str = KEY, carry:
     return picked.select(key, *[F.col(f"_best.{c}").alias(c) for c in carry])
 
 
-def unique_batch_rows(batch_export: DataFrame, batch_id: int | Column) -> DataFrame:
-    """A batch's exported rows reduced to one per key: latest ``Changed_At``, then greatest target values."""
-    target_cols = [c for c in TARGET_COLUMNS if c != KEY]
-    best = latest_per_key(batch_export, ["Changed_At", *target_cols], carry=target_cols)
-    batch = batch_id if isinstance(batch_id, Column) else F.lit(batch_id)
-    return best.select(*TARGET_COLUMNS, batch.cast("bigint").alias(LAST_BATCH))
+def kept_rows(changes_export: DataFrame) -> DataFrame:
+    """The row each batch keeps per key: latest ``Changed_At``, then greatest target values."""
+    values = [c for c in TARGET_COLUMNS if c != KEY]
+    best = changes_export.groupBy(KEY, "Batch_ID").agg(_struct_max(["Changed_At", *values], values).alias("_best"))
+    return best.select(
+        KEY, *[F.col(f"_best.{c}").alias(c) for c in values], F.col("Batch_ID").cast("bigint").alias(LAST_BATCH)
+    )
 
 
 def apply_batch(snapshot: DataFrame, batch_rows: DataFrame) -> DataFrame:
     """Replace every snapshot row whose key the batch carries; keep all others.
 
-    ``batch_rows`` must already be unique per key (see ``unique_batch_rows``).
+    ``batch_rows`` must already be unique per key (see ``kept_rows``).
     """
-    keys = batch_rows.select(KEY).distinct()
-    kept = snapshot.join(keys, KEY, "left_anti")
+    keys = batch_rows.select(splittable_key(KEY).alias("_changed"))
+    kept = snapshot.join(keys, F.col(KEY) == F.col("_changed"), "left_anti")
     return kept.select(*TARGET_COLUMNS, LAST_BATCH).unionByName(batch_rows.select(*TARGET_COLUMNS, LAST_BATCH))
 
 

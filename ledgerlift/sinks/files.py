@@ -12,7 +12,7 @@ from datetime import datetime
 from typing import Mapping, Sequence
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -83,6 +83,21 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return write_table(df, path, fmt="csv", mode=mode)
 
 
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """A folder written by ``write_csv`` as text columns, exactly as written; NULL comes back as ''."""
+    raw = spark.read.csv(
+        path,
+        schema=", ".join(f"`{c}` string" for c in columns),
+        header=True,
+        multiLine=True,
+        escape='"',
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    return raw.na.fill("")
+
+
 def write_json_logs(logs: Mapping[str, DataFrame], base_path: str) -> dict[str, str]:
     """One JSON-lines folder per log at ``<base>/<name>``, each overwritten whole."""
     paths = {}

@@ -12,6 +12,7 @@ whose cell count differs from the header's.
 from __future__ import annotations
 
 import re
+from itertools import islice
 from typing import Iterator, Sequence
 
 import pyarrow as pa
@@ -22,6 +23,9 @@ from ledgerlift.spec import DEFAULT_NA_TOKENS
 
 LEGACY_CSV_COLUMNS = ("ID_migration", "Status", "System_ID", "National_ID", "Region_Code")
 
+# Records handed to Spark at a time, however large their file is.
+BATCH_RECORDS = 4096
+
 _SPECIAL = re.compile(r'[",\n]')
 
 RECORD_SCHEMA = (
@@ -120,22 +124,19 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     to match cells to column names.
     """
     for batch in batches:
-        out: dict[str, list] = {f.name: [] for f in _ARROW_SCHEMA}
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             records = split_records(content or "")
             first = next(records, None)
             if first is None:
                 continue
             header = first[2]
-            for line, raw, cells in records:
-                out["source_path"].append(path)
-                out["line_number"].append(line)
-                out["cell_count"].append(len(cells))
-                out["raw_record"].append(raw)
-                out["cells"].append(cells)
-                out["header"].append(header)
-                out["header_count"].append(len(header))
-        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
+            while part := list(islice(records, BATCH_RECORDS)):
+                lines, raws, cells = zip(*part)
+                n = len(part)
+                columns = [[path] * n, lines, [len(c) for c in cells], raws, cells, [header] * n, [len(header)] * n]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values, f.type) for values, f in zip(columns, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA
+                )
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -161,7 +162,16 @@ def scan_csv_strings(
     lacks is ''); empty cells and ``na_tokens`` become ''. Values are not
     trimmed.
     """
-    recs = csv_records(files).where(F.col("cell_count") == F.col("header_count"))
+    return good_records(csv_records(files), columns, na_tokens)
+
+
+def good_records(
+    records: DataFrame,
+    columns: Sequence[str] = LEGACY_CSV_COLUMNS,
+    na_tokens: Sequence[str] = DEFAULT_NA_TOKENS,
+) -> DataFrame:
+    """``scan_csv_strings`` over records that are already split."""
+    recs = records.where(F.col("cell_count") == F.col("header_count"))
 
     def cell(name: str) -> F.Column:
         pos = F.array_position(F.col("header"), F.lit(name))
@@ -179,5 +189,10 @@ def text_files(spark, folder: str) -> DataFrame:
 
 def quarantine_bad_rows(files: DataFrame) -> DataFrame:
     """Records with fewer or more cells than their file's header."""
-    recs = csv_records(files).where(F.col("cell_count") != F.col("header_count"))
+    return bad_records(csv_records(files))
+
+
+def bad_records(records: DataFrame) -> DataFrame:
+    """``quarantine_bad_rows`` over records that are already split."""
+    recs = records.where(F.col("cell_count") != F.col("header_count"))
     return recs.select("source_path", "line_number", "cell_count", "raw_record")

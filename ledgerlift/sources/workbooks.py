@@ -14,6 +14,8 @@ import io
 import re
 import zipfile
 from datetime import date, timedelta
+from decimal import Decimal
+from itertools import islice
 from typing import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
@@ -118,12 +120,17 @@ class Workbook:
             return raw
         if int(c.get("s", "0")) in self.date_styles:
             return (_EXCEL_EPOCH + timedelta(days=int(number // 1))).isoformat()
-        if number.is_integer() and abs(number) < 1e15:
-            return str(int(number))
+        if number.is_integer():
+            return str(int(Decimal(raw.strip())))
         return raw
 
     def sheet_cells(self, index: int) -> Iterator[tuple[int, dict[int, str]]]:
         """``(row_number, {column_number: text})`` for every row element of a sheet, in order."""
+        for row_number, cells, _ in self.typed_cells(index):
+            yield row_number, cells
+
+    def typed_cells(self, index: int) -> Iterator[tuple[int, dict[int, str], list[int]]]:
+        """As ``sheet_cells``, with the numbers of the columns whose cell is stored as text."""
         _, part = self.sheets[index]
         root = self._xml(part)
         if root is None:
@@ -135,6 +142,7 @@ class Workbook:
         for row in data.findall(f"{_MAIN}row"):
             row_number = int(row.get("r")) if row.get("r") else row_number + 1
             cells: dict[int, str] = {}
+            texts: list[int] = []
             col = 0
             for c in row.findall(f"{_MAIN}c"):
                 ref = c.get("r")
@@ -143,7 +151,9 @@ class Workbook:
                 text = self._cell_text(c)
                 if text is not None:
                     cells[col] = text
-            yield row_number, cells
+                    if c.get("t") in ("s", "inlineStr", "str"):
+                        texts.append(col)
+            yield row_number, cells, texts
 
 
 def _clean_header(name: str) -> str:
@@ -156,32 +166,45 @@ _ROWS_ARROW = pa.schema(
         ("sheet_row", pa.int64()),
         ("header", pa.list_(pa.string())),
         ("cells", pa.list_(pa.string())),
+        ("text_columns", pa.list_(pa.int32())),
     ]
 )
-ROWS_SCHEMA = "source_path string, sheet_row bigint, header array<string>, cells array<string>"
+ROWS_SCHEMA = "source_path string, sheet_row bigint, header array<string>, cells array<string>, text_columns array<int>"
 
+# Rows handed to Spark at a time, however large their sheet is.
+BATCH_ROWS = 4096
 
-def _decode_first_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: the rows after the header of each workbook's first sheet."""
-    for batch in batches:
-        out: dict[str, list] = {f.name: [] for f in _ROWS_ARROW}
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            book = Workbook(content)
-            if not book.sheets:
-                continue
-            rows = {r: cells for r, cells in book.sheet_cells(0) if cells}
-            if not rows:
-                continue
-            head = rows.get(1, {})
-            width = max(head) if head else 0
-            header = [_clean_header(head.get(i, "")) for i in range(1, width + 1)]
-            for r in range(2, max(rows) + 1):
-                cells = rows.get(r, {})
-                out["source_path"].append(path)
-                out["sheet_row"].append(r)
-                out["header"].append(header)
-                out["cells"].append([cells.get(i, "").strip() for i in range(1, width + 1)])
-        yield pa.RecordBatch.from_pydict(out, schema=_ROWS_ARROW)
+
+def _rows_after_header(path: str, book: Workbook, index: int) -> Iterator[tuple]:
+    """The rows of one sheet below its header, blank ones up to the last used row included."""
+    rows = {r: (cells, texts) for r, cells, texts in book.typed_cells(index) if cells}
+    head = {i: _clean_header(text) for i, text in rows.get(1, ({}, ()))[0].items()}
+    header = [head.get(i, "") for i in range(1, max((i for i, name in head.items() if name), default=0) + 1)]
+    for r in range(2, max(rows, default=0) + 1):
+        cells, texts = rows.get(r, ({}, ()))
+        filled = {i: text.strip() for i, text in cells.items() if text.strip()}
+        yield path, r, header, [filled.get(i, "") for i in range(1, max(filled, default=0) + 1)], [i for i in texts if i in filled]
+
+
+def _decode_sheets(sheet: str | None):
+    """``mapInArrow`` body: the rows below the header of each workbook's sheet (None: the first one)."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                book = Workbook(content)
+                names = [name for name, _ in book.sheets]
+                if sheet is not None and sheet not in names:
+                    raise ValueError(f"{path} has no sheet {sheet!r}, only {names}")
+                if not names:
+                    continue
+                rows = _rows_after_header(path, book, 0 if sheet is None else names.index(sheet))
+                while part := list(islice(rows, BATCH_ROWS)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(values, f.type) for values, f in zip(zip(*part), _ROWS_ARROW)], schema=_ROWS_ARROW
+                    )
+
+    return decode
 
 
 _SHEETS_ARROW = pa.schema(
@@ -221,22 +244,53 @@ def binary_files(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> Data
     return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
 
 
-def scan_workbooks(files: DataFrame, columns: Sequence[str] = WORKBOOK_RECORD_COLUMNS) -> DataFrame:
-    """First-sheet rows of every workbook as non-NULL strings, keyed by ``source_path`` and ``sheet_row``.
+def sheet_rows(files: DataFrame, sheet: str | None = None) -> DataFrame:
+    """The rows below the header of one sheet of every workbook, as cell arrays."""
+    return files.select("path", "content").mapInArrow(_decode_sheets(sheet), ROWS_SCHEMA)
+
 
-    Header names are cleaned (NBSP to space, ends stripped) and matched to
-    ``columns``; a column the header lacks is ''. Blank rows up to the last
-    used row are kept.
+def scan_workbooks(files: DataFrame, columns: Sequence[str] = WORKBOOK_RECORD_COLUMNS, sheet: str | None = None) -> DataFrame:
+    """Rows of one sheet of every workbook as non-NULL strings, keyed by ``source_path`` and ``sheet_row``.
+
+    ``sheet`` names the sheet (default: the first one); a workbook without it
+    fails the read. Header names are cleaned (NBSP to space, ends stripped)
+    and matched to ``columns``; a column the header lacks is ''. Blank rows up
+    to the last used row are kept.
     """
-    rows = files.select("path", "content").mapInArrow(_decode_first_sheets, ROWS_SCHEMA)
+    return named_columns(sheet_rows(files, sheet), columns)
+
+
+def named_columns(rows: DataFrame, columns: Sequence[str] = WORKBOOK_RECORD_COLUMNS) -> DataFrame:
+    """Cell arrays of ``sheet_rows`` as the named ``columns``."""
 
     def cell(name: str) -> F.Column:
         pos = F.array_position(F.col("header"), F.lit(name))
-        return F.coalesce(F.when(pos > 0, F.element_at(F.col("cells"), pos.cast("int"))), F.lit(""))
+        return F.coalesce(F.when(pos > 0, F.get(F.col("cells"), pos.cast("int") - 1)), F.lit(""))
 
     return rows.select("source_path", "sheet_row", *[cell(c).alias(c) for c in columns])
 
 
+def row_faults(date_column: str = "Extract_Date") -> F.Column:
+    """Why a row of ``sheet_rows`` can't be trusted, sorted; empty for a sound row.
+
+    A filled cell beyond the header may have moved the others to the right, and
+    a date stored as text can't be read as a date.
+    """
+    at = F.array_position(F.col("header"), F.lit(date_column)).cast("int")
+    return F.array_compact(
+        F.array(
+            F.when(F.size("cells") > F.size("header"), F.lit("cell_beyond_header")),
+            F.when((at > 0) & F.array_contains("text_columns", at), F.lit("text_in_date_cell")),
+        )
+    )
+
+
+def quarantine_bad_rows(files: DataFrame, date_column: str = "Extract_Date") -> DataFrame:
+    """First-sheet rows with a fault, their reasons and all their cells."""
+    rows = sheet_rows(files).withColumn("reasons", row_faults(date_column))
+    return rows.where(F.size("reasons") > 0).select("source_path", "sheet_row", "reasons", "cells")
+
+
 def list_workbook_sheets(files: DataFrame) -> DataFrame:
     """Every sheet of every workbook with its used row and column counts."""
     return files.select("path", "content").mapInArrow(_decode_sheet_inventory, SHEETS_SCHEMA)

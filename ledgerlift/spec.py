@@ -112,7 +112,6 @@ class MigrationSpec:
     key_parts: tuple[str, ...] = ("Region_Code", "External_ID")
     region_match: str = "raw"
     blocking_codes: tuple[str, ...] = ERROR_CODES
-    lookup_broadcast_rows: int = 100_000
 
     def __post_init__(self) -> None:
         if self.region_match not in ("raw", "normalized"):

@@ -21,7 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from ledgerlift.plans.migration import MigrationInputs, MigrationRun, missing_fields
+from ledgerlift.plans.migration import (
+    CHECKED_COLUMNS,
+    MigrationInputs,
+    MigrationRun,
+    annotate,
+    duplicate_keys,
+    long_rejections,
+    missing_fields,
+)
 from ledgerlift.plans.upsert import LAST_BATCH, fold_batches
 from ledgerlift.spec import (
     DEFAULT_SPEC,
@@ -62,9 +70,9 @@ class Lookups:
     geography: DataFrame
     registry: DataFrame
 
-    def run_for(self, records: DataFrame, spec: MigrationSpec, duplicate_scope: tuple[str, ...] = ()) -> MigrationRun:
+    def run_for(self, records: DataFrame, spec: MigrationSpec) -> MigrationRun:
         inputs = MigrationInputs(records=records, accounts=self.accounts, geography=self.geography, registry=self.registry)
-        return MigrationRun(inputs, spec, duplicate_scope=duplicate_scope)
+        return MigrationRun(inputs, spec)
 
 
 def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -77,6 +85,17 @@ def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def batch_ids(micro: DataFrame) -> list[int]:
+    """The delivery batches of a micro-batch."""
+    return [r[0] for r in micro.select("Batch_ID").distinct().collect()]
+
+
+def _write_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Replace only the partitions that ``rows`` has, so a replayed micro-batch overwrites its own rows."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions).parquet(path)
+
+
 def applied_batches(spark: SparkSession, progress_dir: str) -> dict[int, str]:
     """Applied step (0 is the seed) -> folder it wrote (one small read)."""
     progress = read_parquet_if_present(spark, progress_dir)
@@ -166,16 +185,11 @@ def landing_batch_writer(landing: str):
         rows = micro.select(*CHANGE_COLUMNS).distinct()
         landed = read_parquet_if_present(spark, landing)
         if landed is not None:
-            landed = landed.where(F.col("_epoch") < epoch).select(*CHANGE_COLUMNS)
+            same_batches = F.col("Batch_ID").isin(batch_ids(micro))
+            landed = landed.where((F.col("_epoch") < epoch) & same_batches).select(*CHANGE_COLUMNS)
             cond = [rows[c].eqNullSafe(landed[c]) for c in CHANGE_COLUMNS]
             rows = rows.join(landed, cond, "left_anti")
-        (
-            rows.withColumn("_epoch", F.lit(epoch).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("Batch_ID", "_epoch")
-            .parquet(landing)
-        )
+        _write_partitions(rows.withColumn("_epoch", F.lit(epoch).cast("bigint")), landing, "Batch_ID", "_epoch")
 
     return land
 
@@ -194,10 +208,11 @@ def start_rejection_log_stream(
     spec: MigrationSpec = DEFAULT_SPEC,
     trigger: dict = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Append each delivered batch's rejection rows (duplicates sought within the batch).
+    """Keep each delivered batch's rejection rows (duplicates sought within the batch).
 
-    Rows are written under ``Batch_ID``/epoch partitions in dynamic overwrite
-    mode, so a replayed micro-batch replaces exactly what it wrote before.
+    The checked columns of every micro-batch are kept, and the logs of the
+    batches it belongs to are written anew from them, so that a batch that
+    arrives in parts gets the same log as one that arrives whole.
     """
     append = rejection_log_batch_writer(lookups, logs_root, spec)
     return changes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -207,15 +222,22 @@ def rejection_log_batch_writer(lookups: Lookups, logs_root: str, spec: Migration
     """The ``foreachBatch`` function of ``start_rejection_log_stream``; safe to call again for a replayed epoch."""
 
     def append(micro: DataFrame, epoch: int) -> None:
-        run = lookups.run_for(micro, spec, duplicate_scope=("Batch_ID",))
-        long = run.long_rejections(("Batch_ID",)).withColumn("_epoch", F.lit(epoch).cast("bigint"))
-        long.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Batch_ID", "_epoch").parquet(logs_root)
+        touched = batch_ids(micro)
+        if not touched:
+            return
+        columns = dict.fromkeys([*CHECKED_COLUMNS, *spec.required_fields, "Batch_ID"])
+        part = lookups.run_for(micro, spec).enriched.select(*columns, F.lit(epoch).cast("bigint").alias("_epoch"))
+        _write_partitions(part, f"{logs_root}/rows", "Batch_ID", "_epoch")
+        stored = micro.sparkSession.read.schema(part.schema).parquet(f"{logs_root}/rows")
+        rows = stored.where(F.col("Batch_ID").isin(touched) & (F.col("_epoch") <= epoch)).drop("_epoch")
+        dups = duplicate_keys(rows, scope=("Batch_ID",))
+        _write_partitions(long_rejections(annotate(rows, dups, spec, scope=("Batch_ID",)), ("Batch_ID",)), f"{logs_root}/logs", "Batch_ID")
 
     return append
 
 
 def read_rejection_logs(spark: SparkSession, logs_root: str) -> DataFrame:
-    df = spark.read.parquet(logs_root)
+    df = spark.read.parquet(f"{logs_root}/logs")
     return df.select(
         F.col("Batch_ID").cast("bigint"), "Target_External_ID", "External_ID", "Legacy_System_ID", "Region_Code", "error_code", "error_message"
     )
@@ -245,10 +267,10 @@ def start_windowed_error_counts(
 
     A row is dropped when its ``Changed_At`` is more than ``lateness`` before
     the newest ``Changed_At`` of all earlier delivery batches. That horizon is
-    event-time state kept in ``<counts_root>/_horizon`` per epoch (a single
-    value), so it is exact at row level and survives restarts. Within a
-    micro-batch the horizon of each delivery batch comes from one collected
-    maximum per batch. Partial counts per epoch are summed when read.
+    event-time state kept in ``<counts_root>/_horizon`` (one value per delivery
+    batch and epoch), so it is exact at row level, survives restarts and never
+    counts a batch's own earlier part. Partial counts per epoch are summed when
+    read.
     """
     count = windowed_count_batch_writer(lookups, counts_root, lateness, window, spec)
     return changes.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -264,13 +286,11 @@ def windowed_count_batch_writer(
     def count(micro: DataFrame, epoch: int) -> None:
         spark = micro.sparkSession
         state = read_parquet_if_present(spark, horizon_dir)
-        prev = None if state is None else state.where(F.col("_epoch") < epoch).agg(F.max("horizon")).first()[0]
-        # One value per delivery batch in this micro-batch: a handful of timestamps.
-        newest = {r[0]: r[1] for r in micro.groupBy("Batch_ID").agg(F.max("Changed_At")).collect()}
-        horizon_of, running = {}, prev
-        for b in sorted(newest):
-            horizon_of[b] = running
-            running = newest[b] if running is None else max(running, newest[b])
+        own = micro.groupBy("Batch_ID").agg(F.max("Changed_At").alias("newest"))
+        seen = own if state is None else own.unionByName(state.where(F.col("_epoch") < epoch).select("Batch_ID", "newest"))
+        # One value per delivery batch: a handful of timestamps.
+        newest = {r[0]: r[1] for r in seen.groupBy("Batch_ID").agg(F.max("newest")).collect()}
+        horizon_of = {b: max((t for other, t in newest.items() if other < b), default=None) for b in batch_ids(micro)}
         horizon = F.lit(None).cast("timestamp")
         for b, h in horizon_of.items():
             if h is not None:
@@ -280,18 +300,9 @@ def windowed_count_batch_writer(
         run = lookups.run_for(kept, spec)
         checks = F.array_compact(F.array(*[F.when(check(spec), F.lit(code)) for code, check in ROW_CHECKS.items()]))
         failed = run.enriched.select(F.window("Changed_At", window).start.alias("window_start"), F.explode(checks).alias("error_code"))
-        (
-            failed.groupBy("window_start", "error_code")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("_epoch", F.lit(epoch).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_epoch")
-            .parquet(counts_dir)
-        )
-        spark.createDataFrame([(epoch, running)], "_epoch bigint, horizon timestamp").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("_epoch").parquet(horizon_dir)
+        counts = failed.groupBy("window_start", "error_code").agg(F.count(F.lit(1)).alias("rows"))
+        _write_partitions(counts.withColumn("_epoch", F.lit(epoch).cast("bigint")), counts_dir, "_epoch")
+        _write_partitions(own.withColumn("_epoch", F.lit(epoch).cast("bigint")), horizon_dir, "_epoch")
 
     return count
 

@@ -158,10 +158,6 @@ def test_header_cleaning_and_folding():
     assert clean_header("status") == "status"
 
 
-def test_rows_helper_sorts_nulls_first():
-    assert rows.__doc__
-
-
 def test_sample_per_code_is_bounded_member_and_repeatable(spark, sf_small):
     from ledgerlift.jobs.migration import migration_run, sample_rejections_per_code
 
@@ -205,19 +201,13 @@ def test_missing_required_column_stops_before_enrichment(spark, inputs):
         MigrationRun(broken).enriched
 
 
-def test_both_staging_paths_give_the_same_outputs(spark, sf_small):
+def test_stored_run_gives_the_outputs_of_the_plain_plan(spark, sf_small):
     from ledgerlift.catalog import migration_inputs
-    from ledgerlift.operators.lookups import bounded_broadcast
 
-    small = MigrationRun(migration_inputs(spark, sf_small)).materialize()
-    # A zero broadcast bound forces the path that writes the annotated rows.
-    large = MigrationRun(migration_inputs(spark, sf_small), replace(DEFAULT_SPEC, lookup_broadcast_rows=0)).materialize()
     def bag(df):
         return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
+    plain, stored = MigrationRun(migration_inputs(spark, sf_small)), MigrationRun(migration_inputs(spark, sf_small)).materialize()
     for code in ERROR_CODES:
-        assert bag(small.log(code)) == bag(large.log(code))
-    assert bag(small.export_strict()) == bag(large.export_strict())
-    probe = spark.range(3)
-    assert bounded_broadcast(probe, 2) is probe
-    assert bounded_broadcast(probe, 3) is not probe
+        assert bag(plain.log(code)) == bag(stored.log(code))
+    assert bag(plain.export_strict()) == bag(stored.export_strict())

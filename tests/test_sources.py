@@ -1,6 +1,8 @@
 import io
 import zipfile
 
+import pytest
+
 from ledgerlift.sources.csv_text import quarantine_bad_rows, scan_csv_strings, split_records
 from ledgerlift.sources.workbooks import Workbook, list_workbook_sheets, scan_workbooks
 from tests.conftest import rows
@@ -175,3 +177,25 @@ def test_record_scanner_round_trips_csv_writer_output():
         assert [cells for _, _, cells in split_records(text)] == records
 
     check()
+
+
+def test_named_sheet_columns_and_faulty_rows(spark):
+    from ledgerlift.sources.workbooks import quarantine_bad_rows
+
+    files = spark.createDataFrame([("w", bytearray(_xlsx()))], "path string, content binary")
+    assert rows(scan_workbooks(files, ("note", "other"), "notes")) == [("w", 2, "", ""), ("w", 3, "", "")]
+    with pytest.raises(Exception, match="has no sheet"):
+        scan_workbooks(files, ("a",), "absent").collect()
+    # In the notes sheet, row 3 has a cell to the right of the only header.
+    found = quarantine_bad_rows(files, date_column="Region_Code").collect()
+    assert [(r.sheet_row, r.reasons) for r in found] == [(2, ["text_in_date_cell"]), (4, ["text_in_date_cell"])]
+
+
+def test_a_large_file_is_handed_over_in_parts():
+    import pyarrow as pa
+
+    from ledgerlift.sources.csv_text import BATCH_RECORDS, _decode_batches
+
+    text = "a,b\n" + "1,2\n" * (2 * BATCH_RECORDS + 1)
+    parts = list(_decode_batches(iter([pa.RecordBatch.from_pydict({"path": ["f"], "content": [text]})])))
+    assert [p.num_rows for p in parts] == [BATCH_RECORDS, BATCH_RECORDS, 1]

@@ -101,3 +101,10 @@ def test_replayed_epochs_change_nothing(spark, out_dir):
     for epoch, micro in enumerate([b2, b1.limit(1), b1.subtract(b1.limit(1))]):
         write(micro, epoch)
     assert bag(read_upsert_target(spark, parts)) == bag(read_upsert_target(spark, target))
+
+    # Logs and counts of a batch in parts equal those of the whole batch.
+    for epoch, micro in enumerate([b1.limit(1), spark.createDataFrame(BATCH_1[1:], SCHEMA), b2]):
+        rejection_log_batch_writer(look, os.path.join(out_dir, "logs_parts"))(micro, epoch)
+        windowed_count_batch_writer(look, os.path.join(out_dir, "counts_parts"))(micro, epoch)
+    assert bag(read_rejection_logs(spark, os.path.join(out_dir, "logs_parts"))) == bag(read_rejection_logs(spark, logs))
+    assert bag(read_windowed_error_counts(spark, os.path.join(out_dir, "counts_parts"))) == got

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ledgerlift.plans.upsert import LAST_BATCH, apply_batch, fold_batches, snapshot_zero, unique_batch_rows
+from ledgerlift.plans.upsert import LAST_BATCH, apply_batch, fold_batches, kept_rows, snapshot_zero
 from ledgerlift.spec import TARGET_COLUMNS
 from tests.conftest import rows
 
@@ -61,7 +61,7 @@ def test_fold_equals_sequential_application(spark):
 def test_reapplying_a_batch_changes_nothing(spark):
     t = dt.datetime(2026, 4, 1)
     snap0 = snapshot_zero(spark.createDataFrame([target_row("K1", "Active"), target_row("K2", "Active")], SCHEMA))
-    batch = unique_batch_rows(changes(spark, [("K1", "Inactive", "s", 1, t), ("K5", "Active", "s", 1, t)]), 1)
+    batch = kept_rows(changes(spark, [("K1", "Inactive", "s", 1, t), ("K5", "Active", "s", 1, t)]))
     once = apply_batch(snap0, batch)
     twice = apply_batch(once, batch)
     assert rows(once) == rows(twice)
