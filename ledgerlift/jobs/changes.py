@@ -10,7 +10,7 @@ from ledgerlift.catalog import migration_inputs, read_table
 from ledgerlift.functions.text import normalize_code, upsert_key
 from ledgerlift.operators.lookups import splittable_key
 from ledgerlift.plans.migration import MigrationRun
-from ledgerlift.plans.upsert import KEY, LAST_BATCH, apply_batch, kept_rows, latest_per_key, snapshot_zero
+from ledgerlift.plans.upsert import KEY, LAST_BATCH, apply_batch, apply_in_buckets, kept_rows, latest_per_key, snapshot_zero
 from ledgerlift.session import new_work_dir, store
 from ledgerlift.spec import DEFAULT_SPEC, TARGET_COLUMNS, MigrationSpec
 
@@ -29,6 +29,14 @@ def change_batches_run(spark: SparkSession, base_dir: str, spec: MigrationSpec =
     return MigrationRun(migration_inputs(spark, base_dir, records=read_table(spark, base_dir, "legacy_updates")), spec)
 
 
+def stored_batches(spark: SparkSession, base_dir: str, output_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
+    """Write the rows every change batch keeps, one folder per batch, and read them back."""
+    path = f"{output_dir.rstrip('/')}/batches"
+    kept = kept_rows(change_batches_run(spark, base_dir, spec).export_reference(("Changed_At", "Batch_ID")))
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LAST_BATCH).parquet(path)
+    return spark.read.schema(kept.schema).parquet(path).select(*kept.columns)
+
+
 def stored_changes(
     spark: SparkSession, base_dir: str, output_dir: str, spec: MigrationSpec = DEFAULT_SPEC
 ) -> tuple[DataFrame, DataFrame]:
@@ -38,11 +46,8 @@ def stored_changes(
     there: the target after batch b is snapshot 0 with the batches up to b
     applied (``target_after``).
     """
-    base = output_dir.rstrip("/")
-    first = store(snapshot_zero(MigrationRun(migration_inputs(spark, base_dir), spec).export_reference()), f"{base}/snapshot_0")
-    kept = kept_rows(change_batches_run(spark, base_dir, spec).export_reference(("Changed_At", "Batch_ID")))
-    kept.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LAST_BATCH).parquet(f"{base}/batches")
-    return first, spark.read.schema(kept.schema).parquet(f"{base}/batches").select(*kept.columns)
+    first = snapshot_zero(MigrationRun(migration_inputs(spark, base_dir), spec).export_reference())
+    return store(first, f"{output_dir.rstrip('/')}/snapshot_0"), stored_batches(spark, base_dir, output_dir, spec)
 
 
 def target_after(first: DataFrame, kept: DataFrame, batch: int | None = None) -> DataFrame:
@@ -71,6 +76,21 @@ def upsert_target(
     return upsert_snapshots(spark, base_dir, output_dir or new_work_dir(spark, "upsert_target"), spec)[1]
 
 
+def upsert_target_buckets(
+    spark: SparkSession, base_dir: str, output_dir: str | None = None, spec: MigrationSpec = DEFAULT_SPEC, buckets: int = 32
+) -> DataFrame:
+    """The target of ``upsert_target``, stored in buckets of which each batch rewrites only those it changes.
+
+    Choose ``buckets`` so that one holds a few files; a batch that changes few
+    keys then costs a small part of the target.
+    """
+    folder = (output_dir or new_work_dir(spark, "upsert_target_buckets")).rstrip("/")
+    first = snapshot_zero(MigrationRun(migration_inputs(spark, base_dir), spec).export_reference())
+    return apply_in_buckets(first, stored_batches(spark, base_dir, folder, spec), f"{folder}/target", buckets).select(
+        *TARGET_COLUMNS, LAST_BATCH, "bucket", "Bucket_Batch_ID"
+    )
+
+
 def target_history(
     spark: SparkSession, base_dir: str, output_dir: str | None = None, spec: MigrationSpec = DEFAULT_SPEC
 ) -> DataFrame:

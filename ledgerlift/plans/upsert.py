@@ -9,16 +9,20 @@ and applying the same batch to its own result changes nothing.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.operators.lookups import splittable_key
+from ledgerlift.sinks.files import write_table
 from ledgerlift.spec import TARGET_COLUMNS
 
 KEY = "Target_External_ID"
 LAST_BATCH = "Last_Batch_ID"
+BUCKET = "bucket"
+BUCKET_BATCH = "Bucket_Batch_ID"
 
 
 def _struct_max(order: Sequence[str], carry: Sequence[str]) -> Column:
@@ -75,3 +79,41 @@ def fold_batches(snapshot: DataFrame, changes_export: DataFrame) -> DataFrame:
     best = latest_per_key(changes_export, ["Batch_ID", "Changed_At", *target_cols], carry=["Batch_ID", *target_cols])
     incoming = best.select(*TARGET_COLUMNS, F.col("Batch_ID").cast("bigint").alias(LAST_BATCH))
     return apply_batch(snapshot, incoming)
+
+
+def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add the bucket of each row, which follows from its key alone."""
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("bigint"))
+
+
+def apply_in_buckets(snapshot: DataFrame, kept: DataFrame, folder: str, buckets: int) -> DataFrame:
+    """Apply the batches of ``kept`` in order, each by rewriting only the buckets that hold its keys.
+
+    ``kept`` has one row per key and batch (see ``kept_rows``), with batch
+    numbers above 0. A batch writes its buckets' new versions into a folder of
+    its own and reads older versions only, so applying it again after a failure
+    gives the same files. The driver keeps one batch number per bucket.
+    """
+    spark = snapshot.sparkSession
+    layout = with_bucket(snapshot, buckets).withColumn(BUCKET_BATCH, F.lit(0).cast("bigint")).schema
+
+    def write(rows: DataFrame, batch: int) -> None:
+        write_table(with_bucket(rows, buckets), f"{folder}/{BUCKET_BATCH}={batch}", partition_by=BUCKET)
+
+    def read(versions: dict[int, int]) -> DataFrame:
+        paths = [f"{folder}/{BUCKET_BATCH}={batch}/{BUCKET}={bucket}" for bucket, batch in versions.items()]
+        rows = spark.read.schema(layout).option("basePath", folder).parquet(*paths) if paths else spark.createDataFrame([], layout)
+        return rows.select(*layout.names)
+
+    write(snapshot, 0)
+    filled = with_bucket(snapshot, buckets).schema
+    stored = spark.read.schema(filled).parquet(f"{folder}/{BUCKET_BATCH}=0")
+    versions = {row[0]: 0 for row in stored.select(BUCKET).distinct().collect()}
+    touched: dict[int, list[int]] = defaultdict(list)
+    for batch, bucket in with_bucket(kept, buckets).select(LAST_BATCH, BUCKET).distinct().collect():
+        touched[batch].append(bucket)
+    for batch in sorted(touched):
+        before = read({b: versions[b] for b in touched[batch] if b in versions})
+        write(apply_batch(before, kept.where(F.col(LAST_BATCH) == batch)), batch)
+        versions |= dict.fromkeys(touched[batch], batch)
+    return read(versions)

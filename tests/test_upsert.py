@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ledgerlift.plans.upsert import LAST_BATCH, apply_batch, fold_batches, kept_rows, snapshot_zero
+from ledgerlift.plans.upsert import LAST_BATCH, apply_batch, apply_in_buckets, fold_batches, kept_rows, snapshot_zero
 from ledgerlift.spec import TARGET_COLUMNS
 from tests.conftest import rows
 
@@ -77,3 +77,36 @@ def test_upsert_job_on_given_tables(spark, sf_small, out_dir):
     expected = sequential(snap0, export)
     key = lambda v: tuple((0, "") if x is None else (1, x) for x in v)
     assert sorted((tuple(r) for r in got.collect()), key=key) == sorted(expected, key=key)
+
+
+def test_batches_rewrite_only_the_buckets_they_change(spark, out_dir):
+    t = dt.datetime(2026, 4, 1)
+    first = snapshot_zero(spark.createDataFrame([target_row(f"K{i % 30}", "Active") for i in range(40)], SCHEMA))
+    export = changes(spark, [("K1", "Inactive", "s", 1, t), ("K2", "Blocked", "s", 2, t), ("K1", "Archived", "s", 3, t), ("N1", "Active", "s", 3, t)])
+    result = apply_in_buckets(first, kept_rows(export), f"{out_dir}/buckets", 16)
+    got = result.collect()
+    assert rows(result.select(*TARGET_COLUMNS, LAST_BATCH)) == rows(fold_batches(first, export))
+    by_bucket, homes = {}, {}
+    for r in got:
+        by_bucket.setdefault(r.bucket, []).append(r)
+        homes.setdefault(r.Target_External_ID, set()).add(r.bucket)
+    assert all(len(h) == 1 for h in homes.values())
+    for members in by_bucket.values():
+        assert {r.Bucket_Batch_ID for r in members} == {max(r.Last_Batch_ID for r in members)}
+    assert sum(members[0].Bucket_Batch_ID == 0 for members in by_bucket.values()) >= 8
+    again = apply_in_buckets(first, kept_rows(export), f"{out_dir}/buckets", 16)
+    assert sorted(map(str, again.collect())) == sorted(map(str, got))
+
+
+def test_buckets_of_an_empty_target(spark, out_dir):
+    t = dt.datetime(2026, 4, 1)
+    first = snapshot_zero(spark.createDataFrame([], SCHEMA))
+    assert apply_in_buckets(first, kept_rows(changes(spark, [("K1", "Active", "s", 1, t)])), f"{out_dir}/one", 4).count() == 1
+    assert apply_in_buckets(first, kept_rows(changes(spark, [])), f"{out_dir}/none", 4).count() == 0
+
+
+def test_bucketed_job_equals_the_plain_one(spark, sf_small, out_dir):
+    from ledgerlift.jobs.changes import upsert_target, upsert_target_buckets
+
+    plain = upsert_target(spark, sf_small, f"{out_dir}/plain")
+    assert rows(upsert_target_buckets(spark, sf_small, f"{out_dir}/buckets", buckets=4).select(*plain.columns)) == rows(plain)
