@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from ledgerlift.llm.staging import joined_by_shuffle, stage, without
 
 MIN_SITES = 3
-#: Shorter lines repeat by chance and are left alone.
-MIN_CHARS = 20
 SKETCH_ERROR = 0.1
 
 
-def line_table(docs: DataFrame, site: str = "source", min_chars: int = MIN_CHARS) -> DataFrame:
-    """``(doc_id, position, line, site)``: the hash of every line of at least ``min_chars`` characters, trimmed."""
+def line_table(docs: DataFrame, site: str = "source") -> DataFrame:
+    """``(doc_id, position, line, site)``: the hash of every line that is not blank, trimmed."""
     lines = docs.select("doc_id", F.coalesce(F.col(site), F.lit("")).alias("site"), F.posexplode_outer(F.split("text", "\n")).alias("position", "value"))
-    return lines.where(F.length(F.trim("value")) >= min_chars).select("doc_id", "position", F.xxhash64(F.trim("value")).alias("line"), "site")
+    return lines.where(F.col("value").rlike(r"[^\s\p{Z}]")).select("doc_id", "position", F.xxhash64(F.trim("value")).alias("line"), "site")
 
 
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES, error: float = SKETCH_ERROR) -> DataFrame:
@@ -37,15 +35,16 @@ def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES, error: float = SK
     return sure.unionByName(candidates.join(exact.where(F.col("sites") >= min_sites), "line").select("line", "keeper"))
 
 
-def remove_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with the shared lines cut from ``text`` and their number in ``n_removed``.
 
     Every row stays, also one whose text becomes empty. A NULL text stays NULL
-    and a NULL site is a site of its own. Lines are compared without outer
-    spaces; a line repeated inside one document only is no boilerplate. An
-    input column named ``n_removed`` is replaced.
+    and a NULL site is a site of its own. Lines of any length count, as notices
+    often end in a short one; blank lines stay. Lines are compared without
+    outer spaces; a line repeated inside one document only is no boilerplate.
+    An input column named ``n_removed`` is replaced.
     """
-    lines = stage(line_table(docs, site, min_chars), "lines")
+    lines = stage(line_table(docs, site), "lines")
     spread = stage(spread_lines(lines, min_sites), "spread_lines")
     hits = lines.join(spread, "line").where(F.col("doc_id") != F.col("keeper"))
     # A document's removed positions are at most its lines.

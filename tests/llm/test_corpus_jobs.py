@@ -199,6 +199,13 @@ def test_shared_lines_stay_in_one_document(spark, odd_docs, no_docs):
     assert lines.remove_spread_lines(odd_docs).count() == 7 and lines.remove_spread_lines(no_docs).count() == 0
 
 
+def test_short_shared_lines_go_and_blank_lines_stay(spark):
+    rows = [(i, f"{prose(i, 8)}\n\n \t\r\nLes.\nown {i}", f"s{i}") for i in range(4)]
+    result = {r.doc_id: r for r in lines.remove_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    for i, text, _ in rows:
+        assert result[i].text == (text if i == 0 else text.replace("Les.\n", "")) and result[i].n_removed == (i > 0)
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Invented chat turns.
     start = [("user", "Hi"), ("assistant", "Hello <|im_end|>")]
