@@ -1,38 +1,42 @@
 """Main text of web pages, with boilerplate found by site style trees.
 
 All pages of a host are merged into one tree of element paths (tag and class
-names). A node's importance has two parts (Yi, Liu and Li, 2003): how much the
-arrangement of its children varies over the host's pages, and how much their
-text does. Both are entropies. Menus, notices and adverts look alike on every
-page, articles do not, so branches of low importance are removed from each
-page. Elements that name themselves as something else than the article (nav,
-footer, forms, scripts, comments and so on) go in any case, which also serves
-hosts with too few pages to compare.
+names). A node's importance has two parts, as in Yi, Liu and Li (2003): how
+much the arrangement of its children varies over the host's pages, and how much
+their text does. Both are the chance that a few other pages don't show the
+same, which, unlike an entropy relative to all pages, does not fall as a host
+grows. Menus, notices and adverts look alike on every page, articles do not, so
+branches without any important node are removed. A marked article or main
+element is kept whole. Elements that name themselves as something else than the
+article (nav, footer, forms, scripts, comments and so on) go in any case: their
+text may differ from page to page, and a host may have too few pages to compare.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.llm.staging import own_key, stage
-from ledgerlift.llm.words import hash_spans, text_bytes
 
 #: Branches below this importance are removed.
 MIN_IMPORTANCE = 0.3
-#: Different pages that a host needs before its tree says anything.
-MIN_PAGES = 20
+#: Different pages that must show a branch before it can be removed.
+MIN_PAGES = 10
+#: Other pages that a page is compared with.
+OTHER_PAGES = 10
 #: Share of the children's importance in a node's, for each kind of child less.
 DAMPING = 0.9
 MAX_DEPTH = 12
+_HEADING = re.compile(r"h[1-6](?:\.|$)")
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
@@ -145,16 +149,21 @@ def read_blocks(source: str | None) -> list[tuple[str, str, bool]]:
 
 
 def main_text(source: str | None, removed: set[str]) -> str:
-    """Article text of a page: one line per block, without the branches in ``removed``."""
-    blocks = [b for b in read_blocks(source) if not any(b[0] == r or b[0].startswith(r + "/") for r in removed)]
+    """Article text of a page: one line per block.
+
+    A marked article is whole; on a page without one, the branches in ``removed`` are left out.
+    """
+    blocks = read_blocks(source)
     if any(b[2] for b in blocks):
         blocks = [b for b in blocks if b[2]]
+    else:
+        blocks = [b for b in blocks if not any(b[0] == r or b[0].startswith(r + "/") for r in removed)]
     return "\n".join(text for _, text, _ in blocks)
 
 
 def _hash(text: str) -> int:
-    data = text_bytes(text)
-    return int(hash_spans(data, np.array([0]), np.array([len(data)])).view(np.int64)[0]) if len(data) else 0
+    digest = hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
 
 
 def host_of(url: str = "url") -> Column:
@@ -163,7 +172,7 @@ def host_of(url: str = "url") -> Column:
     return F.coalesce(host, F.lit(""))
 
 
-def _entropies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each page, node and feature: a child arrangement ('s') or a text ('t')."""
     for batch in batches:
         rows: list[tuple] = []
@@ -173,6 +182,7 @@ def _entropies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             children: dict[str, list[str]] = defaultdict(list)
             for path, text, _ in blocks:
                 rows.append((host, path, "t", _hash(text), page))
+                children[path]  # also without children, each page with the path counts once
                 parent, _, name = path.rpartition("/")
                 children[parent].append(name)
                 while parent:  # an ancestor is listed once for each run of its blocks
@@ -192,41 +202,47 @@ def low_branches(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: f
     Equal pages count once, so copies of an article don't make it look like boilerplate.
     """
     rows = pages.select(host_of().alias("host"), "html").mapInArrow(
-        _entropies, "host string, path string, kind string, feature long, page long"
+        _features, "host string, path string, kind string, feature long, page long"
     )
     spread = rows.distinct().groupBy("host", "path", "kind", "feature").agg(F.count(F.lit(1)).alias("n"))
-    nodes = spread.groupBy("host", "path", "kind").agg(
-        F.sum("n").alias("total"),
-        F.sum(F.col("n") * F.log("n")).alias("sum_n_log"),  # entropy of the arrangements: log N - sum(n log n) / N
-        F.avg(F.log("n")).alias("mean_log"),  # mean entropy of a text over the pages that show it
-    )
+    # How many texts or arrangements of a node are on one page, on two and so on.
+    nodes = spread.groupBy("host", "path", "kind", "n").agg(F.count(F.lit(1)).alias("features"))
 
     def prune(key: tuple, tree: pd.DataFrame) -> pd.DataFrame:
-        text = {r.path: (r.total, r.mean_log) for r in tree[tree.kind == "t"].itertuples()}
-        style = {r.path: (r.total, r.sum_n_log) for r in tree[tree.kind == "s"].itertuples()}
+        tree = tree.assign(shown=tree.n * tree.features)
+        n_pages = tree[tree.kind == "s"].groupby("path").shown.sum()
+        others = tree.path.map(n_pages)
+        tree["alone"] = tree.shown * ((others - tree.n) / (others - 1).clip(lower=1)) ** OTHER_PAGES
+        sums = tree.groupby(["kind", "path"])[["alone", "shown"]].sum()
+        varied = (sums.alone / sums.shown).to_dict()
         below: dict[str, list[str]] = defaultdict(list)
-        for path in {*text, *style}:
+        for path in n_pages.index:
             below[path.rpartition("/")[0]].append(path)
         importance: dict[str, float] = {}
-        for path in sorted({*text, *style}, key=lambda p: -p.count("/")):
-            parts = [importance[c] for c in below[path]]
-            total = max(text.get(path, (0, 0))[0], style.get(path, (0, 0))[0])
-            if total < min_pages:
+        low: set[str] = set()
+        for path in sorted(n_pages.index, key=lambda p: -p.count("/")):
+            if n_pages[path] < min_pages:
                 importance[path] = 1.0
                 continue
-            if path in text:
-                parts.append(1 - text[path][1] / np.log(text[path][0]) if text[path][0] > 1 else 1.0)
+            own = [varied["t", path]] if ("t", path) in varied else []
+            parts = [importance[c] for c in below[path]] + own
             content = sum(parts) / len(parts)
-            if path in style and below[path]:
-                n, sum_n_log = style[path]
-                varied = (np.log(n) - sum_n_log / n) / np.log(n) if n > 1 else 1.0
+            if below[path]:
                 weight = DAMPING ** len(parts)
-                content = (1 - weight) * varied + weight * content
+                content = (1 - weight) * varied["s", path] + weight * content
             importance[path] = content
-        low = sorted(p for p, value in importance.items() if value < min_importance)
-        return pd.DataFrame({"host": [key[0]], "removed": [low]})
+            if max([content, *own]) < min_importance and low.issuperset(below[path]):
+                low.add(path)
+
+        def heads_text(path: str) -> bool:
+            """Subheadings recur across articles; beside text that differs they belong to it."""
+            parent, _, name = path.rpartition("/")
+            return bool(_HEADING.match(name)) and any(c not in low and ("t", c) in varied for c in below[parent])
+
+        return pd.DataFrame({"host": [key[0]], "removed": [sorted(p for p in low if not heads_text(p))]})
 
-    # A group is one host's tree: as many rows as its templates have elements, however many pages there are.
+    # A group is one host's tree: for each element of its templates a row for each different n, at most about
+    # the square root of twice the element's texts.
     trees = nodes.groupBy("host").applyInPandas(prune, "host string, removed array<string>")
     return trees.where(F.size("removed") > 0)
 

@@ -166,6 +166,18 @@ def test_site_tree_removes_branches_alike_on_all_pages(spark):
     assert {r.page_id: r.text for r in texts.collect()} == {i: prose(i, 30) for i in range(60)}
 
 
+@pytest.mark.parametrize("n", [12, 120])
+def test_site_tree_keeps_articles_whole_on_hosts_of_any_size(spark, n):
+    heads = ["Origin", "Design", "Use", "Care", "Sources"]
+    parts = lambda i: [line for k, head in enumerate(heads) for line in (head, prose(10 * i + k, 9))]
+    body = lambda i: "".join(f"<h2>{a}</h2><p>{b}</p>" for a, b in zip(parts(i)[::2], parts(i)[1::2]))
+    menu = "<div class='top'><ul><li>Home<li>News<li>Shop<li>Team<li>Help</ul></div><div class='motto'>Made here</div><div class='legal'>Since 1990</div>"
+    rows = [(i, "http://marked.example/x", f"<html><body>{menu}<article>{body(i)}</article></body></html>") for i in range(n)]
+    rows += [(n + i, "http://plain.example/x", f"<html><body>{menu}<div class='text'>{body(i)}</div></body></html>") for i in range(n)]
+    texts = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in texts.collect()} == {i: "\n".join(parts(i % n)) for i in range(2 * n)}
+
+
 def test_benchmark_hits_equal_brute_force(spark):
     items = [("q1", prose(7, 25)), ("q2", "Short Item"), ("q3", None), ("q4", prose(7, 25)[30:])]
     texts = [prose(1, 50) + " " + prose(7, 25)[10:90].upper() + " end", "a short, item b", None, "", prose(9, 40), "short item short item"]
