@@ -114,10 +114,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of every near-duplicate class."""
+    """Keep the document with the smallest ``doc_id`` of every near-duplicate class, once if it was delivered twice."""
     classes = near_duplicates.near_duplicates(docs)
     copies = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
-    return docs.join(joined_by_shuffle(copies), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(joined_by_shuffle(copies), "doc_id", "left_anti")
+    # The text counts too, so different documents under one doc_id (or none) all stay.
+    return kept.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlift.llm import decontaminate, lines, mixing, near_duplicates, pages, preferences, quality, rules, toxicity, warc
+from ledgerlift.llm import decontaminate, jobs, lines, mixing, near_duplicates, pages, preferences, quality, rules, toxicity, warc
 from ledgerlift.session import new_work_dir
 
 DOCS = "doc_id long, text string, source string, copies int, Size string"
@@ -252,6 +252,12 @@ def test_near_duplicate_links_equal_all_pairs(spark, odd_docs, no_docs, monkeypa
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_a_document_delivered_twice_is_kept_once(spark):
+    rows = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(2, 60)), (3, prose(1, 60)), (None, prose(4, 60)), (None, prose(5, 60))]
+    kept = jobs.keep_one_of_each_class(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], *rows[4:]], key=str)
+
+
 def test_bands_reach_the_wanted_recall():
     bands, rows = near_duplicates.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999
