@@ -25,6 +25,14 @@ _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 HIT_COLUMNS = ("n_words", "n_hit", "items")
 
 
+def _row_key() -> Column:
+    """What hits are joined back on: ``doc_id``, or a hash of the text of a row without one.
+
+    Rows may share a key, as each compares the hits with its own words.
+    """
+    return F.coalesce(F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
+
+
 def split_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), _WORD_BREAK), "")
 
@@ -94,16 +102,17 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Da
     keys = windows.select("key").distinct()
     if keys.count() <= MAX_BROADCAST_WINDOWS:
         keys = F.broadcast(keys)
-    scanned = _keyed_windows(docs, lengths or [window], "doc_id")
+    scanned = _keyed_windows(docs.select("text", _row_key().alias("row_key")), lengths or [window], "row_key")
     found = scanned.join(keys, "key").join(windows, "key").where(F.size("phrase") == F.col("length"))
     # A document's hits are at most its words.
-    by_doc = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "phrase", "items"))).alias("hits"))
+    by_doc = found.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "phrase", "items"))).alias("hits"))
     return _verified(docs, stage(by_doc, "benchmark_hits"))
 
 
 def _verified(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
     """Join the hits to their documents and keep those whose words equal the benchmark's."""
-    rows = without(docs, *HIT_COLUMNS, "spans", "hits", "words").join(joined_by_shuffle(by_doc), "doc_id", "left")
+    rows = without(docs, *HIT_COLUMNS, "spans", "hits", "words", "row_key").withColumn("row_key", _row_key())
+    rows = rows.join(joined_by_shuffle(by_doc), "row_key", "left")
     rows = rows.withColumn("words", F.when(F.col("hits").isNotNull(), words_of()))
     same = F.filter("hits", lambda h: F.slice("words", h["start"] + 1, F.size(h["phrase"])) == h["phrase"])
     checked = rows.withColumn("hits", F.coalesce(same, F.array().cast(by_doc.schema["hits"].dataType)))
@@ -126,7 +135,7 @@ def _verified(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
         }
     )
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["after"] - s["first"])
-    kept = [F.col(f"`{c}`") for c in without(docs, *HIT_COLUMNS, "spans", "hits", "words").columns]
+    kept = [F.col(f"`{c}`") for c in without(docs, *HIT_COLUMNS, "spans", "hits", "words", "row_key").columns]
     return counted.select(*kept, "n_words", n_hit.alias("n_hit"), "items", "spans")
 
 

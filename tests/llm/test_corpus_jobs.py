@@ -202,6 +202,14 @@ def test_benchmark_hits_equal_brute_force(spark):
     assert cleaned[1] == "a ,  b" and cleaned[4] == texts[4] and cleaned[2] is None
 
 
+def test_benchmark_hits_in_rows_without_doc_id(spark):
+    docs = spark.createDataFrame([(None, prose(7, 30)), (None, prose(8, 30)), (1, prose(7, 30))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("q", prose(7, 30))], "item_id string, text string")
+    assert {(r.doc_id, r.text): r.n_hit for r in decontaminate.find_hits(docs, benchmark).collect()} == {
+        (None, prose(7, 30)): 30, (None, prose(8, 30)): 0, (1, prose(7, 30)): 30
+    }
+
+
 def test_shared_lines_stay_in_one_document(spark, odd_docs, no_docs):
     shared, own = "All rights reserved by the makers", "This line is on one site only, twice"
     rows = [(i, f"{prose(i, 8)}\n{shared}\n{own if i < 2 else prose(50 + i, 8)}", f"s{i % 4 if i > 1 else 0}") for i in range(8)]
