@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.catalog import read_table
-from ledgerlift.llm import decontaminate, lines, mixing, near_duplicates, pages, quality, rules, toxicity, warc
+from ledgerlift.llm import decontaminate, lines, mixing, near_duplicates, negatives, pages, quality, repeats, rules, toxicity, warc, whitening
 from ledgerlift.llm.staging import joined_by_shuffle, stage
 from ledgerlift.session import new_work_dir
 
@@ -95,6 +95,36 @@ def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
 
 
+def text_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is left without its 400-byte strings that occur elsewhere, with a digest of the rest."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    cut = repeats.remove_repeats(docs)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def training_triplets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, mined against all others.
+
+    The label of every seventh row moves on by one class first, so that the
+    labels are not simply the clusters of the vectors.
+    """
+    rows = read_table(spark, base_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, base_dir, "embeddings"))
+
+
 # Stages of a corpus pipeline: (spark, docs, base_dir) -> DataFrame with the columns of docs.
 
 
