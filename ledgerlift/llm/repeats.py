@@ -32,9 +32,9 @@ from ledgerlift.llm.words import mix, text_bytes
 
 LENGTH = 400
 #: Text sorted by one task.
-BUCKET_BYTES = 3 << 20
+BUCKET_BYTES = 1 << 20
 #: Different pieces with one mark that a task may get.
-MAX_PIECES = 2000
+MAX_PIECES = 1000
 #: Starts handled at once; longer texts are read block by block.
 BLOCK = 1 << 20
 
@@ -156,9 +156,11 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     # The remaining suffixes are one symbol and a sampled suffix.
     top = len(sampled) + 2
     single = text[:n] * top + rank[1 : n + 1]
-    zeros = zeros[np.argsort(single[zeros], kind="stable")]
+    zeros = zeros[np.argsort(single[zeros])]
     # A suffix at 1 modulo 3 is compared after one symbol, one at 2 modulo 3 after two.
-    pair = _named(text[:n], text[1 : n + 1]) * top + rank[2 : n + 2]
+    values = int(text.max()) + 1
+    two = text[:n] * values + text[1 : n + 1]
+    pair = (two if values * values * top < 1 << 63 else _named(two)) * top + rank[2 : n + 2]
     is_one = ordered % 3 == 1
     before = np.searchsorted(single[ordered[is_one]], single[zeros]) + np.searchsorted(pair[ordered[~is_one]], pair[zeros])
     out = np.empty(n, dtype=np.int64)
@@ -303,8 +305,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, max_pieces: int = MAX_
     """
     found = stage(repeated_ranges(docs.select("text"), length, max_pieces), "repeated_ranges")
     rows = without(docs, "removed", "kept")
-    names = rows.columns
-    rows = rows.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), text_key().alias("key")).join(joined_by_shuffle(found), "key", "left")
+    whole = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
+    rows = rows.select(whole.alias("row"), text_key().alias("key")).select("row", "key").join(joined_by_shuffle(found), "key", "left")
     ranges = F.col("ranges")
     begins = F.filter(ranges, lambda r, i: (i == 0) | (r["first"] > F.try_element_at(ranges, i)["after"]))
     ends = F.filter(ranges, lambda r, i: (i == F.size(ranges) - 1) | (F.try_element_at(ranges, i + 2)["first"] > r["after"]))
@@ -318,4 +320,4 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, max_pieces: int = MAX_
         lambda a, b: F.hex(F.substring(data, (a["after"] + 1).cast("int"), (b["first"] - a["after"]).cast("int"))),
     )
     kept = F.when(F.size("removed") == 0, data).otherwise(F.unhex(F.array_join(gaps, "")))
-    return rows.select(*[F.col(f"row.`{c}`").alias(c) for c in names], "removed", kept.alias("kept"))
+    return rows.select("row", "removed", kept.alias("kept")).select("row.*", "removed", "kept")
