@@ -196,3 +196,32 @@ def late_change_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     late = joined.where(F.col("Changed_At") < F.col("_horizon"))
     seconds = F.expr("div(unix_micros(_horizon) - unix_micros(Changed_At), 1000000)")
     return late.select("ID_migration", "Region_Code", "Batch_ID", "Changed_At", seconds.cast("bigint").alias("lateness_seconds"))
+
+
+def track_remediation(spark: SparkSession, base_dir: str, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every error of every key with the batch that opened it and the one that closed it (NULL while it is open).
+
+    A batch replaces all rows of a key by one, so a key has one version for
+    each batch that touches it and its errors depend on that version alone.
+    All versions are checked in one pass, duplicates within a version; an error
+    that lasts over several versions is one row, one that returns a new row.
+    """
+    columns = ["ID_migration", "Status", "System_ID", "National_ID", "Region_Code"]
+    first = read_table(spark, base_dir, "legacy_records").select(*columns, F.lit(0).cast("bigint").alias("State"))
+    order = ["Changed_At", "ID_migration", "Region_Code", "Status", "System_ID", "National_ID"]
+    changes = _keyed(read_table(spark, base_dir, "legacy_updates"), spec).groupBy(KEY, "Batch_ID").agg(F.max(F.struct(*order)).alias("kept"))
+    later = changes.select(*[f"kept.{c}" for c in columns], F.col("Batch_ID").cast("bigint").alias("State"))
+    records = store(first.unionByName(later), new_work_dir(spark, "record_versions"))
+    run = MigrationRun(migration_inputs(spark, base_dir, records), spec, duplicate_scope=("State",))
+    run = run.materialize(new_work_dir(spark, "track_remediation"), ("State",))
+    # From here on a key has at most one row for each batch, and an error as many.
+    following = F.lead("State").over(Window.partitionBy(KEY).orderBy("State"))
+    versions = _keyed(records, spec).select(KEY, "State").distinct().withColumn("Until", following)
+    errors = run.long_rejections(("State",)).select(KEY, "error_code", "State").distinct()
+    spans = errors.join(versions, [KEY, "State"])
+    over = Window.partitionBy(KEY, "error_code").orderBy("State")
+    begins = F.when(F.lag("Until").over(over) == F.col("State"), 0).otherwise(1)
+    numbered = spans.withColumn("begins", begins).withColumn("period", F.sum("begins").over(over))
+    return numbered.groupBy(KEY, "error_code", "period").agg(
+        F.min("State").alias("Opened_Batch"), F.max_by("Until", "State").alias("Closed_Batch")
+    ).select(KEY, "error_code", "Opened_Batch", "Closed_Batch")

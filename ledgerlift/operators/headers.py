@@ -6,6 +6,7 @@ schema metadata and rename a DataFrame with a single ``toDF`` projection.
 
 from __future__ import annotations
 
+import logging
 import re
 import unicodedata
 from functools import reduce
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.spec import DEFAULT_HEADER_ALIASES
 
+_LOG = logging.getLogger(__name__)
 _INNER_WHITESPACE = re.compile(r"\s+")
 
 
@@ -79,12 +81,17 @@ def header_mapping_rows(
     aliases: Mapping[str, str] = DEFAULT_HEADER_ALIASES,
     fold: bool = False,
 ) -> list[tuple[str, int, str, str]]:
-    """``(table, position, source, target)`` rows; tables whose names collide are left out."""
+    """``(table, position, source, target)`` rows.
+
+    A table whose names collide has no rows; an error naming it and both
+    columns is logged, and the other tables are still done.
+    """
     rows: list[tuple[str, int, str, str]] = []
     for table_name, df in tables.items():
         try:
             targets = cleaned_names(df.columns, aliases, fold, table_name)
-        except HeaderCollisionError:
+        except HeaderCollisionError as collision:
+            _LOG.error("%s; the table is left out", collision)
             continue
         rows += [(table_name, i + 1, s, t) for i, (s, t) in enumerate(zip(df.columns, targets))]
     return rows

@@ -282,10 +282,14 @@ def log_columns(code: str, enriched_columns: list[str]) -> list[str]:
     return target + [MISSING]
 
 
-def rejection_log(checked: DataFrame, code: str, enriched_columns: list[str], key: str = "Target_External_ID") -> DataFrame:
-    """Rows failing one check, with that log's columns and its error columns."""
+def rejection_log(
+    checked: DataFrame, code: str, enriched_columns: list[str], key: str = "Target_External_ID", extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Rows failing one check, with that log's columns, ``extra`` ones that it lacks, and its error columns."""
+    columns = log_columns(code, enriched_columns)
     return checked.where(error_flag(code)).select(
-        *log_columns(code, enriched_columns),
+        *columns,
+        *[c for c in extra if c not in columns],
         F.lit(code).alias("error_code"),
         error_message(code, key).alias("error_message"),
     )
@@ -395,10 +399,10 @@ class MigrationRun:
     def export_strict(self, extra: tuple[str, ...] = ()) -> DataFrame:
         return project_target(self.annotated.where(strict_gate_condition(self.spec)), extra)
 
-    def log(self, code: str) -> DataFrame:
+    def log(self, code: str, extra: tuple[str, ...] = ()) -> DataFrame:
         """One rejection log; only the duplicate log joins the repeated keys."""
         checked = self.annotated if code == ERR_DUPLICATE else check_rows(self.enriched, self.spec)
-        return rejection_log(checked, code, self.enriched.columns, self.duplicate_key)
+        return rejection_log(checked, code, self.enriched.columns, self.duplicate_key, extra)
 
     def logs(self) -> dict[str, DataFrame]:
         return {code: self.log(code) for code in ERROR_CODES}

@@ -66,19 +66,29 @@ def snapshot_zero(export: DataFrame) -> DataFrame:
     return export.select(*TARGET_COLUMNS, F.lit(0).cast("bigint").alias(LAST_BATCH))
 
 
-def fold_batches(snapshot: DataFrame, changes_export: DataFrame) -> DataFrame:
-    """Apply every change batch of ``changes_export`` to ``snapshot`` in one pass.
+def fold_changes(base: DataFrame, changes_export: DataFrame) -> DataFrame:
+    """Apply every change of ``changes_export`` to ``base`` in one pass.
 
     Applying batches one after another leaves, for each key a batch touches,
     the row that the highest such batch keeps, and leaves untouched keys as
     they are. So a single grouped max over (``Batch_ID``, ``Changed_At``,
-    target values) per key gives the same snapshot as the sequential
-    application, with one shuffle instead of one full rewrite per batch.
+    target values) per key gives the same target. Rows of ``base`` that came
+    from changes keep their ``Changed_At`` and compete again, so the result can
+    be the next base even when parts of an old batch arrive later.
     """
     target_cols = [c for c in TARGET_COLUMNS if c != KEY]
-    best = latest_per_key(changes_export, ["Batch_ID", "Changed_At", *target_cols], carry=["Batch_ID", *target_cols])
-    incoming = best.select(*TARGET_COLUMNS, F.col("Batch_ID").cast("bigint").alias(LAST_BATCH))
-    return apply_batch(snapshot, incoming)
+    changed = base.where(F.col("Changed_At").isNotNull())
+    incoming = changes_export.select(*TARGET_COLUMNS, F.col("Batch_ID").cast("bigint").alias(LAST_BATCH), "Changed_At")
+    best = latest_per_key(changed.select(*incoming.columns).unionByName(incoming), [LAST_BATCH, "Changed_At", *target_cols])
+    keys = incoming.select(splittable_key(KEY).alias("_changed")).distinct()
+    original = base.where(F.col("Changed_At").isNull()).join(keys, F.col(KEY) == F.col("_changed"), "left_anti")
+    return original.select(*incoming.columns).unionByName(best.select(*incoming.columns))
+
+
+def fold_batches(snapshot: DataFrame, changes_export: DataFrame) -> DataFrame:
+    """``fold_changes`` on a snapshot that holds no changes yet."""
+    base = snapshot.withColumn("Changed_At", F.lit(None).cast("timestamp"))
+    return fold_changes(base, changes_export).select(*TARGET_COLUMNS, LAST_BATCH)
 
 
 def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:

@@ -36,6 +36,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerlift/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as that file system names it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 @contextmanager
 def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
     """A new folder under the shared folder for tables needed only inside the block; removed on leaving it."""
@@ -43,8 +49,8 @@ def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        files, folder = hadoop_path(spark, path)
+        files.delete(folder, True)
 
 
 def store(df: DataFrame, path: str) -> DataFrame:

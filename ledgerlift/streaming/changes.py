@@ -5,9 +5,8 @@ The feed is any streaming DataFrame with the change-row columns (for example
 Each job is a ``foreachBatch`` sink whose writes are keyed by delivery batch
 or micro-batch epoch and made in overwrite mode, so a micro-batch replayed
 after a failure rewrites the same folders instead of adding rows twice.
-Spark's checkpoint records which input was consumed; the small progress
-tables written here record which delivery batches were applied. Both live
-under caller-given folders on shared storage.
+Spark's checkpoint records which input was consumed; what a job has written
+says what was applied. Both live under caller-given folders on shared storage.
 """
 
 from __future__ import annotations
@@ -30,7 +29,8 @@ from ledgerlift.plans.migration import (
     long_rejections,
     missing_fields,
 )
-from ledgerlift.plans.upsert import LAST_BATCH, fold_batches
+from ledgerlift.plans.upsert import LAST_BATCH, fold_changes
+from ledgerlift.sinks.published import folders_of, publish, versions
 from ledgerlift.spec import (
     DEFAULT_SPEC,
     ERR_CUSTOMER,
@@ -41,6 +41,9 @@ from ledgerlift.spec import (
     MigrationSpec,
 )
 
+#: Name of the folder that changes are applied to.
+BASE = "base"
+
 CHANGE_COLUMNS = ("ID_migration", "Status", "System_ID", "National_ID", "Region_Code", "Batch_ID", "Changed_At")
 
 # Default trigger: process what has landed, then stop (schedule the job to rerun).
@@ -96,18 +99,6 @@ def _write_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
     writer.partitionBy(*partitions).parquet(path)
 
 
-def applied_batches(spark: SparkSession, progress_dir: str) -> dict[int, str]:
-    """Applied step (0 is the seed) -> folder it wrote (one small read)."""
-    progress = read_parquet_if_present(spark, progress_dir)
-    if progress is None:
-        return {}
-    return {r["batch"]: r["snapshot"] for r in progress.select("batch", "snapshot").collect()}
-
-
-def _record_progress(spark: SparkSession, progress_dir: str, batch_id: int, snapshot: str) -> None:
-    spark.createDataFrame([(snapshot,)], "snapshot string").write.mode("overwrite").parquet(f"{progress_dir}/batch={batch_id}")
-
-
 # ------------------------------------------------------------------ upserted target
 
 def start_upsert_stream(
@@ -117,48 +108,63 @@ def start_upsert_stream(
     checkpoint: str,
     spec: MigrationSpec = DEFAULT_SPEC,
     trigger: dict = UNTIL_CAUGHT_UP,
+    compact_after: int = 8,
 ) -> StreamingQuery:
-    """Keep the target up to date with the delivered changes, each written once.
-
-    Every micro-batch writes its exported rows to a folder of its own under
-    ``<target_root>/changes`` and is then recorded in ``<target_root>/_progress``.
-    ``read_upsert_target`` folds the recorded changes into the seed by
-    ``Batch_ID``, so a batch may arrive in several parts or after later ones,
-    and a replayed micro-batch overwrites its own folder. Snapshot 0 must be in
-    place (``seed_upsert_target``).
+    """Keep the target up to date with the delivered changes; readers see it before or after a micro-batch.
+
+    The target is a base table and the changes since. A micro-batch writes its
+    exported rows to a folder of its own and then publishes the target with
+    that folder added. After ``compact_after`` folders a new base is written
+    with all changes applied and published in place of the old one, so reading
+    costs the same however long the stream runs. A batch may arrive in several
+    parts or after later ones. The first base must be in place
+    (``seed_upsert_target``). Replaced folders stay, for readers that still use
+    them; remove them by age.
     """
-    apply = upsert_batch_writer(lookups, target_root, spec)
+    apply = upsert_batch_writer(lookups, target_root, spec, compact_after)
     return changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def upsert_batch_writer(lookups: Lookups, target_root: str, spec: MigrationSpec = DEFAULT_SPEC):
+def upsert_batch_writer(lookups: Lookups, target_root: str, spec: MigrationSpec = DEFAULT_SPEC, compact_after: int = 8):
     """The ``foreachBatch`` function of ``start_upsert_stream``; safe to call again for a replayed epoch."""
-    progress = f"{target_root}/_progress"
 
     def apply(micro: DataFrame, epoch: int) -> None:
-        export = lookups.run_for(micro, spec).export_reference(("Changed_At", "Batch_ID"))
-        path = f"{target_root}/changes/{epoch}"
-        export.write.mode("overwrite").parquet(path)
-        _record_progress(micro.sparkSession, progress, epoch + 1, path)
+        spark = micro.sparkSession
+        version = 2 * (epoch + 1)  # odd versions are compactions
+        folders = folders_of(spark, target_root)
+        if versions(spark, target_root)[-1] < version:
+            export = lookups.run_for(micro, spec).export_reference(("Changed_At", "Batch_ID"))
+            path = f"{target_root}/changes/{epoch}"
+            export.write.mode("overwrite").parquet(path)
+            folders[f"changes {epoch}"] = path
+            publish(spark, target_root, version, folders)
+        if len(folders) > compact_after:
+            base = f"{target_root}/base/{version}"
+            _current(spark, folders).write.mode("overwrite").parquet(base)
+            publish(spark, target_root, version + 1, {BASE: base})
 
     return apply
 
 
 def seed_upsert_target(spark: SparkSession, snapshot0: DataFrame, target_root: str) -> None:
-    """Write snapshot 0 (the first full export) unless a run already started."""
-    progress = f"{target_root}/_progress"
-    if 0 in applied_batches(spark, progress):
+    """Write the first base (a full export) unless a run already started."""
+    if versions(spark, target_root):
         return
-    path = f"{target_root}/snapshots/0"
-    snapshot0.select(*TARGET_COLUMNS, F.lit(0).cast("bigint").alias(LAST_BATCH)).write.mode("overwrite").parquet(path)
-    _record_progress(spark, progress, 0, path)
+    base = f"{target_root}/base/0"
+    first = snapshot0.select(*TARGET_COLUMNS, F.lit(0).cast("bigint").alias(LAST_BATCH), F.lit(None).cast("timestamp").alias("Changed_At"))
+    first.write.mode("overwrite").parquet(base)
+    publish(spark, target_root, 0, {BASE: base})
+
+
+def _current(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    base = spark.read.parquet(folders[BASE])
+    changes = [path for name, path in folders.items() if name != BASE]
+    return fold_changes(base, spark.read.parquet(*changes)) if changes else base
 
 
 def read_upsert_target(spark: SparkSession, target_root: str) -> DataFrame:
-    """The current target: the seed with every recorded change applied."""
-    applied = applied_batches(spark, f"{target_root}/_progress")
-    seed = spark.read.parquet(applied.pop(0))
-    return fold_batches(seed, spark.read.parquet(*applied.values())) if applied else seed
+    """The current target: the latest base with the changes since applied."""
+    return _current(spark, folders_of(spark, target_root)).select(*TARGET_COLUMNS, LAST_BATCH)
 
 
 # ------------------------------------------------------------------ landing
