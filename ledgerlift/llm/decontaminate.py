@@ -66,8 +66,12 @@ def with_window_keys(df: DataFrame, length: int) -> DataFrame:
 
 
 def _keyed_windows(texts: DataFrame, lengths: list[int], *columns: str) -> DataFrame:
-    """``columns``, ``length``, ``start`` and ``key`` of every window of ``text``, letter case ignored."""
-    df = texts.select(*columns, F.transform(split_words(F.lower("text")), lambda w: F.xxhash64(w)).alias("h1"))
+    """``columns``, ``length``, ``start`` and ``key`` of every window of ``text``, letter case ignored.
+
+    Upper case follows from each letter alone; lower case depends on the next
+    one for a Greek sigma.
+    """
+    df = texts.select(*columns, F.transform(split_words(F.upper("text")), lambda w: F.xxhash64(w)).alias("h1"))
     for n in lengths:
         df = with_window_keys(df, n)
     each = F.array(*[F.struct(F.lit(n).alias("length"), F.col(f"keys_{n}").alias("keys")) for n in lengths])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.catalog import read_table
 from ledgerlift.llm import decontaminate, lines, mixing, near_duplicates, negatives, pages, quality, repeats, rules, toxicity, warc, whitening
-from ledgerlift.llm.staging import joined_by_shuffle, stage
+from ledgerlift.llm.staging import joined_by_shuffle, packed, row_id, stage
 from ledgerlift.session import new_work_dir
 
 #: From this score on a text counts as label 1.
@@ -92,7 +92,7 @@ def shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate class of every document and its number of links."""
-    return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents")).select("doc_id", "class_id", "n_links", "n_texts")
 
 
 def text_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,27 +129,31 @@ def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects, each judged by its own text."""
     labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    scores = quality.quality_scores(docs, labels)
-    rejected = scores.where(F.col("score") < DECISION_SCORE).select("doc_id").distinct()
-    return docs.join(joined_by_shuffle(rejected), "doc_id", "left_anti").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.select(key.alias("key"), "doc_id", "text")
+    known = keyed.select("key", "doc_id").join(labels, "doc_id").select(F.col("key").alias("doc_id"), "label").distinct()
+    scores = quality.quality_scores(keyed.select(F.col("key").alias("doc_id"), "text"), known)
+    rejected = scores.where(F.col("score") < DECISION_SCORE).select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(packed(docs).alias("row"), key.alias("key"))
+    return rows.join(joined_by_shuffle(rejected), "key", "left_anti").select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut lines that several sources share; a document of which nothing is left goes."""
-    cut = lines.remove_spread_lines(docs)
+    cut = lines.remove_spread_lines(docs.select(packed(docs).alias("row"), "doc_id", "source", "text"))
     left = (F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0)
-    return cut.where(left).select(*docs.columns)
+    return cut.where(left).select(*[(F.col("text") if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of every near-duplicate class, once if it was delivered twice."""
     classes = near_duplicates.near_duplicates(docs)
-    copies = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
-    kept = docs.join(joined_by_shuffle(copies), "doc_id", "left_anti")
-    # The text counts too, so different documents under one doc_id (or none) all stay.
-    return kept.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
+    copies = classes.where(~F.col("is_first")).select("doc", "text_key").distinct()
+    rows = docs.select(packed(docs).alias("row"), row_id(docs).alias("doc"), F.xxhash64("text").alias("text_key"))
+    kept = rows.join(joined_by_shuffle(copies), ["doc", "text_key"], "left_anti")
+    return kept.dropDuplicates(["doc", "text_key"]).select("row.*")
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -12,23 +12,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.staging import joined_by_shuffle, stage, without
+from ledgerlift.llm.staging import joined_by_shuffle, packed, row_id, stage, without
 
 MIN_SITES = 3
 SKETCH_ERROR = 0.1
 
 
 def line_table(docs: DataFrame, site: str = "source") -> DataFrame:
-    """``(doc_id, position, line, site)``: the hash of every line that is not blank, trimmed."""
-    lines = docs.select("doc_id", F.coalesce(F.col(site), F.lit("")).alias("site"), F.posexplode_outer(F.split("text", "\n")).alias("position", "value"))
-    return lines.where(F.col("value").rlike(r"[^\s\p{Z}]")).select("doc_id", "position", F.xxhash64(F.trim("value")).alias("line"), "site")
+    """``(doc, text_key, position, line, site)``: the hash of every line that is not blank, trimmed."""
+    lines = docs.select(
+        row_id(docs).alias("doc"), F.xxhash64("text").alias("text_key"), F.coalesce(F.col(site), F.lit("")).alias("site"),
+        F.posexplode_outer(F.split("text", "\n")).alias("position", "value"),
+    )
+    return lines.where(F.col("value").rlike(r"[^\s\p{Z}]")).select("doc", "text_key", "position", F.xxhash64(F.trim("value")).alias("line"), "site")
 
 
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES, error: float = SKETCH_ERROR) -> DataFrame:
-    """``(line, keeper)``: lines on at least ``min_sites`` distinct sites and the smallest ``doc_id`` that has them."""
-    sketched = lines.groupBy("line").agg(F.approx_count_distinct("site", error).alias("about"), F.min("doc_id").alias("keeper"))
-    low, high = int(min_sites * (1 - 4 * error)), min_sites * (1 + 4 * error) + 1
-    candidates = stage(sketched.where(F.col("about") >= max(2, low)), "line_spread")
+    """``(line, keeper)``: lines on at least ``min_sites`` distinct sites and the smallest ``doc`` that has them.
+
+    A sketch can take two or three sites for one. Lines whose first and last
+    site differ are therefore counted exactly whatever the sketch says.
+    """
+    site_hash = F.xxhash64("site")
+    sketched = lines.groupBy("line").agg(
+        F.approx_count_distinct("site", error).alias("about"), F.min("doc").alias("keeper"), (F.min(site_hash) < F.max(site_hash)).alias("several")
+    )
+    high = min_sites * (1 + 4 * error) + 1
+    candidates = stage(sketched.where(F.col("several") | (F.lit(min_sites) < 2)), "line_spread")
     near = candidates.where(F.col("about") <= high).select("line")
     exact = lines.join(near, "line", "left_semi").select("line", "site").distinct().groupBy("line").agg(F.count("site").alias("sites"))
     sure = candidates.where(F.col("about") > high).select("line", "keeper")
@@ -42,17 +52,22 @@ def remove_spread_lines(docs: DataFrame, site: str = "source", min_sites: int =
     and a NULL site is a site of its own. Lines of any length count, as notices
     often end in a short one; blank lines stay. Lines are compared without
     outer spaces; a line repeated inside one document only is no boilerplate.
-    An input column named ``n_removed`` is replaced.
+    Rows that share a ``doc_id`` count as one document and keep or lose a line
+    together, each in its own text; a row without one is a document of its own.
+    An input column named ``n_removed`` is replaced, all others stay.
     """
     lines = stage(line_table(docs, site), "lines")
     spread = stage(spread_lines(lines, min_sites), "spread_lines")
-    hits = lines.join(spread, "line").where(F.col("doc_id") != F.col("keeper"))
-    # A document's removed positions are at most its lines.
-    cuts = stage(hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("position")).alias("cuts")), "line_cuts")
-    rows = without(docs, "n_removed", "cuts").join(joined_by_shuffle(cuts), "doc_id", "left").withColumn("parts", F.when(F.col("cuts").isNotNull(), F.split("text", "\n")))
+    hits = lines.join(spread, "line").where(F.col("doc") != F.col("keeper"))
+    # A text's removed positions are at most its lines; equal rows have the same ones.
+    cuts = stage(hits.groupBy("doc", "text_key").agg(F.sort_array(F.collect_set("position")).alias("cuts")), "line_cuts")
+    columns = without(docs, "n_removed").columns
+    rows = docs.select(packed(docs).alias("row"), row_id(docs).alias("doc"), F.xxhash64("text").alias("text_key"))
+    rows = rows.join(joined_by_shuffle(cuts), ["doc", "text_key"], "left").withColumn("parts", F.when(F.col("cuts").isNotNull(), F.split("row.text", "\n")))
     ends = F.concat("cuts", F.array(F.size("parts")))
     begins = F.concat(F.array(F.lit(-1)), "cuts")
     kept = F.flatten(F.zip_with(begins, ends, lambda a, b: F.slice("parts", a + 2, b - a - 1)))  # the stretches between removed lines
-    text = F.when(F.col("cuts").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text"))
-    columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in without(docs, "n_removed", "cuts").columns]
-    return rows.select(*columns, F.when(F.col("cuts").isNull(), 0).otherwise(F.size("cuts")).cast("long").alias("n_removed"))
+    text = F.when(F.col("cuts").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("row.text"))
+    count = F.when(F.col("cuts").isNull(), 0).otherwise(F.size("cuts")).cast("long")
+    cut = rows.select("row", text.alias("new_text"), count.alias("n"))
+    return cut.select(*[(F.col("new_text") if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in columns], F.col("n").alias("n_removed"))

@@ -92,8 +92,10 @@ def mix_sources(
     spark = docs.sparkSession
     size = word_count() if size is None else F.coalesce(size, F.lit(0)).cast("long")
     named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("source").alias("source"), size.alias("size"))
+    # Maps have no hash of their own.
+    content = F.to_json("doc") if "map<" in named.schema["doc"].dataType.simpleString() else F.col("doc")
     numbered = stage(
-        named.withColumn("tie", F.xxhash64("doc"))
+        named.withColumn("tie", F.xxhash64(content))
         .repartitionByRange("source", "size", "tie")
         .sortWithinPartitions("source", "size", "tie")
         .select("doc", "source", "size", F.monotonically_increasing_id().alias("row_id")),

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.staging import joined_by_shuffle, own_key, stage
+from ledgerlift.llm.staging import joined_by_shuffle, own_key, row_id, stage
 from ledgerlift.llm.words import ALPHANUMERIC, hash_spans, mix, ngram_hashes, text_bytes, word_spans
 from ledgerlift.operators.graph import connected_components
 
@@ -61,13 +61,13 @@ def signature_bands(shingles: np.ndarray, factors: np.ndarray, rows: int) -> np.
 
 
 def signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``(doc_id, content, bands)``: a digest of the shingle set and the band hashes; NULL for texts without words."""
+    """``(doc_id, doc, text_key, content, bands)``: a digest of the shingle set and the band hashes; NULL for texts without words."""
     factors = np.random.Generator(np.random.PCG64(11)).integers(0, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, values = [], []
-            for text in batch.column(1):
+            for text in batch.column(3):
                 grams = shingle_set(text.as_py())
                 if len(grams):
                     second = mix(grams ^ np.uint64(0xA5A5A5A5A5A5A5A5))
@@ -77,11 +77,12 @@ def signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                     contents.append(None)
                     values.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(contents, pa.string()), pa.array(values, pa.list_(pa.int64()))], names=["doc_id", "content", "bands"]
+                [*batch.columns[:3], pa.array(contents, pa.string()), pa.array(values, pa.list_(pa.int64()))],
+                names=["doc_id", "doc", "text_key", "content", "bands"],
             )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")).mapInArrow(
-        sign, "doc_id long, content string, bands array<long>"
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_id(docs).alias("doc"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        sign, "doc_id long, doc long, text_key long, content string, bands array<long>"
     )
 
 
@@ -118,7 +119,9 @@ def _verify(threshold: float):
     """Compare one pair of blocks: partial link counts for each text and the edges of a spanning forest."""
 
     def verify(table: pa.Table) -> pa.Table:
+        # A row delivered twice brings its text twice.
         table = table.combine_chunks()
+        table = table.take(np.unique(table["doc_id"].to_numpy(), return_index=True)[1])
         ids = table["doc_id"].to_numpy()
         copies = table["copies"].to_numpy()
         sets = [np.frombuffer(g.as_py(), dtype=np.uint64) for g in table["grams"]]
@@ -149,29 +152,35 @@ def _verify(threshold: float):
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """``(doc_id, class_id, n_links, n_texts)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, class_id, n_links, n_texts, doc, text_key, is_first)`` for every row of ``docs(doc_id, text)``.
 
     ``class_id`` is the smallest ``doc_id`` that a chain of links leads to,
-    ``n_links`` the number of other documents at or above the threshold and
+    ``n_links`` the number of other rows at or above the threshold and
     ``n_texts`` how many different texts they hold. Texts without words (also
-    NULL) are classes of their own. Rows that share a ``doc_id`` are copies of
-    one document and get one class each time.
+    NULL) are classes of their own. Every row is a document, also if rows share
+    a ``doc_id``; one without takes a hash of its text for it, in ``doc``.
+    ``is_first`` marks the row that stands for its class: the one with the
+    smallest ``doc``, then ``text_key`` (a hash of the text). Equal rows are
+    marked alike.
     """
     bands, rows = choose_bands(threshold, recall)
     signed = stage(signatures(docs, bands, rows), "signatures")
+    # From here on a text is known by a hash of its shingle set's digest.
     texts = stage(
         signed.where(F.col("content").isNotNull()).groupBy("content")
-        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.any_value("bands").alias("bands")),
+        .agg(F.min(F.struct("doc", "text_key")).alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("bands").alias("bands"))
+        .withColumn("node", F.xxhash64("content")),
         "distinct_texts",
     )
-    groups = candidate_groups(texts)
+    groups = candidate_groups(texts.select(F.col("node").alias("doc_id"), "bands"))
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = groups.withColumn("component", F.col("component").cast("string")).join(
         sizes.select(F.col("component").cast("string").alias("component"), "blocks"), "component"
     )
     members = stage(
-        members.join(texts.select(F.col("doc_id").alias("node"), "copies"), "node")
-        .select(F.col("node").alias("doc_id"), "component", "blocks", "copies", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")),
+        members.join(texts.select("node", "first", "copies"), "node").select(
+            "first.doc", "first.text_key", "node", "component", "blocks", "copies", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
+        ),
         "candidates",
     )
 
@@ -182,8 +191,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
                 [*batch.columns[:5], pa.array(sets, pa.binary())], names=["doc_id", "component", "blocks", "copies", "block", "grams"]
             )
 
-    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    full = joined_by_shuffle(members).join(chosen, "doc_id").mapInArrow(grams, "doc_id long, component string, blocks int, copies long, block int, grams binary")
+    chosen = docs.select(row_id(docs).alias("doc"), F.xxhash64("text").alias("text_key"), "text")
+    whole = joined_by_shuffle(members).join(chosen, ["doc", "text_key"]).select("node", "component", "blocks", "copies", "block", "text")
+    full = whole.mapInArrow(grams, "doc_id long, component string, blocks int, copies long, block int, grams binary")
     other = full.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     paired = other.select(
         "doc_id", "component", "copies", "block", "grams", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
@@ -191,13 +201,17 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     found = stage(
         paired.groupBy("component", "low", "high").applyInArrow(_verify(threshold), "doc_id long, root long, n_links long, n_texts long"), "links"
     )
-    counts = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"), F.sum("n_texts").alias("n_texts"))
+    counts = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"), F.sum("n_texts").alias("n_texts")).withColumnRenamed("doc_id", "node")
     joined = connected_components(found.where("root <> doc_id").select(F.col("doc_id").alias("src"), F.col("root").alias("dst")).distinct())
-    classes = texts.join(counts, "doc_id", "left").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    by_content = classes.select(own_key("content").alias("content"), F.coalesce("component", "doc_id").alias("class_id"), "copies", "n_links", "n_texts")
-    return signed.select("doc_id", "content").join(by_content, "content", "left").select(
+    classes = texts.select("content", "node", "first", "copies").join(counts, "node", "left").join(joined, "node", "left")
+    classes = stage(classes.withColumn("class", F.coalesce("component", "node").cast("string")), "text_classes")
+    firsts = classes.groupBy("class").agg(F.min("first").alias("of_class")).select(own_key("class").alias("class"), "of_class")
+    by_content = classes.join(firsts, "class").select(own_key("content").alias("content"), "of_class", "copies", "n_links", "n_texts")
+    own = F.struct("doc", "text_key")
+    return signed.select("doc_id", "doc", "text_key", "content").join(by_content, "content", "left").select(
         "doc_id",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("of_class.doc", "doc").alias("class_id"),
         (F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         F.coalesce("n_texts", F.lit(0)).alias("n_texts"),
+        "doc", "text_key", (F.col("of_class").isNull() | (F.col("of_class") == own)).alias("is_first"),
     )

@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -38,24 +38,30 @@ DAMPING = 0.9
 MAX_DEPTH = 12
 _HEADING = re.compile(r"h[1-6](?:\.|$)")
 
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
-)
+_MARKUP = re.compile(r"<(?=[a-zA-Z!?]|/[a-zA-Z])")
+_OTHER = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>", re.DOTALL)
+# A quote opens a value only after an equals sign. What is matched is never given back, so a page is read once.
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+\"[^\"]*\"|=\s*+'[^']*'|[^>])*+)>")
+_PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 _ATTRIBUTE = re.compile(r"([a-zA-Z-]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _SPACE = re.compile(r"\s+")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-RAW_TEXT = {"script", "style", "noscript", "template", "textarea", "iframe", "title", "svg", "math", "object", "xmp"}
+#: Elements whose content is no text of the page; a formula's source stands beside the formula itself.
+RAW_TEXT = {"script", "style", "noscript", "template", "textarea", "iframe", "title", "svg", "object", "xmp", "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
     "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
     "br", "img", "wbr",
+    # Parts of a formula.
+    "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "mfrac", "msqrt", "mroot", "msub", "msup", "msubsup",
+    "munder", "mover", "munderover", "mtable", "mtr", "mtd", "mstyle", "mpadded", "mphantom", "menclose", "merror",
 }
 #: Elements that are never part of an article; a header inside an article is, with its heading.
 OUTSIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "header"}
 ARTICLE = {"article", "main"}
-#: Words in class, id or role that mark such elements.
+#: Names in class, id or role that mark such elements, alone or with words that only say where or what kind of box.
 OUTSIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "form",
@@ -63,6 +69,12 @@ OUTSIDE_NAMES = {
     "popup", "promo", "recommended", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+PLACE_NAMES = {
+    "area", "bar", "block", "bottom", "box", "col", "column", "container", "content", "global", "inner", "left", "links", "list", "main",
+    "outer", "page", "panel", "post", "posts", "primary", "region", "right", "secondary", "section", "site", "slot", "top", "unit", "wrap", "wrapper",
+}
+#: Elements that are text themselves; a name there says what the text is about.
+NAMED_TEXT = INLINE | {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -76,9 +88,11 @@ def _kind(tag: str, text: str, in_article: bool) -> tuple[str, bool]:
         return tag, outside
     named = _attributes(text)
     label = " ".join(named.get(k, "") for k in ("class", "id", "role"))
-    words = {w.lower() for w in _NAME_PARTS.findall(label)}
+    names = [{w.lower() for w in _NAME_PARTS.findall(name)} for name in label.split()]
+    marked = any(words & OUTSIDE_NAMES and words <= OUTSIDE_NAMES | PLACE_NAMES for words in names)
     hidden = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", "")
-    outside |= hidden or (tag not in {"html", "body", *ARTICLE} and bool(words & OUTSIDE_NAMES)) or (tag == "article" and "comment" in words)
+    outside |= hidden or (marked and tag not in {"html", "body", *ARTICLE, *NAMED_TEXT})
+    outside |= tag == "article" and any("comment" in words for words in names)
     classes = re.sub(r"\d+", "", named.get("class", "")).split()
     return ".".join([tag, *sorted(set(classes))[:3]]), outside
 
@@ -92,8 +106,10 @@ def read_blocks(source: str | None) -> list[tuple[str, str, bool]]:
     source = source or ""
     blocks: list[tuple[str, str, bool]] = []
     stack: list[tuple[str, str, bool, bool]] = []  # tag, path, outside, in article
+    open_tags: Counter[str] = Counter()
     buffer: list[str] = []
-    holder = ("", "", False, False)
+    outermost = ("", "", False, False)
+    holder = outermost
 
     def flush() -> None:
         if buffer:
@@ -102,48 +118,62 @@ def read_blocks(source: str | None) -> list[tuple[str, str, bool]]:
                 blocks.append((holder[1], text, holder[3]))
             buffer.clear()
 
-    position, end = 0, len(source)
+    def close(depth: int) -> None:
+        open_tags.subtract(s[0] for s in stack[depth:])
+        del stack[depth:]
+
+    position, end, tags, last = 0, len(source), _TAG, source.rfind(">")
+    begin = 0  # where the text before the next tag starts
     while position < end:
-        found = _TAG.search(source, position)
-        top = stack[-1] if stack else ("", "", False, False)
-        text = source[position : found.start() if found else end]
+        start = _MARKUP.search(source, position) if position <= last else None
+        found = start and (_OTHER if source[start.end()] in "!?" else tags).match(source, start.start())
+        if start and not found and start.start() < last:
+            if tags is _TAG and source[start.end()] not in "!?":  # a value's closing quote is missing on this page
+                tags = _PLAIN_TAG
+                continue
+            position = start.end()
+            continue
+        top = stack[-1] if stack else outermost
+        text = source[begin : found.start() if found else end]
         if text and not top[2]:
             if not buffer:
-                holder = next((s for s in reversed(stack) if s[0] not in INLINE), top)
+                holder = top
             buffer.append(text)
         if not found:
             break
-        position = found.end()
-        closing, tag = found[1], (found[2] or "").lower()
-        if not tag:
+        position = begin = found.end()
+        if found.re is _OTHER:
+            continue
+        closing, tag = found[1], found[2].lower()
+        if tag in RAW_TEXT:
+            if not closing and not found[3].endswith("/"):
+                stop = re.compile(f"</{re.escape(tag)}\\s*>", re.IGNORECASE).search(source, position)
+                position = begin = stop.end() if stop else end
             continue
         if tag not in INLINE:
             flush()
         elif tag == "br":
             buffer.append(" ") if buffer else None
         if closing:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
-                    break
-                if tag in INLINE and stack[i][0] not in INLINE:
-                    break
-            continue
-        if tag in RAW_TEXT:
-            if not found[3].endswith("/"):
-                stop = re.compile(f"</{re.escape(tag)}\\s*>", re.IGNORECASE).search(source, position)
-                position = stop.end() if stop else end
+            if open_tags[tag]:
+                for i in range(len(stack) - 1, -1, -1):
+                    if stack[i][0] == tag:
+                        close(i)
+                        break
+                    if tag in INLINE and stack[i][0] not in INLINE:
+                        break
             continue
         if tag in VOID or found[3].endswith("/"):
             continue
         if tag not in INLINE:  # an unclosed paragraph or list item ends here
             closes = {"p"} | ({tag} if tag in {"li", "dt", "dd", "tr", "td", "th", "option"} else set())
             while stack and (stack[-1][0] in closes or (stack[-1][0] in INLINE and any(s[0] in closes for s in stack[-4:]))):
-                stack.pop()
-        top = stack[-1] if stack else ("", "", False, False)
+                close(len(stack) - 1)
+        top = stack[-1] if stack else outermost
         name, outside = _kind(tag, found[3], top[3])
         path = top[1] if tag in INLINE or top[1].count("/") >= MAX_DEPTH else f"{top[1]}/{name}"
         stack.append((tag, path, top[2] or outside, top[3] or (tag in ARTICLE and not outside)))
+        open_tags[tag] += 1
     flush()
     return blocks
 
@@ -151,13 +181,15 @@ def read_blocks(source: str | None) -> list[tuple[str, str, bool]]:
 def main_text(source: str | None, removed: set[str]) -> str:
     """Article text of a page: one line per block.
 
-    A marked article is whole; on a page without one, the branches in ``removed`` are left out.
+    An element marked as article is the main text, whole, if it holds most of
+    the text outside ``removed``; a page may only tease other articles in one.
+    Otherwise the branches in ``removed`` are left out.
     """
     blocks = read_blocks(source)
-    if any(b[2] for b in blocks):
-        blocks = [b for b in blocks if b[2]]
-    else:
-        blocks = [b for b in blocks if not any(b[0] == r or b[0].startswith(r + "/") for r in removed)]
+    marked = [b for b in blocks if b[2]]
+    blocks = [b for b in blocks if not any(b[0] == r or b[0].startswith(r + "/") for r in removed)]
+    if 2 * sum(len(b[1]) for b in marked) >= sum(len(b[1]) for b in blocks):
+        blocks = marked or blocks
     return "\n".join(text for _, text, _ in blocks)
 
 

@@ -36,6 +36,16 @@ def own_key(column: str) -> Column:
     return F.concat(F.col(column), F.lit(""))
 
 
+def row_id(df: DataFrame) -> Column:
+    """``doc_id`` as a number, or a hash of the text for a row without one."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+
+
+def packed(df: DataFrame) -> Column:
+    """All columns of a row in one struct, so that helper columns beside it clash with none."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def joined_by_shuffle(df: DataFrame) -> DataFrame:
     """``df`` marked for a sort-merge join.
 

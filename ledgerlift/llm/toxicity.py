@@ -50,6 +50,7 @@ class LexiconTrie:
     def __init__(self, terms: dict[str, bool]):
         """``terms`` maps each term to whether it is a stem."""
         self.root: dict = {}
+        self.longest = max((len(t) + allowed_edits(t, s) for t, s in terms.items()), default=0)
         self.most_edits = max((allowed_edits(t, s) for t, s in terms.items()), default=0)
         self.shortest = min((len(t) - allowed_edits(t, s) for t, s in terms.items()), default=0)
         for term, stem in terms.items():
@@ -76,6 +77,8 @@ class LexiconTrie:
         set when the path so far equals the first i letters of the word after
         that many edits. A branch ends when no bit is left.
         """
+        # No whole term reaches further than this, and a stem looks no further.
+        word = word[: self.longest + 1]
         if len(word) < self.shortest or not (word.startswith(self.starts) or word.endswith(self.ends) or self.inner.search(word)):
             return None
         places: dict[str, int] = defaultdict(int)

@@ -30,14 +30,14 @@ INDEX_SCHEMA = "archive string, offset long, length long, record_id string, reco
 
 
 def find_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
-    """``(page_id, refers_to)`` of pages whose payload another page with a larger ``page_id`` has too.
+    """``(page_id, digest, refers_to)`` of pages whose payload another page with a larger ``page_id`` has too.
 
     Payloads are compared by SHA-1 and size; those under ``min_bytes`` are left alone.
     """
     sizes = pages.select("page_id", F.sha1(_payload()).alias("digest"), F.octet_length(_payload()).alias("n")).where(F.col("n") >= min_bytes)
     kept = sizes.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least < refers_to")
     kept = kept.select(own_key("digest").alias("digest"), "refers_to")
-    return sizes.join(kept, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "refers_to").distinct()
+    return sizes.join(kept, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "digest", "refers_to").distinct()
 
 
 def _payload():
@@ -50,10 +50,10 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 1000, date: str
     Of pages with equal payloads of at least ``min_bytes``, the one with the
     largest ``page_id`` is a response and the others revisit it without storing
     the payload again. NULL html is an empty payload, a NULL url becomes the
-    record's own name. Rows that share a ``page_id`` share its role.
+    record's own name. Every row is a record, also if rows share a ``page_id``.
     """
     revisits = stage(find_revisits(pages, min_bytes), "revisits")
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    rows = pages.select("page_id", "url", "html", F.sha1(_payload()).alias("digest")).join(revisits, ["page_id", "digest"], "left")
     name = F.concat(F.lit(RECORD_NAME), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
     uri = F.coalesce(F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"), name)
     payload = F.coalesce("html", F.lit(""))
