@@ -108,3 +108,40 @@ def test_replayed_epochs_change_nothing(spark, out_dir):
         windowed_count_batch_writer(look, os.path.join(out_dir, "counts_parts"))(micro, epoch)
     assert bag(read_rejection_logs(spark, os.path.join(out_dir, "logs_parts"))) == bag(read_rejection_logs(spark, logs))
     assert bag(read_windowed_error_counts(spark, os.path.join(out_dir, "counts_parts"))) == got
+
+
+def test_a_compacted_target_equals_one_that_never_was(spark, out_dir, monkeypatch):
+    """Reads touch a bounded number of folders, and a stop while compacting loses nothing."""
+    from ledgerlift.sinks.published import folders_of
+    from ledgerlift.streaming import changes
+
+    b1, b2 = (spark.createDataFrame(b, SCHEMA) for b in (BATCH_1, BATCH_2))
+    # The second part of batch 1 arrives after batch 2, and must not replace its rows.
+    micros = [b1.limit(1), b2, b1, b2.where("ID_migration = '3'")]
+    look = lookups(spark)
+    snapshot0 = look.run_for(b1.drop("Batch_ID", "Changed_At"), changes.DEFAULT_SPEC).export_reference()
+    plain, compacted = os.path.join(out_dir, "plain"), os.path.join(out_dir, "compacted")
+    for root in (plain, compacted):
+        seed_upsert_target(spark, snapshot0, root)
+    for epoch, micro in enumerate(micros):
+        upsert_batch_writer(look, plain, compact_after=99)(micro, epoch)
+    write = upsert_batch_writer(look, compacted, compact_after=2)
+    write(micros[0], 0)
+    real = changes.publish
+
+    def stopped(spark, root, version, folders):
+        if version % 2:
+            raise KeyboardInterrupt  # the new base is written but not published
+        return real(spark, root, version, folders)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(changes, "publish", stopped)
+        try:
+            write(micros[1], 1)
+        except KeyboardInterrupt:
+            pass
+    assert len(folders_of(spark, compacted)) == 3
+    for epoch in (1, 2, 3):  # the stopped epoch is replayed
+        write(micros[epoch], epoch)
+        assert len(folders_of(spark, compacted)) <= 2
+    assert bag(read_upsert_target(spark, compacted)) == bag(read_upsert_target(spark, plain))
