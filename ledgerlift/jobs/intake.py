@@ -72,6 +72,12 @@ def migrate_from_workbooks(
     )
 
 
+def judged_corrections(spark: SparkSession, base_dir: str, records: DataFrame) -> DataFrame:
+    """Corrections from the branch workbooks for ``records``, with the reason why one can't be used."""
+    times = read_table(spark, base_dir, "branch_workbooks").select(F.col("path").alias("source_path"), "modificationTime")
+    return judge_corrections(records, scan_named_sheet(spark, base_dir).join(times, "source_path"))
+
+
 def migrate_with_corrections(
     spark: SparkSession, base_dir: str, output_dir: str | None = None, spec: MigrationSpec = DEFAULT_SPEC, run_id: str | None = None
 ) -> DataFrame:
@@ -81,9 +87,8 @@ def migrate_with_corrections(
     can't be used are kept aside with the reason.
     """
     legacy = read_table(spark, base_dir, "legacy_records")
-    times = read_table(spark, base_dir, "branch_workbooks").select(F.col("path").alias("source_path"), "modificationTime")
     with scratch_dir(spark, "corrections") as path:
-        judged = store(judge_corrections(legacy, scan_named_sheet(spark, base_dir).join(times, "source_path")), path)
+        judged = store(judged_corrections(spark, base_dir, legacy), path)
         return _run_and_write_records(
             spark, migration_inputs(spark, base_dir, records=apply_corrections(legacy, judged)), spec, "migrate_with_corrections",
             output_dir, run_id, quarantine=judged.where(F.col("reason").isNotNull()).drop("_id", "_region"), target_extra=("corrected_fields",),
