@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -515,21 +515,37 @@ def top_rejected_accounts(spark: SparkSession, base_dir: str, spec: MigrationSpe
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), "Legacy_System_ID", "rejected_rows", "total_rows")
 
 
+def smallest_draws(copies: Column, n: int, seed: Column) -> Column:
+    """The ``n`` smallest of ``copies`` independent exponential draws, ascending (all, if fewer).
+
+    The gap before the next smallest of ``m`` remaining draws is itself
+    exponential, ``m`` times as short.
+    """
+    unit = lambda i: (F.pmod(F.xxhash64(seed, i), F.lit(2**52)) + 1) / float(2**52)
+    return F.aggregate(
+        F.sequence(F.lit(1).cast("long"), F.least(copies, F.lit(n).cast("long"))),
+        F.array().cast("array<double>"),
+        lambda drawn, i: F.concat(drawn, F.array(F.coalesce(F.array_max(drawn), F.lit(0.0)) - F.log(unit(i)) / (copies - i + 1))),
+    )
+
+
 def sample_rejections_per_code(
     spark: SparkSession, base_dir: str, n: int = 100, seed: int = 42, spec: MigrationSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Up to ``n`` rows per rejection log drawn uniformly without replacement.
 
-    Each log row is drawn by a hash of the seed, its values and its number among
-    equal rows, so the sample depends on the data and the seed alone, and exact
-    copies can each be drawn. The ``n`` smallest draws per code are kept. Spark plans the ``row_number <= n`` filter as a group limit
-    applied before the shuffle, so each task ships at most ``n`` rows per code.
+    Equal log rows are counted first. The smallest of ``k`` random draws follow
+    from one another without making all ``k``, so a row that repeats a million
+    times brings at most ``n`` draws. They come from hashes of the seed and the
+    row, so the sample depends on the data and the seed alone. The ``n``
+    smallest draws per code are kept. Spark plans the ``row_number <= n``
+    filter as a group limit applied before the shuffle, so each task ships at
+    most ``n`` rows per code.
     """
     run = _staged_run(spark, base_dir, spec, "sample_rejections_per_code")
     logged = run.long_rejections()
-    copies = logged.groupBy(*logged.columns).agg(F.count(F.lit(1)).cast("int").alias("_n"))
-    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n")))
-    rows = rows.withColumn("_draw", F.xxhash64(F.lit(seed), "_copy", F.to_json(F.struct(*logged.columns))))
+    copies = logged.groupBy(*logged.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = copies.withColumn("_draw", F.explode(smallest_draws(F.col("_n"), n, F.xxhash64(F.lit(seed), F.to_json(F.struct(*logged.columns))))))
     w = Window.partitionBy("error_code").orderBy("_draw")
     return (
         rows.withColumn("_rn", F.row_number().over(w))

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.session import new_work_dir
+from ledgerlift.session import new_work_dir, store
 
 
 def similar_pairs(
@@ -30,48 +30,43 @@ def similar_pairs(
 
     ``tokens_col`` holds a distinct-token array per row. Returns
     ``(id_a, id_b, block, similarity)`` with ``id_a < id_b``, one row per
-    matching row pair (callers aggregate per id pair).
+    pair of matching token sets (callers aggregate per id pair).
     """
     t = float(threshold)
-    spark = rows.sparkSession
-    distinct_rows = rows.select(
-        F.col(id_col).alias("_id"), F.col(block_col).alias("_block"), F.col(tokens_col).alias("_tokens")
-    ).distinct()
-    # Pin row numbers by staging them once; every later join reads the same ids.
-    staged = new_work_dir(spark, "similar_pairs")
-    distinct_rows.withColumn("_row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(staged)
-    base = spark.read.parquet(staged)
-    exploded = base.select("_row", "_block", "_tokens", F.explode("_tokens").alias("_tok"))
+    work = new_work_dir(rows.sparkSession, "similar_pairs")
+    block, tokens = F.col(block_col).alias("_block"), F.sort_array(tokens_col).alias("_tokens")
+    # Rows with equal token sets in one block are compared once, as one set.
+    keyed = rows.select(F.md5(F.to_json(F.struct(block, tokens))).alias("_set"), F.col(id_col).alias("_id"), block, tokens)
+    members = store(keyed.dropDuplicates(["_set", "_id"]), f"{work}/members")
+    base = store(members.drop("_id").dropDuplicates(["_set"]), f"{work}/sets")
+    members = members.select("_set", "_id", "_block")
+    exploded = base.select("_set", "_block", F.size("_tokens").alias("_size"), F.explode("_tokens").alias("_tok"))
     freq = exploded.groupBy("_tok").agg(F.count(F.lit(1)).alias("_df"))
     # Global token order: rarest first, ties by the token itself.
     ranked = exploded.join(freq, "_tok").withColumn("_rank", F.struct(F.col("_df"), F.col("_tok")))
-    size = F.size("_tokens")
+    size = F.col("_size")
     prefix_len = size - F.ceil(F.lit(t) * size - F.lit(1e-9)) + 1
-    ordered = ranked.groupBy("_row", "_block", "_tokens").agg(F.sort_array(F.collect_list("_rank")).alias("_ordered"))
-    prefixes = ordered.select(
-        "_row",
-        "_block",
-        F.explode(F.slice("_ordered", 1, prefix_len.cast("int"))).alias("_p"),
-    ).select("_row", "_block", F.col("_p._tok").alias("_tok"))
+    ordered = ranked.groupBy("_set", "_block", "_size").agg(F.sort_array(F.collect_list("_rank")).alias("_ordered"))
+    prefixes = ordered.select("_set", "_block", F.explode(F.slice("_ordered", 1, prefix_len.cast("int"))).alias("_p")).select(
+        "_set", "_block", F.col("_p._tok").alias("_tok")
+    )
     a = prefixes.alias("a")
     b = prefixes.alias("b")
     cand = (
-        a.join(b, (F.col("a._block") == F.col("b._block")) & (F.col("a._tok") == F.col("b._tok")) & (F.col("a._row") < F.col("b._row")))
-        .select(F.col("a._row").alias("_ra"), F.col("b._row").alias("_rb"))
+        a.join(b, (F.col("a._block") == F.col("b._block")) & (F.col("a._tok") == F.col("b._tok")) & (F.col("a._set") < F.col("b._set")))
+        .select(F.col("a._set").alias("_sa"), F.col("b._set").alias("_sb"))
         .distinct()
     )
-    left = base.select(F.col("_row").alias("_ra"), F.col("_id").alias("_ia"), F.col("_block").alias("_block"), F.col("_tokens").alias("_ta"))
-    right = base.select(F.col("_row").alias("_rb"), F.col("_id").alias("_ib"), F.col("_tokens").alias("_tb"))
-    pairs = cand.join(left, "_ra").join(right, "_rb").where(F.col("_ia") != F.col("_ib"))
-    inter = F.size(F.array_intersect("_ta", "_tb"))
-    union = F.size(F.array_union("_ta", "_tb"))
-    scored = pairs.select(
-        F.least("_ia", "_ib").alias("id_a"),
-        F.greatest("_ia", "_ib").alias("id_b"),
-        F.col("_block").alias("block"),
-        (inter / union).alias("similarity"),
-    )
-    return scored.where(F.col("similarity") >= F.lit(t))
+    left = base.select(F.col("_set").alias("_sa"), F.col("_tokens").alias("_ta"))
+    right = base.select(F.col("_set").alias("_sb"), F.col("_tokens").alias("_tb"))
+    similarity = F.size(F.array_intersect("_ta", "_tb")) / F.size(F.array_union("_ta", "_tb"))
+    near = cand.join(left, "_sa").join(right, "_sb").select("_sa", "_sb", similarity.alias("similarity")).where(F.col("similarity") >= t)
+    first = members.select(F.col("_set").alias("_sa"), F.col("_id").alias("_ia"), "_block")
+    second = members.select(F.col("_set").alias("_sb"), F.col("_id").alias("_ib"))
+    different = near.join(first, "_sa").join(second, "_sb").where(F.col("_ia") != F.col("_ib"))
+    equal = first.join(second, (F.col("_sa") == F.col("_sb")) & (F.col("_ia") < F.col("_ib"))).withColumn("similarity", F.lit(1.0))
+    pairs = different.select("_ia", "_ib", "_block", "similarity").unionByName(equal.select("_ia", "_ib", "_block", "similarity"))
+    return pairs.select(F.least("_ia", "_ib").alias("id_a"), F.greatest("_ia", "_ib").alias("id_b"), F.col("_block").alias("block"), "similarity")
 
 
 def prefix_length(size: int, threshold: float) -> int:

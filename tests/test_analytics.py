@@ -42,6 +42,15 @@ def test_near_duplicate_accounts_match_all_pairs_search(spark, odd_dir):
         assert code == expected[key][0] and sim == pytest.approx(expected[key][1])
 
 
+def test_equal_token_sets_are_compared_once_and_pair_all_their_rows(spark):
+    from ledgerlift.operators.similarity import similar_pairs
+
+    rows = [("a", "1", ["x", "y"]), ("b", "1", ["y", "x"]), ("b", "1", ["x", "y"]), ("c", "1", ["x", "y"]), ("d", "2", ["x", "y"]), ("c", "1", ["x", "z"])]
+    pairs = similar_pairs(spark.createDataFrame(rows, "id string, block string, tokens array<string>"), "id", "block", "tokens", 0.3)
+    found = sorted((r.id_a, r.id_b, r.block, round(r.similarity, 2)) for r in pairs.collect())
+    assert found == [("a", "b", "1", 1.0), ("a", "c", "1", 0.33), ("a", "c", "1", 1.0), ("b", "c", "1", 0.33), ("b", "c", "1", 1.0)]
+
+
 def test_customer_clusters_match_union_find(spark, sf_small):
     parent = {}
 

@@ -175,6 +175,17 @@ def test_sample_per_code_is_bounded_member_and_repeatable(spark, sf_small):
     assert drawn == {code: min(7, n) for code, n in sizes.items()}
 
 
+def test_smallest_draws_are_those_of_all_copies(spark):
+    """The means of order statistics: the i-th smallest of k exponential draws is the sum of 1/k, 1/(k-1), ..."""
+    from ledgerlift.jobs.migration import smallest_draws
+
+    drawn = spark.range(20000).select(smallest_draws(F.col("id") % 2 * 999_998 + 2, 3, F.xxhash64("id")).alias("d"), (F.col("id") % 2).alias("many"))
+    found = {r.many: r for r in drawn.groupBy("many").agg(F.max(F.size("d")).alias("n"), *[F.avg(F.get("d", F.lit(i))).alias(f"d{i}") for i in range(3)]).collect()}
+    assert (found[0].n, found[1].n) == (2, 3) and found[0].d2 is None
+    assert found[0].d0 == pytest.approx(1 / 2, rel=0.05) and found[0].d1 == pytest.approx(1 / 2 + 1, rel=0.05)
+    assert found[1].d0 == pytest.approx(1e-6, rel=0.05) and found[1].d2 == pytest.approx(3e-6, rel=0.05)
+
+
 def test_header_report_leaves_out_colliding_tables(spark):
     from ledgerlift.operators.headers import header_mapping_rows, required_columns_report
 
