@@ -3,10 +3,16 @@
 A text is the set of its five-word shingles. Texts with equal sets are one
 class from the start. MinHash signatures are cut into bands; sharing a band
 makes two texts candidates, and the number of bands and rows follows from the
-wanted recall. Candidate groups are then compared on their full shingle sets.
-A large group is split into blocks, and each pair of blocks is compared in a
-task of its own by matrix products, which returns counts and a spanning forest
-instead of pairs: no link is lost, and none is written out one by one.
+wanted recall. Candidate groups are then compared on their full shingle sets by
+matrix products, which return counts and a spanning forest instead of pairs: no
+link is lost, and none is written out one by one.
+
+A large group is mostly many versions of one text. Jaccard distance is a
+metric, so the distance of two texts from that common text often settles
+whether they are linked: both near it, they are; one near and one far, they are
+not. Texts near it are therefore counted, not compared. The others are split
+into blocks, and each pair of blocks that is still open is compared in a task
+of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.llm.staging import joined_by_shuffle, own_key, row_id, stage
@@ -26,7 +32,10 @@ SHINGLE = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 BLOCK = 400
+#: Texts of a large group, about, from which its common text is taken.
+CENTRE_TEXTS = 50
 _CHUNK = 4096
+CORE, RING, FAR = 0, 1, 2
 
 
 def choose_bands(threshold: float = THRESHOLD, recall: float = RECALL, most_hashes: int = 128) -> tuple[int, int]:
@@ -115,6 +124,81 @@ def compare(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray, thres
     return common >= threshold * (sizes[first][:, None] + sizes[second][None, :] - common) - 1e-3
 
 
+def _centre(threshold: float):
+    """Shingles that most versions of a group's most copied text have."""
+
+    def centre(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(g.as_py(), dtype=np.uint64) for g in table["grams"]]
+        everyone = np.arange(len(sets))
+        links = compare(sets, everyone, everyone, threshold)
+        np.fill_diagonal(links, True)
+        versions = np.flatnonzero(links[links.sum(axis=1).argmax()])
+        grams, found = np.unique(np.concatenate([sets[i] for i in versions]), return_counts=True)
+        common = grams[2 * found > len(versions)]
+        return pa.table({"component": table["component"][:1], "centre": pa.array([common.tobytes()], pa.binary())})
+
+    return centre
+
+
+def zone(grams: np.ndarray, centre: np.ndarray, threshold: float) -> int:
+    """``CORE`` texts are all linked with each other, and none with a ``FAR`` one."""
+    common = len(np.intersect1d(grams, centre, assume_unique=True))
+    distance = 1 - common / (len(grams) + len(centre) - common)
+    if distance <= (1 - threshold) / 2:
+        return CORE
+    return RING if distance <= 1.5 * (1 - threshold) + 1e-9 else FAR
+
+
+def place_in_groups(sets: DataFrame, threshold: float) -> DataFrame:
+    """``(node, component, copies, grams, zone)``: where each text lies around the common text of its group."""
+    chosen = sets.where(F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / CENTRE_TEXTS)) == 0)
+    centres = stage(chosen.groupBy("component").applyInArrow(_centre(threshold), "component string, centre binary"), "group_centres")
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column(3), batch.column(4))
+            zones = [zone(*(np.frombuffer(v.as_py() or b"", dtype=np.uint64) for v in pair), threshold) for pair in pairs]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(zones, pa.int32())], names=["node", "component", "copies", "grams", "zone"])
+
+    return sets.join(centres, "component", "left").select("node", "component", "copies", "grams", "centre").mapInArrow(
+        place, "node long, component string, copies long, grams binary, zone int"
+    )
+
+
+def open_blocks(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts dealt to the pairs of blocks that must be compared, and the links inside each group's core."""
+    texts = placed.select("node", "component", "copies", "zone").distinct()  # a row delivered twice is there twice
+    in_core = F.col("zone") == CORE
+
+    def blocks(which: int) -> Column:
+        return F.ceil(F.count_if(F.col("zone") == which) / BLOCK).cast("int")
+
+    layout = stage(
+        texts.groupBy("component").agg(
+            blocks(CORE).alias("core"), blocks(RING).alias("ring"), blocks(FAR).alias("far"),
+            F.count_if(in_core).alias("core_texts"), F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"), F.min(F.when(in_core, F.col("node"))).alias("root"),
+        ),
+        "group_layout",
+    )
+    linked = texts.where(in_core).select("node", own_key("component").alias("component"), "copies").join(layout, "component").select(
+        F.col("node").alias("doc_id"), "root", (F.col("core_copies") - F.col("copies")).alias("n_links"), (F.col("core_texts") - 1).alias("n_texts")
+    )
+    core, ring, end = F.col("core"), F.col("core") + F.col("ring"), F.col("core") + F.col("ring") + F.col("far")
+
+    def by_zone(of_core: Column, of_ring: Column, of_far: Column) -> Column:
+        return F.when(in_core, of_core).when(F.col("zone") == RING, of_ring).otherwise(of_far)
+
+    # Blocks are numbered core first, then ring, then far; those that a text is still to meet follow one another.
+    start, stop = by_zone(core, F.lit(0), core), by_zone(ring, end, end)
+    width = F.greatest(by_zone(core, F.col("ring"), F.col("far")), F.lit(1))
+    block = by_zone(F.lit(0), core, ring) + F.pmod(F.xxhash64("node"), width).cast("int")
+    dealt = placed.join(layout, "component").select(
+        F.col("node").alias("doc_id"), "component", "copies", "grams", block.alias("block"),
+        F.explode(F.when(start < stop, F.sequence(start, stop - 1))).alias("other"),
+    )
+    return dealt, linked
+
+
 def _verify(threshold: float):
     """Compare one pair of blocks: partial link counts for each text and the edges of a spanning forest."""
 
@@ -173,34 +257,32 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
         "distinct_texts",
     )
     groups = candidate_groups(texts.select(F.col("node").alias("doc_id"), "bands"))
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     members = groups.withColumn("component", F.col("component").cast("string")).join(
-        sizes.select(F.col("component").cast("string").alias("component"), "blocks"), "component"
+        sizes.select(F.col("component").cast("string").alias("component"), "n"), "component"
     )
     members = stage(
-        members.join(texts.select("node", "first", "copies"), "node").select(
-            "first.doc", "first.text_key", "node", "component", "blocks", "copies", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
-        ),
+        members.join(texts.select("node", "first", "copies"), "node").select("first.doc", "first.text_key", "node", "component", "n", "copies"),
         "candidates",
     )
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t).tobytes() for t in batch.column(5).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(sets, pa.binary())], names=["doc_id", "component", "blocks", "copies", "block", "grams"]
-            )
+            sets = [shingle_set(t).tobytes() for t in batch.column(4).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sets, pa.binary())], names=["node", "component", "n", "copies", "grams"])
 
     chosen = docs.select(row_id(docs).alias("doc"), F.xxhash64("text").alias("text_key"), "text")
-    whole = joined_by_shuffle(members).join(chosen, ["doc", "text_key"]).select("node", "component", "blocks", "copies", "block", "text")
-    full = whole.mapInArrow(grams, "doc_id long, component string, blocks int, copies long, block int, grams binary")
-    other = full.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    paired = other.select(
-        "doc_id", "component", "copies", "block", "grams", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    whole = joined_by_shuffle(members).join(chosen, ["doc", "text_key"]).select("node", "component", "n", "copies", "text")
+    sets = stage(whole.mapInArrow(grams, "node long, component string, n long, copies long, grams binary"), "shingle_sets")
+    dealt, in_core = open_blocks(stage(place_in_groups(sets.where(F.col("n") > BLOCK), threshold), "large_groups"))
+    small = sets.where(F.col("n") <= BLOCK).select(
+        F.col("node").alias("doc_id"), "component", "copies", "grams", F.lit(0).alias("block"), F.lit(0).alias("other")
     )
-    found = stage(
-        paired.groupBy("component", "low", "high").applyInArrow(_verify(threshold), "doc_id long, root long, n_links long, n_texts long"), "links"
+    paired = small.unionByName(dealt).select(
+        "doc_id", "component", "copies", "block", "grams", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
+    compared = paired.groupBy("component", "low", "high").applyInArrow(_verify(threshold), "doc_id long, root long, n_links long, n_texts long")
+    found = stage(compared.unionByName(in_core), "links")
     counts = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"), F.sum("n_texts").alias("n_texts")).withColumnRenamed("doc_id", "node")
     joined = connected_components(found.where("root <> doc_id").select(F.col("doc_id").alias("src"), F.col("root").alias("dst")).distinct())
     classes = texts.select("content", "node", "first", "copies").join(counts, "node", "left").join(joined, "node", "left")

@@ -260,6 +260,40 @@ def test_near_duplicate_links_equal_all_pairs(spark, odd_docs, no_docs, monkeypa
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def versions(seed, changes, n_words=150):
+    """Made-up texts that each replace some words of one text."""
+    draw = random.Random(seed)
+    words = [f"w{seed}x{draw.randrange(10**6)}" for _ in range(n_words)]
+    for n in changes:
+        places = set(draw.sample(range(n_words), n))
+        yield " ".join(f"new{draw.randrange(10**9)}" if i in places else w for i, w in enumerate(words))
+
+
+def test_links_of_a_large_group_with_near_and_far_versions(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    texts = list(versions(1, [0] + [1] * 15 + [2] * 9 + [3] * 5 + [5] * 4 + [9] * 3))
+    # Half of a second group's words are the first one's, so chance bands may chain the two.
+    texts += [" ".join(t.split()[:75] + u.split()[75:]) for t, u in zip(versions(1, [0] * 10), versions(2, [1] * 10))]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(146)} for t in texts]
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[3])], "doc_id long, text string")  # one row is there twice
+    result = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
+    for i, own in enumerate(sets):
+        linked = [j for j, s in enumerate(sets) if s != own and len(own & s) >= 0.8 * len(own | s)]
+        same = sum(s == own for s in sets) + (i == 3) - 1
+        assert (result[i].n_texts, result[i].n_links) == (len({frozenset(sets[j]) for j in linked}), len(linked) + (3 in linked) + same), i
+        assert all(result[j].class_id == result[i].class_id for j in linked)
+
+
+def test_close_versions_are_counted_without_comparing_them(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    sets = [near_duplicates.shingle_set(t).tobytes() for t in versions(3, [1] * 60)]
+    rows = [(i, "a", len(sets), 1, g) for i, g in enumerate(sets)]
+    table = spark.createDataFrame(rows, "node long, component string, n long, copies long, grams binary")
+    dealt, linked = near_duplicates.open_blocks(near_duplicates.place_in_groups(table, 0.8))
+    assert dealt.count() == 0
+    assert {tuple(r) for r in linked.collect()} == {(i, 0, 59, 59) for i in range(60)}
+
+
 def test_a_document_delivered_twice_is_kept_once(spark):
     rows = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(2, 60)), (3, prose(1, 60)), (None, prose(4, 60)), (None, prose(5, 60))]
     kept = jobs.keep_one_of_each_class(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
