@@ -222,3 +222,11 @@ def test_stored_run_gives_the_outputs_of_the_plain_plan(spark, sf_small):
     for code in ERROR_CODES:
         assert bag(plain.log(code)) == bag(stored.log(code))
     assert bag(plain.export_strict()) == bag(stored.export_strict())
+
+
+def test_a_table_with_colliding_headers_is_named_and_the_others_are_done(spark, caplog):
+    from ledgerlift.operators.headers import header_mapping_rows
+
+    tables = {"clashing": spark.createDataFrame([("1", "2")], ["Status", "Status\u00a0"]), "sound": spark.createDataFrame([("1",)], [" Region_Code"])}
+    assert header_mapping_rows(tables) == [("sound", 1, " Region_Code", "Region_Code")]
+    assert "clashing" in caplog.text and "Status\\xa0" in caplog.text
