@@ -64,5 +64,12 @@ def test_text_longer_than_a_block(spark, monkeypatch):
     assert [got[t] for (t,) in docs] == [kept for kept, _ in without_repeats([t for (t,) in docs], 50)]
 
 
+def test_copies_that_are_read_together_are_removed(spark):
+    text = "".join(random.Random(4).choices("abcdefghij", k=90))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, text[::-1])], "doc_id long, text string").coalesce(1)
+    kept = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs, 40).collect()}
+    assert kept == {1: b"", 2: b"", 3: text[::-1].encode()}
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
