@@ -172,9 +172,10 @@ def enrich(
 
     region_key = normalize_code("Region_Code") if spec.region_match == "normalized" else F.col("Region_Code")
     df = records.withColumn("_region_key", region_key)
-    df = left_lookup(df, accounts, "Legacy_System_ID", "Legacy_System_ID")
-    df = left_lookup(df, geography, "_region_key", "_region_key")
+    # Accounts add the widest columns, so they come last: no later join has to shuffle them.
     df = left_lookup(df, registry, "Clean_Customer_ID", "registry_id", keep_lookup_key=True)
+    df = left_lookup(df, geography, "_region_key", "_region_key")
+    df = left_lookup(df, accounts, "Legacy_System_ID", "Legacy_System_ID")
 
     streets = [F.coalesce(F.col(f"_{n}"), F.lit("")).alias(n) for n in STREET_COLUMNS]
     df = df.select(

@@ -15,6 +15,14 @@ def test_migration_plan_has_no_python_or_cartesian_nodes(spark, sf_small):
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def test_wide_account_columns_are_joined_last(spark, sf_small):
+    from ledgerlift.jobs.migration import migration_run
+
+    plan = migration_run(spark, sf_small).enriched._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 3 and "Legacy_System_ID" in joins[0]
+
+
 def test_scans_prune_columns(spark, sf_small):
     from ledgerlift.jobs.migration import clean_identifier
 
