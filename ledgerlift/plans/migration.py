@@ -24,7 +24,7 @@ from ledgerlift.functions.text import (
     upsert_key,
 )
 from ledgerlift.operators.headers import normalize_column_names, require_columns
-from ledgerlift.operators.lookups import left_lookup, splittable_key
+from ledgerlift.operators.lookups import left_lookup, possible_matches, splittable_key
 from ledgerlift.session import new_work_dir, store
 from ledgerlift.spec import (
     DEFAULT_SPEC,
@@ -402,7 +402,11 @@ class MigrationRun:
 
     def log(self, code: str, extra: tuple[str, ...] = ()) -> DataFrame:
         """One rejection log; only the duplicate log joins the repeated keys."""
-        checked = self.annotated if code == ERR_DUPLICATE else check_rows(self.enriched, self.spec)
+        if code == ERR_DUPLICATE:
+            repeated = possible_matches(self.enriched, self.duplicate_key, self.duplicates, self.duplicate_key)
+            checked = annotate(repeated, self.duplicates, self.spec, self.duplicate_key, self.duplicate_scope)
+        else:
+            checked = check_rows(self.enriched, self.spec)
         return rejection_log(checked, code, self.enriched.columns, self.duplicate_key, extra)
 
     def logs(self) -> dict[str, DataFrame]:

@@ -61,3 +61,20 @@ def test_change_fold_uses_grouped_max(spark, sf_small):
     export = change_batches_run(spark, sf_small).export_reference(("Changed_At", "Batch_ID"))
     text = plan_text(fold_batches(before, export))
     assert "Window" not in text and "Aggregate" in text
+
+
+def test_rows_without_a_wanted_key_are_left_out_before_a_join(spark):
+    from ledgerlift.operators.lookups import possible_matches
+
+    rows = spark.range(10_000).selectExpr("if(id % 100 = 99, null, cast(id as string)) as key", "id")
+    wanted = spark.range(0, 10_000, 50).selectExpr("cast(id as string) as k").unionByName(spark.sql("select cast(null as string) as k"))
+    got = [r["id"] for r in possible_matches(rows, "key", wanted, "k").collect()]
+    assert set(range(0, 10_000, 50)) <= set(got) and len(got) == len(set(got)) < 300
+
+
+def test_duplicate_log_joins_only_rows_that_may_repeat(spark, sf_small):
+    from ledgerlift.jobs.migration import migration_run
+
+    run = migration_run(spark, sf_small).materialize()
+    plan = run.log("ERR_DUPLICATE_EXTERNAL_ID")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan
