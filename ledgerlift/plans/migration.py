@@ -126,14 +126,17 @@ def standardize_records(raw: DataFrame, spec: MigrationSpec = DEFAULT_SPEC, tabl
     return clean_customer_id(df)
 
 
-def prepare_accounts(raw: DataFrame, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
+def prepare_accounts(raw: DataFrame, spec: MigrationSpec = DEFAULT_SPEC, records: DataFrame | None = None) -> DataFrame:
     """Accounts keyed by ``Legacy_System_ID`` with the street already wrapped.
 
     Wrapping per account row instead of per joined record does the regex work
     once per account; a record without an account gets '' lines after the join.
+    With ``records``, most accounts that none of them names are left out.
     """
     df = normalize_column_names(raw, spec.header_aliases, spec.fold_header_accents, "accounts")
     require_columns(df, ("Legacy_System_ID", "BillingStreet"), "accounts")
+    if records is not None:
+        df = possible_matches(df, "Legacy_System_ID", records, "Legacy_System_ID")
     lines = wrap_lines(F.col("BillingStreet"), spec.address_widths)
     return df.select("*", *[l.alias(f"_{n}") for l, n in zip(lines[:3], STREET_COLUMNS)])
 
@@ -145,9 +148,11 @@ def prepare_geography(raw: DataFrame, spec: MigrationSpec = DEFAULT_SPEC) -> Dat
     return df.select(key.alias("_region_key"), *[c for c in df.columns if c != "Region_Code"])
 
 
-def prepare_registry(raw: DataFrame, spec: MigrationSpec = DEFAULT_SPEC) -> DataFrame:
+def prepare_registry(raw: DataFrame, spec: MigrationSpec = DEFAULT_SPEC, records: DataFrame | None = None) -> DataFrame:
+    """The registry; with ``records``, without most entries that none of them names."""
     df = normalize_column_names(raw, spec.header_aliases, spec.fold_header_accents, "registry")
-    return require_columns(df, ("registry_id",), "registry")
+    require_columns(df, ("registry_id",), "registry")
+    return df if records is None else possible_matches(df, "registry_id", records, "Clean_Customer_ID")
 
 
 # ---------------------------------------------------------------- enrichment
@@ -328,7 +333,9 @@ class MigrationRun:
 
     ``enriched``, ``duplicates`` and ``annotated`` are plans; call
     :meth:`materialize` before several outputs read them. ``duplicate_key``
-    names the target column whose repeated values are duplicates.
+    names the target column whose repeated values are duplicates. Set
+    ``few_records`` when the records name a small part of the lookups: they are
+    then read twice, and the other lookup rows are neither prepared nor shuffled.
     """
 
     def __init__(
@@ -338,10 +345,12 @@ class MigrationRun:
         records_standardized: bool = False,
         duplicate_scope: tuple[str, ...] = (),
         duplicate_key: str = "Target_External_ID",
+        few_records: bool = False,
     ):
         self.spec = spec
         self.duplicate_scope = duplicate_scope
         self.duplicate_key = duplicate_key
+        self.few_records = few_records
         self.inputs = inputs
         self._records_standardized = records_standardized
 
@@ -351,11 +360,12 @@ class MigrationRun:
 
     @cached_property
     def enriched(self) -> DataFrame:
+        wanted = self.records if self.few_records else None
         return enrich(
             self.records,
-            prepare_accounts(self.inputs.accounts, self.spec),
+            prepare_accounts(self.inputs.accounts, self.spec, wanted),
             prepare_geography(self.inputs.geography, self.spec),
-            prepare_registry(self.inputs.registry, self.spec),
+            prepare_registry(self.inputs.registry, self.spec, wanted),
             self.spec,
         )
 

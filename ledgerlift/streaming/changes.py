@@ -75,7 +75,7 @@ class Lookups:
 
     def run_for(self, records: DataFrame, spec: MigrationSpec) -> MigrationRun:
         inputs = MigrationInputs(records=records, accounts=self.accounts, geography=self.geography, registry=self.registry)
-        return MigrationRun(inputs, spec)
+        return MigrationRun(inputs, spec, few_records=True)
 
 
 def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:

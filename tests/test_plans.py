@@ -78,3 +78,14 @@ def test_duplicate_log_joins_only_rows_that_may_repeat(spark, sf_small):
     run = migration_run(spark, sf_small).materialize()
     plan = run.log("ERR_DUPLICATE_EXTERNAL_ID")._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftSemi" in plan
+
+
+def test_few_records_read_few_lookup_rows_and_get_the_same_values(spark, sf_small):
+    from ledgerlift.catalog import migration_inputs
+    from ledgerlift.plans.migration import MigrationRun, prepare_accounts
+
+    inputs = migration_inputs(spark, sf_small)
+    inputs.records = inputs.records.limit(20).localCheckpoint()
+    few, plain = MigrationRun(inputs, few_records=True), MigrationRun(inputs)
+    assert sorted(map(str, few.enriched.collect())) == sorted(map(str, plain.enriched.collect()))
+    assert prepare_accounts(inputs.accounts, records=few.records).count() < inputs.accounts.count() / 2
