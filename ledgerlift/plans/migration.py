@@ -173,15 +173,18 @@ def enrich(
     record_cols = [c for c in records.columns if c not in ("Legacy_System_ID", "Clean_Customer_ID")]
     account_cols = [c for c in accounts.columns if c != "Legacy_System_ID" and not c.startswith("_")]
     geo_cols = [c for c in geography.columns if c != "_region_key"]
-    registry_cols = list(registry.columns)
 
+    # Every join may shuffle all records, so each row takes along only what can't be derived afterwards:
+    # a matched registry ID equals the cleaned one, and a flag stands for it.
+    df = left_lookup(records, registry.withColumn("_registered", F.lit(True)), "Clean_Customer_ID", "registry_id")
     region_key = normalize_code("Region_Code") if spec.region_match == "normalized" else F.col("Region_Code")
-    df = records.withColumn("_region_key", region_key)
-    # Accounts add the widest columns, so they come last: no later join has to shuffle them.
-    df = left_lookup(df, registry, "Clean_Customer_ID", "registry_id", keep_lookup_key=True)
+    df = df.drop("Clean_Customer_ID").withColumn("_region_key", region_key)
     df = left_lookup(df, geography, "_region_key", "_region_key")
-    df = left_lookup(df, accounts, "Legacy_System_ID", "Legacy_System_ID")
+    # Accounts add the widest columns, so they come last: no later join has to shuffle them.
+    df = clean_customer_id(left_lookup(df, accounts, "Legacy_System_ID", "Legacy_System_ID"))
 
+    registry_id = F.when(F.col("_registered"), F.col("Clean_Customer_ID")).cast(registry.schema["registry_id"].dataType)
+    registry_cols = [registry_id.alias(c) if c == "registry_id" else F.col(c) for c in registry.columns]
     streets = [F.coalesce(F.col(f"_{n}"), F.lit("")).alias(n) for n in STREET_COLUMNS]
     df = df.select(
         "Legacy_System_ID",

@@ -23,6 +23,16 @@ def test_wide_account_columns_are_joined_last(spark, sf_small):
     assert len(joins) == 3 and "Legacy_System_ID" in joins[0]
 
 
+def test_joined_records_are_not_shuffled_with_values_that_follow_from_others(spark, sf_small):
+    from ledgerlift.jobs.migration import migration_run
+
+    plan = migration_run(spark, sf_small).enriched._jdf.queryExecution().optimizedPlan()
+    last = next(node for node in (plan.apply(i) for i in range(20)) if node.nodeName() == "Join")
+    carried = {column.split("#")[0] for column in last.left().output().mkString(" ").split(" ")}
+    assert "Customer_ID" in carried
+    assert not carried & {"Clean_Customer_ID", "registry_id"}
+
+
 def test_scans_prune_columns(spark, sf_small):
     from ledgerlift.jobs.migration import clean_identifier
 
