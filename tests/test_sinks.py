@@ -84,3 +84,13 @@ def test_full_overwrite_leaves_no_old_partition(spark, out_dir):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert [r.region for r in spark.read.parquet(out_dir).collect()] == ["b"]
+
+
+def test_tables_between_steps_take_less_room_than_outputs(spark, out_dir):
+    from ledgerlift.session import store
+
+    df = spark.range(20_000).selectExpr("concat('K', xxhash64(id) % 100000, ' avenue ', id) as street").coalesce(1)
+    write_table(df, f"{out_dir}/output")
+    assert rows(store(df, f"{out_dir}/step")) == rows(df)
+    size = lambda name: sum(os.path.getsize(f"{out_dir}/{name}/{f}") for f in os.listdir(f"{out_dir}/{name}") if f.endswith(".parquet"))
+    assert size("step") < 0.9 * size("output")
