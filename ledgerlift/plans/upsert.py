@@ -10,19 +10,21 @@ and applying the same batch to its own result changes nothing.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.operators.lookups import splittable_key
-from ledgerlift.sinks.files import write_table
 from ledgerlift.spec import TARGET_COLUMNS
 
 KEY = "Target_External_ID"
 LAST_BATCH = "Last_Batch_ID"
 BUCKET = "bucket"
 BUCKET_BATCH = "Bucket_Batch_ID"
+#: Buckets that are rewritten at the same time.
+BUCKET_JOBS = 16
 
 
 def _struct_max(order: Sequence[str], carry: Sequence[str]) -> Column:
@@ -103,27 +105,42 @@ def apply_in_buckets(snapshot: DataFrame, kept: DataFrame, folder: str, buckets:
     numbers above 0. A batch writes its buckets' new versions into a folder of
     its own and reads older versions only, so applying it again after a failure
     gives the same files. The driver keeps one batch number per bucket.
+
+    Target and batches are dealt to buckets once. Each bucket is then rewritten
+    by a job of its own, which compares its rows with the batch's few keys of
+    that bucket, so that its rows needn't be shuffled again.
     """
     spark = snapshot.sparkSession
+    columns = snapshot.select(*TARGET_COLUMNS, LAST_BATCH).schema
     layout = with_bucket(snapshot, buckets).withColumn(BUCKET_BATCH, F.lit(0).cast("bigint")).schema
-
-    def write(rows: DataFrame, batch: int) -> None:
-        write_table(with_bucket(rows, buckets), f"{folder}/{BUCKET_BATCH}={batch}", partition_by=BUCKET)
-
-    def read(versions: dict[int, int]) -> DataFrame:
-        paths = [f"{folder}/{BUCKET_BATCH}={batch}/{BUCKET}={bucket}" for bucket, batch in versions.items()]
-        rows = spark.read.schema(layout).option("basePath", folder).parquet(*paths) if paths else spark.createDataFrame([], layout)
-        return rows.select(*layout.names)
-
-    write(snapshot, 0)
-    filled = with_bucket(snapshot, buckets).schema
-    stored = spark.read.schema(filled).parquet(f"{folder}/{BUCKET_BATCH}=0")
-    versions = {row[0]: 0 for row in stored.select(BUCKET).distinct().collect()}
+    incoming = f"{folder}/incoming"
+
+    def place(batch: int, bucket: int) -> str:
+        return f"{folder}/{BUCKET_BATCH}={batch}/{BUCKET}={bucket}"
+
+    def deal(rows: DataFrame, path: str, *partitions: str) -> list:
+        """Write ``rows`` by bucket, in the order of their keys, which packs best; return the partitions."""
+        dealt = with_bucket(rows, buckets).hint("rebalance", *partitions).sortWithinPartitions(*partitions, KEY)
+        writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
+        writer.partitionBy(*partitions).parquet(path)
+        return spark.read.schema(dealt.schema).parquet(path).select(*partitions).distinct().collect()
+
+    def rewrite(batch: int, bucket: int) -> None:
+        rows = spark.read.schema(columns).parquet(f"{incoming}/{LAST_BATCH}={batch}/{BUCKET}={bucket}")
+        rows = rows.withColumn(LAST_BATCH, F.lit(batch).cast("bigint"))
+        if bucket in versions:
+            rows = apply_batch(spark.read.schema(columns).parquet(place(versions[bucket], bucket)), rows)
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(place(batch, bucket))
+
+    versions = {row[0]: 0 for row in deal(snapshot, f"{folder}/{BUCKET_BATCH}=0", BUCKET)}
     touched: dict[int, list[int]] = defaultdict(list)
-    for batch, bucket in with_bucket(kept, buckets).select(LAST_BATCH, BUCKET).distinct().collect():
+    for batch, bucket in deal(kept, incoming, LAST_BATCH, BUCKET):
         touched[batch].append(bucket)
-    for batch in sorted(touched):
-        before = read({b: versions[b] for b in touched[batch] if b in versions})
-        write(apply_batch(before, kept.where(F.col(LAST_BATCH) == batch)), batch)
-        versions |= dict.fromkeys(touched[batch], batch)
-    return read(versions)
+    with ThreadPoolExecutor(max_workers=BUCKET_JOBS) as pool:
+        for batch in sorted(touched):
+            list(pool.map(rewrite, [batch] * len(touched[batch]), touched[batch]))
+            versions |= dict.fromkeys(touched[batch], batch)
+    if not versions:
+        return spark.createDataFrame([], layout)
+    paths = [place(batch, bucket) for bucket, batch in versions.items()]
+    return spark.read.schema(layout).option("basePath", folder).parquet(*paths).select(*layout.names)

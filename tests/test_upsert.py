@@ -110,3 +110,21 @@ def test_bucketed_job_equals_the_plain_one(spark, sf_small, out_dir):
 
     plain = upsert_target(spark, sf_small, f"{out_dir}/plain")
     assert rows(upsert_target_buckets(spark, sf_small, f"{out_dir}/buckets", buckets=4).select(*plain.columns)) == rows(plain)
+
+
+def test_each_bucket_is_compared_with_its_own_keys_alone(spark, out_dir, monkeypatch):
+    from ledgerlift.plans import upsert
+
+    compared = []
+
+    def recorded(snapshot, batch_rows):
+        compared.append([{f.split("/")[-2] for f in side.inputFiles()} for side in (snapshot, batch_rows)])
+        return apply_batch(snapshot, batch_rows)
+
+    monkeypatch.setattr(upsert, "apply_batch", recorded)
+    t = dt.datetime(2026, 4, 1)
+    first = snapshot_zero(spark.createDataFrame([target_row(f"K{i}", "Active") for i in range(40)], SCHEMA))
+    export = changes(spark, [(f"K{i}", "Blocked", "s", b, t) for b in (1, 2) for i in range(20)])
+    result = apply_in_buckets(first, kept_rows(export), f"{out_dir}/buckets", 4)
+    assert rows(result.select(*TARGET_COLUMNS, LAST_BATCH)) == rows(fold_batches(first, export))
+    assert len(compared) > 2 and all(len(old) == 1 and old == new for old, new in compared)
