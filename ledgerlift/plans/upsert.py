@@ -16,7 +16,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.operators.lookups import splittable_key
+from ledgerlift.operators.lookups import split_possible_matches, splittable_key
 from ledgerlift.spec import TARGET_COLUMNS
 
 KEY = "Target_External_ID"
@@ -83,8 +83,11 @@ def fold_changes(base: DataFrame, changes_export: DataFrame) -> DataFrame:
     incoming = changes_export.select(*TARGET_COLUMNS, F.col("Batch_ID").cast("bigint").alias(LAST_BATCH), "Changed_At")
     best = latest_per_key(changed.select(*incoming.columns).unionByName(incoming), [LAST_BATCH, "Changed_At", *target_cols])
     keys = incoming.select(splittable_key(KEY).alias("_changed")).distinct()
-    original = base.where(F.col("Changed_At").isNull()).join(keys, F.col(KEY) == F.col("_changed"), "left_anti")
-    return original.select(*incoming.columns).unionByName(best.select(*incoming.columns))
+    # Most rows have a key that no change names; they go past the join, which may shuffle its input.
+    original = base.where(F.col("Changed_At").isNull()).select(*incoming.columns)
+    compared, untouched = split_possible_matches(original, KEY, keys, "_changed")
+    original = untouched.unionByName(compared.join(keys, F.col(KEY) == F.col("_changed"), "left_anti"))
+    return original.unionByName(best.select(*incoming.columns))
 
 
 def fold_batches(snapshot: DataFrame, changes_export: DataFrame) -> DataFrame:

@@ -128,3 +128,20 @@ def test_each_bucket_is_compared_with_its_own_keys_alone(spark, out_dir, monkeyp
     result = apply_in_buckets(first, kept_rows(export), f"{out_dir}/buckets", 4)
     assert rows(result.select(*TARGET_COLUMNS, LAST_BATCH)) == rows(fold_batches(first, export))
     assert len(compared) > 2 and all(len(old) == 1 and old == new for old, new in compared)
+
+
+def test_rows_without_changes_pass_the_shuffled_join(spark):
+    t = dt.datetime(2026, 4, 1)
+    without_key = (None, *target_row("K3", "Active")[1:])
+    first = snapshot_zero(spark.createDataFrame([*(target_row(k, "Active") for k in ("K1", "K2", "K2")), without_key], SCHEMA))
+    export = changes(spark, [("K1", "Blocked", "s", 1, t)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        folded = fold_batches(first, export)
+        joins = [line for line in folded._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftAnti" in line]
+        got = sorted((r.Target_External_ID or "", r.Target_Status) for r in folded.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert any("BroadcastHashJoin" in line for line in joins) and any("SortMergeJoin" in line for line in joins)
+    assert got == [("", "Active"), ("K1", "Blocked"), ("K2", "Active"), ("K2", "Active")]
